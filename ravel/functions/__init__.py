@@ -4,10 +4,12 @@ from ravel.functions.parse import (
     clf_event_time,
     clf_host,
     hour_of_day,
+    instant_to_utc_wall,
     is_decimal_numeral,
     leading_date,
     strict_date,
     to_amount,
+    utc_wall_to_instant,
 )
 from ravel.functions.text import (
     code_points,
@@ -21,11 +23,13 @@ __all__ = [
     "clf_host",
     "code_points",
     "hour_of_day",
+    "instant_to_utc_wall",
     "is_decimal_numeral",
     "leading_date",
     "split_dropping_trailing",
     "strict_date",
     "to_amount",
     "trim_control",
+    "utc_wall_to_instant",
     "words",
 ]

@@ -79,6 +79,21 @@ def clf_event_time(line: Column | str) -> Column:
     return F.when(ok, utc)
 
 
+# The epoch as a zone-free wall time; instants and UTC wall times convert through
+# microseconds since it, which keeps both directions independent of the session zone.
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def utc_wall_to_instant(wall: Column | str) -> Column:
+    """The instant (``timestamp``) whose UTC wall time is ``wall`` (``timestamp_ntz``)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(wall)))
+
+
+def instant_to_utc_wall(instant: Column | str) -> Column:
+    """UTC wall time (``timestamp_ntz``) of an instant (``timestamp``)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.expr(_EPOCH_NTZ))
+
+
 def clf_host(line: Column | str) -> Column:
     """Client host of an access-log line: its text before the first space."""
     return F.substring_index(_col(line), " ", 1)

@@ -108,3 +108,210 @@ def merge_into_table(
     merge = versions.current_forum_nodes if kind == "nodes" else versions.current_forum_users
     merge(updates, current).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+# Reference SQL (DuckDB dialect) over the raw ``forum_nodes`` and ``forum_users``
+# tables, stating independently what each job returns; the tests compare the
+# jobs with it. Some are deliberately brute force (a transitive closure, a
+# recursive walk), which is fine for checking small tables.
+
+POSTS_WITH_AUTHORS_SQL = """
+SELECT p.node_id, p.title, p.tags, p.author_id, p.node_type, p.parent_id, p.root_id, p.added_at, p.score,
+       u.reputation, u.gold, u.silver, u.bronze
+FROM (SELECT DISTINCT node_id, title, tags, author_id, node_type, parent_id, root_id, added_at, score
+      FROM forum_nodes) p
+JOIN (SELECT DISTINCT author_id, reputation, gold, silver, bronze FROM forum_users) u
+  ON p.author_id = u.author_id
+"""
+
+POSTS_WITHOUT_AUTHOR_SQL = """
+SELECT DISTINCT node_id, author_id FROM forum_nodes n
+WHERE author_id IS NULL OR NOT EXISTS (SELECT 1 FROM forum_users u WHERE u.author_id = n.author_id)
+"""
+
+QUESTION_ANSWER_LENGTHS_SQL = """
+SELECT question_id,
+       CAST(max(CASE WHEN t = 'question' THEN len END) AS INTEGER) AS question_length,
+       avg(CASE WHEN t = 'answer' THEN len END) AS avg_answer_length
+FROM (SELECT CASE WHEN lower(node_type) = 'question' THEN node_id
+                  WHEN lower(node_type) = 'answer' THEN parent_id END AS question_id,
+             lower(node_type) AS t, coalesce(length(body), 0) AS len
+      FROM forum_nodes) k
+WHERE question_id IS NOT NULL
+GROUP BY question_id
+"""
+
+QUESTION_ANSWER_LENGTH_CORRELATION_SQL = f"""
+SELECT count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND var_pop(question_length) > 0 AND var_pop(avg_answer_length) > 0
+            THEN corr(question_length, avg_answer_length) END AS correlation
+FROM ({QUESTION_ANSWER_LENGTHS_SQL}) l
+WHERE question_length IS NOT NULL AND avg_answer_length IS NOT NULL
+"""
+
+ANSWER_LENGTH_FIT_SQL = f"""
+SELECT count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND var_pop(question_length) > 0
+            THEN regr_slope(avg_answer_length, question_length) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(question_length) > 0
+            THEN regr_intercept(avg_answer_length, question_length) END AS intercept
+FROM ({QUESTION_ANSWER_LENGTHS_SQL}) l
+WHERE question_length IS NOT NULL AND avg_answer_length IS NOT NULL
+"""
+
+UNANSWERED_QUESTIONS_SQL = """
+SELECT DISTINCT node_id FROM forum_nodes q
+WHERE lower(node_type) = 'question'
+  AND NOT EXISTS (SELECT 1 FROM forum_nodes a WHERE lower(a.node_type) = 'answer' AND a.parent_id = q.node_id)
+"""
+
+ORPHAN_NODES_SQL = """
+SELECT DISTINCT node_id, lower(node_type) AS node_type, parent_id FROM forum_nodes c
+WHERE lower(node_type) IN ('answer', 'comment')
+  AND (parent_id IS NULL OR NOT EXISTS (SELECT 1 FROM forum_nodes p WHERE p.node_id = c.parent_id))
+"""
+
+THREAD_AUTHORS_CTE = """
+thread_rows AS (
+    SELECT CASE WHEN lower(node_type) = 'question' THEN node_id ELSE root_id END AS thread_id, *
+    FROM forum_nodes
+)
+"""
+
+THREAD_PARTICIPANTS_SQL = f"""
+WITH {THREAD_AUTHORS_CTE}
+SELECT thread_id, list_sort(list(author_id)) AS author_ids FROM thread_rows
+WHERE thread_id IS NOT NULL AND author_id IS NOT NULL GROUP BY thread_id
+"""
+
+THREAD_PARTICIPANT_SETS_SQL = f"""
+WITH {THREAD_AUTHORS_CTE}
+SELECT thread_id, list_sort(list(DISTINCT author_id)) AS author_ids, count(DISTINCT author_id) AS n_authors
+FROM thread_rows WHERE thread_id IS NOT NULL AND author_id IS NOT NULL GROUP BY thread_id
+"""
+
+THREAD_SUMMARY_SQL = f"""
+WITH {THREAD_AUTHORS_CTE}
+SELECT thread_id,
+       count(DISTINCT CASE WHEN lower(node_type) = 'answer' THEN node_id END) AS n_answers,
+       count(DISTINCT CASE WHEN lower(node_type) = 'comment' THEN node_id END) AS n_comments,
+       count(DISTINCT author_id) AS n_authors,
+       min(added_at) AS first_added_at, max(added_at) AS last_added_at
+FROM thread_rows WHERE thread_id IS NOT NULL GROUP BY thread_id
+"""
+
+AUTHOR_HOUR_COUNTS_SQL = """
+SELECT author_id, hour, count(*) AS n FROM (
+    SELECT author_id, TRY_CAST(split_part(string_split(added_at, ' ')[2], ':', 1) AS INTEGER) AS hour
+    FROM forum_nodes WHERE len(string_split(added_at, ' ')) = 2
+) h
+WHERE author_id IS NOT NULL AND hour BETWEEN 0 AND 23
+GROUP BY author_id, hour
+"""
+
+MOST_ACTIVE_HOURS_SQL = f"""
+SELECT author_id, hour, n FROM (
+    SELECT *, max(n) OVER (PARTITION BY author_id) AS best FROM ({AUTHOR_HOUR_COUNTS_SQL}) c
+) b WHERE n = best
+"""
+
+TOP_TAGS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, tag, n FROM (
+    SELECT row_number() OVER (ORDER BY count(*) DESC, tags ASC) AS rank, tags AS tag, count(*) AS n
+    FROM forum_nodes WHERE lower(node_type) = 'question' AND tags IS NOT NULL GROUP BY tags
+) r WHERE rank <= 10
+"""
+
+TOP_TAGS_SPLIT_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, tag, n FROM (
+    SELECT row_number() OVER (ORDER BY count(*) DESC, tag ASC) AS rank, tag, count(*) AS n
+    FROM (SELECT unnest(string_split(tags, ' ')) AS tag FROM forum_nodes
+          WHERE lower(node_type) = 'question' AND tags IS NOT NULL) t
+    WHERE tag <> '' GROUP BY tag
+) r WHERE rank <= 10
+"""
+
+TOP_AUTHORS_BY_POSTS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, author_id, n_posts FROM (
+    SELECT row_number() OVER (ORDER BY count(*) DESC, author_id ASC) AS rank, author_id, count(*) AS n_posts
+    FROM forum_nodes WHERE author_id IS NOT NULL GROUP BY author_id
+) r WHERE rank <= 10
+"""
+
+AUTHOR_ACTIVITY_SUMMARY_SQL = """
+SELECT author_id, count(DISTINCT node_id) AS n_posts,
+       count(DISTINCT CASE WHEN lower(node_type) = 'question' THEN node_id END) AS n_questions,
+       count(DISTINCT CASE WHEN lower(node_type) = 'answer' THEN node_id END) AS n_answers,
+       count(DISTINCT CASE WHEN lower(node_type) = 'comment' THEN node_id END) AS n_comments
+FROM forum_nodes WHERE author_id IS NOT NULL GROUP BY author_id
+"""
+
+DAILY_FORUM_ACTIVITY_SQL = """
+SELECT day,
+       count(DISTINCT CASE WHEN lower(node_type) = 'question' THEN node_id END) AS n_questions,
+       count(DISTINCT CASE WHEN lower(node_type) = 'answer' THEN node_id END) AS n_answers,
+       count(DISTINCT CASE WHEN lower(node_type) = 'comment' THEN node_id END) AS n_comments
+FROM (SELECT CASE WHEN regexp_full_match(substr(added_at, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(substr(added_at, 1, 10), '%Y-%m-%d') AS DATE) END AS day,
+             node_id, node_type
+      FROM forum_nodes) d
+WHERE day IS NOT NULL GROUP BY day
+"""
+
+CURRENT_FORUM_NODES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY node_id
+        ORDER BY last_activity_at DESC NULLS LAST, active_revision_id DESC NULLS LAST,
+                 title DESC NULLS LAST, tags DESC NULLS LAST, author_id DESC NULLS LAST, body DESC NULLS LAST,
+                 node_type DESC NULLS LAST, parent_id DESC NULLS LAST, root_id DESC NULLS LAST,
+                 added_at DESC NULLS LAST, score DESC NULLS LAST, state DESC NULLS LAST,
+                 last_edited_id DESC NULLS LAST, last_activity_by_id DESC NULLS LAST, extra DESC NULLS LAST,
+                 extra_ref_id DESC NULLS LAST, extra_count DESC NULLS LAST, marked DESC NULLS LAST) AS rn
+    FROM forum_nodes
+) v WHERE rn = 1
+"""
+
+CURRENT_FORUM_USERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY author_id
+        ORDER BY reputation DESC NULLS LAST, gold DESC NULLS LAST, silver DESC NULLS LAST,
+                 bronze DESC NULLS LAST) AS rn
+    FROM forum_users
+) v WHERE rn = 1
+"""
+
+THREAD_ROOTS_RESOLVED_SQL = """
+WITH RECURSIVE parents AS (
+    SELECT node_id, count(DISTINCT parent_id) AS n_parents, min(parent_id) AS parent
+    FROM forum_nodes GROUP BY node_id
+),
+walk(start_id, cur, depth, path) AS (
+    SELECT node_id, node_id, 0, [node_id] FROM parents
+    UNION ALL
+    SELECT w.start_id, p.parent, w.depth + 1, list_append(w.path, p.parent)
+    FROM walk w JOIN parents p ON p.node_id = w.cur
+    WHERE p.n_parents = 1 AND NOT list_contains(w.path, p.parent)
+),
+ends AS (SELECT start_id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start_id)
+SELECT e.start_id AS node_id,
+       CASE WHEN p.n_parents = 0 THEN e.cur END AS thread_root_id,
+       CAST(CASE WHEN p.n_parents = 0 THEN e.depth END AS INTEGER) AS depth
+FROM ends e LEFT JOIN parents p ON p.node_id = e.cur
+"""
+
+STUDY_GROUP_COMPONENTS_SQL = """
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT author_id AS a,
+           CASE WHEN lower(node_type) = 'question' THEN node_id ELSE root_id END AS t
+    FROM forum_nodes WHERE author_id IS NOT NULL
+),
+links AS (SELECT DISTINCT x.a AS a, y.a AS b FROM edges x JOIN edges y ON x.t = y.t WHERE x.t IS NOT NULL),
+reach(a, b) AS (
+    SELECT DISTINCT author_id, author_id FROM forum_nodes WHERE author_id IS NOT NULL
+    UNION
+    SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
+)
+SELECT a AS author_id, min(b) AS group_id FROM reach GROUP BY a
+"""

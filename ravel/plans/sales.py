@@ -83,3 +83,129 @@ def purchases_text_export(spark: SparkSession, tables: str | Tables) -> DataFram
 def export_purchases(spark: SparkSession, tables: str | Tables, out_path: str) -> None:
     """Write valid purchases as tab-separated text files into the new folder ``out_path``."""
     purchases_text_export(spark, tables).write.mode("errorifexists").text(out_path)
+
+
+# Reference SQL (DuckDB dialect) over the raw ``purchase_lines`` table, stating
+# independently what each job returns; the tests compare the jobs with it.
+
+VALID_PURCHASES_CTE = r"""
+purchase_fields AS (
+    SELECT line_no, value, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f
+    FROM purchase_lines
+),
+valid_purchases AS (
+    SELECT line_no,
+           CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) END AS sale_date,
+           f[2] AS sale_time, f[3] AS store, f[4] AS category,
+           CAST(f[5] AS DECIMAL(18,2)) AS amount, f[6] AS payment
+    FROM purchase_fields
+    WHERE len(f) = 6 AND regexp_full_match(f[5], '-?[0-9]+(\.[0-9]{1,2})?')
+)
+"""
+
+READ_PURCHASE_RECORDS_SQL = f"WITH {VALID_PURCHASES_CTE} SELECT * FROM valid_purchases"
+
+PURCHASE_LINE_REJECTS_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT line_no, value,
+       CASE WHEN len(f) <> 6 THEN 'field_count' ELSE 'amount' END AS reason
+FROM purchase_fields
+WHERE len(f) <> 6 OR NOT regexp_full_match(f[5], '-?[0-9]+(\\.[0-9]{{1,2}})?')
+"""
+
+SALES_BY_CATEGORY_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT category, CAST(sum(amount) AS DECIMAL(28,2)) AS total FROM valid_purchases GROUP BY category
+"""
+
+HIGHEST_SALE_PER_STORE_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT store, max(amount) AS highest FROM valid_purchases GROUP BY store
+"""
+
+HIGHEST_SALE_PER_STORE_FLOORED_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT store, CAST(greatest(max(amount), 0) AS DECIMAL(18,2)) AS highest
+FROM valid_purchases GROUP BY store
+"""
+
+SALES_TOTALS_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT count(*) AS n_sales, CAST(sum(amount) AS DECIMAL(28,2)) AS total FROM valid_purchases
+"""
+
+AVERAGE_SALE_BY_WEEKDAY_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT CAST(dayofweek(sale_date) + 1 AS INTEGER) AS weekday,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS average
+FROM valid_purchases WHERE sale_date IS NOT NULL GROUP BY 1
+"""
+
+AVERAGE_SALE_BY_WEEKDAY_AS_WRITTEN_SQL = f"""
+WITH {VALID_PURCHASES_CTE},
+moved AS (
+    SELECT CAST(date_trunc('month', sale_date) + INTERVAL 1 MONTH
+                + (day(sale_date) - 1) * INTERVAL 1 DAY AS DATE) AS d,
+           trunc(amount) AS whole
+    FROM valid_purchases WHERE sale_date IS NOT NULL
+)
+SELECT CAST(dayofweek(d) + 1 AS INTEGER) AS weekday, CAST(sum(whole) AS DOUBLE) / count(*) AS average
+FROM moved GROUP BY 1
+"""
+
+SALES_BY_STORE_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT store, count(*) AS n_sales, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+FROM valid_purchases GROUP BY store
+"""
+
+DAILY_SALES_BY_STORE_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT store, sale_date, count(*) AS n_sales, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+FROM valid_purchases WHERE sale_date IS NOT NULL GROUP BY store, sale_date
+"""
+
+CATEGORY_SHARE_OF_SALES_SQL = f"""
+WITH {VALID_PURCHASES_CTE},
+per_category AS (SELECT category, sum(amount) AS total FROM valid_purchases GROUP BY category),
+grand AS (SELECT sum(total) AS g FROM per_category)
+SELECT category, CAST(total AS DECIMAL(28,2)) AS total,
+       CASE WHEN g <> 0 THEN CAST(total AS DOUBLE) / CAST(g AS DOUBLE) END AS share
+FROM per_category, grand
+"""
+
+TOP_STORES_BY_SALES_SQL = f"""
+WITH {VALID_PURCHASES_CTE},
+per_store AS (SELECT store, sum(amount) AS total FROM valid_purchases GROUP BY store),
+ranked AS (SELECT row_number() OVER (ORDER BY total DESC, store ASC) AS rank, store, total FROM per_store)
+SELECT CAST(rank AS INTEGER) AS rank, store, CAST(total AS DECIMAL(28,2)) AS total
+FROM ranked WHERE rank <= 10
+"""
+
+WEEKDAY_AVERAGE_BY_CATEGORY_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT category, CAST(dayofweek(sale_date) + 1 AS INTEGER) AS weekday, count(*) AS n_sales,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS average
+FROM valid_purchases WHERE sale_date IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_SALES_BY_CATEGORY_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT category, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS n_sales,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total
+FROM valid_purchases WHERE sale_date IS NOT NULL GROUP BY 1, 2
+"""
+
+SALES_ROLLUP_STORE_CATEGORY_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT store, category, count(*) AS n_sales, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+FROM valid_purchases GROUP BY ROLLUP (store, category)
+"""
+
+PURCHASES_TEXT_EXPORT_SQL = f"""
+WITH {VALID_PURCHASES_CTE}
+SELECT concat_ws(chr(9), coalesce(strftime(sale_date, '%Y-%m-%d'), ''), sale_time, store, category,
+                 CAST(amount AS VARCHAR), payment) AS line
+FROM valid_purchases
+"""

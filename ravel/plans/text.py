@@ -63,3 +63,90 @@ def longest_posts(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.longest_lines(
         forum_nodes(spark, tables), "body", 10, tie_breakers=["node_id"], keep=["node_id"]
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating independently
+# what each job returns; the tests compare the jobs with it.
+
+
+def _words_cte(table: str, text: str, id_col: str) -> str:
+    """CTE ``words(rid, id, word)``: one row per word occurrence of ``table.text``."""
+    return rf"""
+texts AS (SELECT row_number() OVER () AS rid, {id_col} AS id, {text} AS t FROM {table} WHERE {text} IS NOT NULL),
+pieces AS (SELECT rid, id, unnest(regexp_split_to_array(t, '[\t\n\r .,!?:;"()<>\[\]#$=/-]+')) AS piece FROM texts),
+words AS (
+    SELECT rid, id, lower(regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS word
+    FROM pieces WHERE piece <> ''
+)
+"""
+
+
+POST_WORDS_CTE = _words_cte("forum_nodes", "body", "node_id")
+SNIPPET_WORDS_CTE = _words_cte("snippet_lines", "value", "line_no")
+
+TOKENIZE_POSTS_SQL = f"WITH {POST_WORDS_CTE} SELECT id AS node_id, word FROM words"
+
+WORD_COUNTS_SQL = f"WITH {POST_WORDS_CTE} SELECT word, count(*) AS n FROM words GROUP BY word"
+
+LINE_WORD_COUNTS_SQL = f"WITH {SNIPPET_WORDS_CTE} SELECT word, count(*) AS n FROM words GROUP BY word"
+
+INVERTED_INDEX_SQL = f"""
+WITH {POST_WORDS_CTE}
+SELECT word, list_sort(list(id)) AS node_ids FROM words GROUP BY word
+"""
+
+INVERTED_INDEX_ROWS_SQL = f"""
+WITH {POST_WORDS_CTE}
+SELECT word, id AS node_id, count(*) AS n FROM words GROUP BY word, id
+"""
+
+DOCUMENT_FREQUENCY_SQL = f"""
+WITH {POST_WORDS_CTE}
+SELECT word, count(DISTINCT id) AS n_nodes FROM words GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {POST_WORDS_CTE},
+counts AS (SELECT word, count(*) AS n FROM words GROUP BY word),
+ranked AS (SELECT row_number() OVER (ORDER BY n DESC, word ASC) AS rank, word, n FROM counts)
+SELECT CAST(rank AS INTEGER) AS rank, word, n FROM ranked WHERE rank <= 10
+"""
+
+POSTS_WITH_ALL_WORDS_SQL = f"""
+WITH {POST_WORDS_CTE}
+SELECT DISTINCT id AS node_id FROM (
+    SELECT rid, id FROM words WHERE word IN ('sort', 'merge')
+    GROUP BY rid, id HAVING count(DISTINCT word) = 2
+) hits
+"""
+
+SINGLE_SENTENCE_POSTS_SQL = r"""
+SELECT node_id, body FROM (
+    SELECT node_id, s, regexp_replace(s, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
+    FROM (SELECT node_id, regexp_replace(body, '^[.?!]', '') AS s FROM forum_nodes WHERE body IS NOT NULL) a
+    WHERE s <> ''
+) b
+WHERE NOT regexp_matches(body, '\.[^.]|\?[^?]|![^!]')
+"""
+
+LONGEST_SNIPPETS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, CAST(length AS INTEGER) AS length, value FROM (
+    SELECT row_number() OVER (ORDER BY length(value) DESC, value ASC, line_no ASC) AS rank,
+           length(value) AS length, value
+    FROM snippet_lines
+) r WHERE rank <= 10
+"""
+
+LONGEST_SNIPPETS_ONE_PER_LENGTH_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY length DESC) AS INTEGER) AS rank, CAST(length AS INTEGER) AS length, value
+FROM (SELECT length(value) AS length, min(value) AS value FROM snippet_lines GROUP BY 1) g
+ORDER BY length DESC LIMIT 10
+"""
+
+LONGEST_POSTS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, node_id, CAST(length AS INTEGER) AS length, body FROM (
+    SELECT row_number() OVER (ORDER BY length(body) DESC, body ASC, node_id ASC) AS rank,
+           node_id, length(body) AS length, body
+    FROM forum_nodes WHERE body IS NOT NULL
+) r WHERE rank <= 10
+"""

@@ -41,3 +41,68 @@ def distinct_hosts_per_page(spark: SparkSession, tables: str | Tables) -> DataFr
 
 def approx_distinct_hosts_per_page(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.approx_distinct_hosts_per_page(requests(spark, tables, with_host=True))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``access_log_lines`` table, stating
+# independently what each job returns; the tests compare the jobs with it.
+
+VALID_REQUESTS_CTE = r"""
+request_pieces AS (
+    SELECT line_no, value, string_split(regexp_replace(value, '"+$', ''), '"') AS q
+    FROM access_log_lines
+),
+request_words AS (
+    SELECT line_no, value,
+           CASE WHEN len(q) = 3 THEN string_split(regexp_replace(q[2], ' +$', ''), ' ') END AS w
+    FROM request_pieces
+),
+valid_requests AS (
+    SELECT line_no, value, w[1] AS method, w[2] AS page, w[3] AS protocol,
+           split_part(value, ' ', 1) AS host
+    FROM request_words WHERE len(w) = 3
+),
+timed_requests AS (
+    SELECT *,
+           CAST(try_strptime(substr(stamp, 1, 20), '%d/%b/%Y:%H:%M:%S') AS TIMESTAMP)
+             - (CASE WHEN substr(stamp, 22, 1) = '-' THEN -1 ELSE 1 END
+                * (CAST(substr(stamp, 23, 2) AS INTEGER) * 60 + CAST(substr(stamp, 25, 2) AS INTEGER)))
+               * INTERVAL 1 MINUTE AS event_time
+    FROM (SELECT *, regexp_extract(value, '\[([^\]]*)\]', 1) AS stamp FROM valid_requests) s
+    WHERE regexp_full_match(stamp,
+        '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+)
+"""
+
+READ_ACCESS_LOG_SQL = f"WITH {VALID_REQUESTS_CTE} SELECT line_no, method, page, protocol FROM valid_requests"
+
+ACCESS_LOG_REJECTS_SQL = f"""
+WITH {VALID_REQUESTS_CTE}
+SELECT line_no, value FROM access_log_lines
+WHERE line_no NOT IN (SELECT line_no FROM valid_requests)
+"""
+
+REQUESTS_PER_PAGE_SQL = f"WITH {VALID_REQUESTS_CTE} SELECT page, count(*) AS hits FROM valid_requests GROUP BY page"
+
+TOP_PAGES_SQL = f"""
+WITH {VALID_REQUESTS_CTE},
+hits AS (SELECT page, count(*) AS hits FROM valid_requests GROUP BY page),
+ranked AS (SELECT row_number() OVER (ORDER BY hits DESC, page ASC) AS rank, page, hits FROM hits)
+SELECT CAST(rank AS INTEGER) AS rank, page, hits FROM ranked WHERE rank <= 10
+"""
+
+REQUESTS_PER_HOUR_SQL = f"""
+WITH {VALID_REQUESTS_CTE}
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS hits
+FROM timed_requests WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+REQUESTS_PER_PAGE_PER_DAY_SQL = f"""
+WITH {VALID_REQUESTS_CTE}
+SELECT page, CAST(event_time AS DATE) AS day, count(*) AS hits
+FROM timed_requests WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+DISTINCT_HOSTS_PER_PAGE_SQL = f"""
+WITH {VALID_REQUESTS_CTE}
+SELECT page, count(DISTINCT host) AS hosts FROM valid_requests GROUP BY page
+"""
