@@ -3,6 +3,8 @@
 from ravel.functions.parse import (
     clf_event_time,
     clf_host,
+    clf_stamp_time,
+    first_bracket_group,
     hour_of_day,
     instant_to_utc_wall,
     is_decimal_numeral,
@@ -21,6 +23,8 @@ from ravel.functions.text import (
 __all__ = [
     "clf_event_time",
     "clf_host",
+    "clf_stamp_time",
+    "first_bracket_group",
     "code_points",
     "hour_of_day",
     "instant_to_utc_wall",

@@ -46,37 +46,49 @@ def strict_date(text: Column | str) -> Column:
     """The date written ``yyyy-MM-dd`` in ``text``, or null if it is not a real date.
 
     ``2012-02-30``, ``2012-13-01``, ``2012/03/01`` and ``2012-3-1`` are all null.
+    The shape is checked first, so the fast string-to-date cast only ever sees
+    ``yyyy-MM-dd`` text and rejects impossible days itself.
     """
     c = _col(text)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
-def clf_event_time(line: Column | str) -> Column:
-    """UTC wall time of the first ``[...]`` group of an access-log line.
+def first_bracket_group(line: Column | str) -> Column:
+    """Text between the first ``[`` and the next ``]``; null when there is no such pair."""
+    line = _col(line)
+    opened = F.instr(line, "[") > 0
+    rest = F.substring(line, F.instr(line, "[") + 1, F.length(line))
+    return F.when(opened & (F.instr(rest, "]") > 0), F.substring_index(rest, "]", 1))
+
 
-    The group must hold ``dd/Mon/yyyy:HH:mm:ss +hhmm`` (or ``-hhmm``). The local
-    time is shifted by the offset and returned as ``timestamp_ntz``, so the
-    result does not depend on the session time zone. Anything else is null.
+def clf_stamp_time(stamp: Column | str) -> Column:
+    """UTC wall time (``timestamp_ntz``) of access-log stamp text ``dd/Mon/yyyy:HH:mm:ss +hhmm``.
+
+    The local time is shifted by the offset (``-hhmm`` too), so the result does
+    not depend on the session time zone; text of any other shape is null. One
+    regular expression checks the shape; the fields are then cut at their fixed
+    positions and the wall time goes through the fast string cast. Pass a
+    column (not an expression) so the stamp is computed once.
     """
-    stamp = F.regexp_extract(_col(line), r"\[([^\]]*)\]", 1)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(stamp, CLF_STAMP, i)
-
-    ok = stamp.rlike(CLF_STAMP)
-    month = (F.instr(F.lit(MONTH_ABBREVIATIONS), part(2)) + 2) / 3
-    local = F.try_make_timestamp_ntz(
-        part(3).cast("int"),
-        month.cast("int"),
-        part(1).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(16,6)"),
-    )
-    offset_minutes = part(8).cast("int") * 60 + part(9).cast("int")
-    sign = F.when(part(7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    utc = F.timestamp_add("MINUTE", -sign * offset_minutes, local)
-    return F.when(ok, utc)
+    stamp = _col(stamp)
+
+    def at(pos: int, n: int) -> Column:
+        return F.substring(stamp, pos, n)
+
+    month = ((F.instr(F.lit(MONTH_ABBREVIATIONS), at(4, 3)) + 2) / 3).cast("int")
+    wall = F.concat(
+        at(8, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), at(1, 2),
+        F.lit(" "), at(13, 8),
+    ).try_cast("timestamp_ntz")
+    offset_minutes = at(23, 2).cast("int") * 60 + at(25, 2).cast("int")
+    sign = F.when(at(22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    utc = F.timestamp_add("MINUTE", -sign * offset_minutes, wall)
+    return F.when(stamp.rlike(CLF_STAMP), utc)
+
+
+def clf_event_time(line: Column | str) -> Column:
+    """UTC wall time of the first ``[...]`` group of an access-log line, or null."""
+    return clf_stamp_time(first_bracket_group(line))
 
 
 # The epoch as a zone-free wall time; instants and UTC wall times convert through

@@ -23,15 +23,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_dropping_trailing(text: Column | str, delimiter_regex: str) -> Column:
-    """Split ``text`` on ``delimiter_regex`` and drop trailing empty pieces.
+def split_dropping_trailing(text: Column | str, delimiter: str) -> Column:
+    """Split ``text`` on the single character ``delimiter`` and drop trailing empty pieces.
 
     This is the splitting rule of line-oriented record formats: ``a\\tb\\t\\t``
     has two fields, while an empty field in the middle or at the start is kept.
-    Spark's ``split`` keeps trailing empties, so they are stripped first.
+    Spark's ``split`` keeps trailing empties, so trailing delimiters are
+    trimmed first (a plain character trim, no regular expression).
     """
-    stripped = F.regexp_replace(_col(text), f"(?:{delimiter_regex})+\\z", "")
-    return F.split(stripped, delimiter_regex)
+    if len(delimiter) != 1:
+        raise ValueError("delimiter must be one character")
+    stripped = F.rtrim(_col(text), F.lit(delimiter))
+    return F.split(stripped, "\\" + delimiter if delimiter in ".$|()[]{}^?*+\\" else delimiter)
 
 
 def trim_control(text: Column | str) -> Column:

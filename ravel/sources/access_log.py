@@ -9,25 +9,34 @@ and is therefore not a request here. Parsing is a narrow projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ravel.functions.parse import clf_event_time, clf_host
+from ravel.functions.parse import clf_host, clf_stamp_time, first_bracket_group
 from ravel.functions.text import split_dropping_trailing
 
 REQUEST_COLUMNS = ["line_no", "method", "page", "protocol"]
 
 
-def _request_parts(value: Column) -> Column:
-    """The three request words, or null when the line is not a valid request."""
-    pieces = split_dropping_trailing(value, '"')
-    words = split_dropping_trailing(F.get(pieces, 1), " ")
-    return F.when((F.size(pieces) == 3) & (F.size(words) == 3), words)
-
-
 def classify_access_log(lines: DataFrame) -> DataFrame:
-    """Every line with ``request``: its three request words, or null if rejected."""
-    return lines.withColumn("request", _request_parts(F.col("value")))
+    """Every line with ``valid``, its request ``words`` and its time ``stamp`` text.
+
+    The pieces are computed in a one-element ``explode``: a generator's output
+    is an attribute the optimizer cannot copy into a pushed-down filter, so each
+    line is split and searched once, whatever reads the results.
+    """
+    value = F.col("value")
+    pieces = split_dropping_trailing(value, '"')
+    parts = F.struct(
+        F.size(pieces).alias("n_pieces"),
+        split_dropping_trailing(F.get(pieces, 1), " ").alias("words"),
+        first_bracket_group(value).alias("stamp"),
+    )
+    once = lines.select(*lines.columns, F.explode(F.array(parts)).alias("_p"))
+    valid = (F.col("_p.n_pieces") == 3) & (F.coalesce(F.size("_p.words"), F.lit(-1)) == 3)
+    return once.select(
+        *lines.columns, valid.alias("valid"), F.col("_p.words").alias("words"), F.col("_p.stamp").alias("stamp")
+    )
 
 
 def valid_requests(lines: DataFrame, with_time: bool = False, with_host: bool = False) -> DataFrame:
@@ -37,21 +46,21 @@ def valid_requests(lines: DataFrame, with_time: bool = False, with_host: bool =
     (null when it has none); ``with_host`` adds ``host``, the text before the
     first space.
     """
-    r = F.col("request")
+    w = F.col("words")
     keep = [F.col("line_no")] if "line_no" in lines.columns else []
     extra = []
     if with_time:
-        extra.append(clf_event_time(F.col("value")).alias("event_time"))
+        extra.append(clf_stamp_time(F.col("stamp")).alias("event_time"))
     if with_host:
         extra.append(clf_host(F.col("value")).alias("host"))
     return (
         classify_access_log(lines)
-        .where(r.isNotNull())
+        .where(F.col("valid"))
         .select(
             *keep,
-            F.get(r, 0).alias("method"),
-            F.get(r, 1).alias("page"),
-            F.get(r, 2).alias("protocol"),
+            F.get(w, 0).alias("method"),
+            F.get(w, 1).alias("page"),
+            F.get(w, 2).alias("protocol"),
             *extra,
         )
     )
@@ -60,4 +69,4 @@ def valid_requests(lines: DataFrame, with_time: bool = False, with_host: bool =
 def request_rejects(lines: DataFrame) -> DataFrame:
     """The lines that are not valid requests, unchanged: ``line_no``, ``value``."""
     keep = ["line_no"] if "line_no" in lines.columns else []
-    return classify_access_log(lines).where(F.col("request").isNull()).select(*keep, "value")
+    return classify_access_log(lines).where(~F.col("valid")).select(*keep, "value")

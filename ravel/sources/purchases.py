@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ravel.functions.parse import is_decimal_numeral, strict_date, to_amount
+from ravel.functions.parse import is_decimal_numeral, strict_date
 from ravel.functions.text import split_dropping_trailing
 
 PURCHASE_FIELDS = ["sale_date", "sale_time", "store", "category", "amount", "payment"]
@@ -41,13 +41,17 @@ def classify_purchase_lines(lines: DataFrame) -> DataFrame:
     does not have six fields and ``"amount"`` when the amount is not a decimal
     numeral. Both the valid records and the quarantine derive from this one
     projection.
+
+    The split goes through a one-element ``explode``: a generator's output is
+    an attribute the optimizer cannot copy into a pushed-down filter, so each
+    line is split exactly once however many conditions and fields read it.
     """
-    return lines.withColumn("fields", _fields(F.col("value"))).withColumn(
-        "reason", _reason(F.col("fields"))
-    )
+    once = lines.select(*lines.columns, F.explode(F.array(_fields(F.col("value")))).alias("fields"))
+    return once.withColumn("reason", _reason(F.col("fields")))
 
 
 def _typed(classified: DataFrame) -> DataFrame:
+    """Typed columns of lines already known to be valid (the amount is a numeral)."""
     f = F.col("fields")
     keep = [F.col("line_no")] if "line_no" in classified.columns else []
     return classified.select(
@@ -56,7 +60,7 @@ def _typed(classified: DataFrame) -> DataFrame:
         F.get(f, 1).alias("sale_time"),
         F.get(f, 2).alias("store"),
         F.get(f, 3).alias("category"),
-        to_amount(F.get(f, 4)).alias("amount"),
+        F.get(f, 4).try_cast("decimal(18,2)").alias("amount"),
         F.get(f, 5).alias("payment"),
     )
 
