@@ -87,7 +87,7 @@ def top_words(df: DataFrame, k: int = 10, text: str = "body") -> DataFrame:
     return top_k(word_counts(df, text), k, [F.desc("n"), F.asc("word")], ["word", "n"])
 
 
-def approx_vocabulary_size(df: DataFrame, text: str = "body", rsd: float = 0.01) -> DataFrame:
+def approx_vocabulary_size(df: DataFrame, text: str = "body", rsd: float = 0.015) -> DataFrame:
     """Estimated number of distinct words, from one HyperLogLog++ sketch: ``n_words``."""
     return tokenize(df, text, keep=[]).agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words")
