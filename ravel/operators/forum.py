@@ -28,21 +28,22 @@ def node_kind(node_type: str = "node_type") -> Column:
     return F.lower(F.col(node_type))
 
 
-def is_question(node_type: str = "node_type") -> Column:
-    return node_kind(node_type) == "question"
+def is_question(node_type: str = "node_type", label: str = "question") -> Column:
+    """Row is a question. ``label`` is the type text; pass ``'"question"'`` for quoted exports."""
+    return node_kind(node_type) == label.lower()
 
 
-def is_answer(node_type: str = "node_type") -> Column:
-    return node_kind(node_type) == "answer"
+def is_answer(node_type: str = "node_type", label: str = "answer") -> Column:
+    return node_kind(node_type) == label.lower()
 
 
-def is_comment(node_type: str = "node_type") -> Column:
-    return node_kind(node_type) == "comment"
+def is_comment(node_type: str = "node_type", label: str = "comment") -> Column:
+    return node_kind(node_type) == label.lower()
 
 
-def thread_key() -> Column:
+def thread_key(question: str = "question") -> Column:
     """Thread of a row: its own id for a question, its ``root_id`` otherwise."""
-    return F.when(is_question(), F.col("node_id")).otherwise(F.col("root_id"))
+    return F.when(is_question(label=question), F.col("node_id")).otherwise(F.col("root_id"))
 
 
 def _flag(cond: Column) -> Column:
@@ -75,15 +76,19 @@ def posts_without_author(nodes: DataFrame, users: DataFrame) -> DataFrame:
 # -- question and answer lengths ---------------------------------------------------
 
 
-def question_answer_lengths(nodes: DataFrame) -> DataFrame:
+def question_answer_lengths(
+    nodes: DataFrame, question: str = "question", answer: str = "answer"
+) -> DataFrame:
     """Each question's body length and the mean length of its direct answers.
 
     Questions are keyed by ``node_id`` and answers by ``parent_id``, so one
     aggregation computes both sides without a self-join. A null body has
     length 0. ``question_length`` is null for an orphan answer's parent and
-    ``avg_answer_length`` is null for an unanswered question.
+    ``avg_answer_length`` is null for an unanswered question. ``question`` and
+    ``answer`` are the type labels (quoted exports read without unquoting
+    carry them in quotes).
     """
-    q, a = is_question(), is_answer()
+    q, a = is_question(label=question), is_answer(label=answer)
     key = F.when(q, F.col("node_id")).when(a, F.col("parent_id"))
     length = F.coalesce(code_points(F.col("body")), F.lit(0))
     keyed = nodes.select(key.alias("question_id"), q.alias("q"), a.alias("a"), length.alias("len"))
@@ -162,19 +167,20 @@ def orphan_nodes(nodes: DataFrame) -> DataFrame:
 # -- threads -------------------------------------------------------------------------
 
 
-def _thread_authors(nodes: DataFrame) -> DataFrame:
-    return nodes.select(thread_key().alias("thread_id"), "author_id").where(
+def _thread_authors(nodes: DataFrame, question: str = "question") -> DataFrame:
+    return nodes.select(thread_key(question).alias("thread_id"), "author_id").where(
         F.col("thread_id").isNotNull() & F.col("author_id").isNotNull()
     )
 
 
-def thread_participants(nodes: DataFrame) -> DataFrame:
+def thread_participants(nodes: DataFrame, question: str = "question") -> DataFrame:
     """Per thread, the author of every row, repeats kept, sorted: ``thread_id, author_ids``.
 
     Rows are first counted per (thread, author); each thread's list is built
     from those compact pairs and expanded only in the final projection.
+    ``question`` is the question type label.
     """
-    pairs = _thread_authors(nodes).groupBy("thread_id", "author_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = _thread_authors(nodes, question).groupBy("thread_id", "author_id").agg(F.count(F.lit(1)).alias("n"))
     gathered = pairs.groupBy("thread_id").agg(
         F.sort_array(F.collect_list(F.struct(F.col("author_id").alias("v"), F.col("n").alias("c")))).alias(
             "pairs"
@@ -250,18 +256,25 @@ def most_active_hours(nodes: DataFrame) -> DataFrame:
     )
 
 
-def top_tags(nodes: DataFrame, k: int = 10, split_tags: bool = False) -> DataFrame:
+def top_tags(
+    nodes: DataFrame, k: int = 10, split_tags: bool = False, one_per_score: bool = False,
+    question: str = "question",
+) -> DataFrame:
     """The ``k`` most frequent tags among question rows: ``rank, tag, n``.
 
     By default the whole tags field is one tag; ``split_tags=True`` counts each
-    space-separated tag.
+    space-separated tag. ``one_per_score=True`` keeps one tag (the smallest)
+    per distinct count before ranking, as a top-k keyed by count reports it.
+    ``question`` is the question type label.
     """
-    questions = nodes.where(is_question() & F.col("tags").isNotNull())
+    questions = nodes.where(is_question(label=question) & F.col("tags").isNotNull())
     if split_tags:
         tags = questions.select(F.explode(F.split("tags", " ")).alias("tag")).where(F.col("tag") != "")
     else:
         tags = questions.select(F.col("tags").alias("tag"))
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    if one_per_score:
+        counts = counts.groupBy("n").agg(F.min("tag").alias("tag"))
     return top_k(counts, k, [F.desc("n"), F.asc("tag")], ["tag", "n"])
 
 

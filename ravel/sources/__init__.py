@@ -6,8 +6,10 @@ from ravel.sources.forum import (
     NODE_SCHEMA,
     USER_COLUMNS,
     USER_SCHEMA,
+    drop_header,
     parse_records,
     read_forum_nodes,
+    read_records,
     read_forum_users,
 )
 from ravel.sources.purchases import (
@@ -28,12 +30,14 @@ __all__ = [
     "classify_access_log",
     "classify_purchase_lines",
     "delimited_lines",
+    "drop_header",
     "parse_records",
     "purchase_rejects",
     "purchase_text_lines",
     "read_forum_nodes",
     "read_forum_users",
     "read_lines",
+    "read_records",
     "read_table",
     "request_rejects",
     "valid_purchases",

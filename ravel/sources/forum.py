@@ -56,23 +56,53 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
-def parse_records(lines: DataFrame, schema: list[tuple[str, str]], unquote: bool = True) -> DataFrame:
+def drop_header(lines: DataFrame) -> DataFrame:
+    """Drop every line equal to the first line (by ``line_no`` when present)."""
+    first = lines.orderBy("line_no").first() if "line_no" in lines.columns else lines.first()
+    if first is None:
+        return lines
+    return lines.where(F.col("value") != F.lit(first["value"]))
+
+
+def parse_records(
+    lines: DataFrame, schema: list[tuple[str, str]], unquote: bool = True, header: bool = False,
+    strict: bool = False,
+) -> DataFrame:
     """Typed records from tab-separated ``value`` lines with ``len(schema)`` fields.
 
-    Lines with any other field count are dropped. Empty fields become null in
-    non-string columns; a value that does not cast becomes null.
+    Lines with any other field count are dropped. ``unquote`` strips one
+    enclosing pair of double quotes from each field; ``header`` drops lines
+    equal to the first line. An empty field becomes null in a non-string
+    column; a value that does not cast becomes null, or fails the job when
+    ``strict`` is set.
     """
+    if header:
+        lines = drop_header(lines)
     fields = split_dropping_trailing(F.col("value"), "\t")
-    staged = lines.select(fields.alias("fields")).where(F.size("fields") == len(schema))
+    staged = lines.select(F.explode(F.array(fields)).alias("fields")).where(F.size("fields") == len(schema))
     cols = []
     for i, (name, dtype) in enumerate(schema):
         raw = F.get(F.col("fields"), i)
         if unquote:
             raw = _unquote(raw)
-        cols.append((raw if dtype == "string" else raw.try_cast(dtype)).alias(name))
+        if dtype == "string":
+            typed = raw
+        elif strict:
+            typed = F.when(raw == "", F.lit(None).cast(dtype)).otherwise(raw.cast(dtype))
+        else:
+            typed = raw.try_cast(dtype)
+        cols.append(typed.alias(name))
     return staged.select(*cols)
 
 
+def read_records(
+    spark: SparkSession, path: str, schema: list[tuple[str, str]], unquote: bool = True,
+    header: bool = False, strict: bool = False,
+) -> DataFrame:
+    """Typed records from a tab-separated text file; see :func:`parse_records`."""
+    return parse_records(read_lines(spark, path, "text"), schema, unquote, header, strict)
+
+
 def read_forum_nodes(spark: SparkSession, path: str) -> DataFrame:
     """Forum posts from Parquet or from the tab-separated export."""
     if _is_parquet(path):

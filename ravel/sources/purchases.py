@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ravel.functions.parse import is_decimal_numeral, strict_date
 from ravel.functions.text import split_dropping_trailing
+from ravel.sources.forum import drop_header
 
 PURCHASE_FIELDS = ["sale_date", "sale_time", "store", "category", "amount", "payment"]
 PURCHASE_COLUMNS = ["line_no", *PURCHASE_FIELDS]
@@ -65,14 +66,26 @@ def _typed(classified: DataFrame) -> DataFrame:
     )
 
 
-def valid_purchases(lines: DataFrame) -> DataFrame:
+def valid_purchases(lines: DataFrame, header: bool = False, strict: bool = False) -> DataFrame:
     """Typed purchase records of the valid lines.
 
     Columns: ``line_no`` (when the input has it), ``sale_date`` date,
     ``sale_time``, ``store``, ``category`` strings, ``amount`` decimal(18,2)
-    and ``payment`` string. Repeated lines are all kept.
+    and ``payment`` string. Repeated lines are all kept. ``header`` drops
+    lines equal to the first line; ``strict`` fails the job on a six-field
+    line whose amount is not a numeral instead of rejecting the line.
     """
+    if header:
+        lines = drop_header(lines)
     classified = classify_purchase_lines(lines)
+    if strict:
+        bad = F.col("reason") == REASON_AMOUNT
+        classified = classified.withColumn(
+            "reason",
+            F.when(bad, F.raise_error(F.concat(F.lit("amount is not a number: "), F.get("fields", 4)))).otherwise(
+                F.col("reason")
+            ),
+        )
     return _typed(classified.where(F.col("reason").isNull()))
 
 

@@ -116,3 +116,50 @@ def test_daily_activity(posts):
     got = {str(r.day): tuple(r)[1:] for r in forum.daily_forum_activity(posts).collect()}
     assert got["2012-02-25"] == (1, 1, 0)
     assert got["2012-02-28"] == (1, 0, 0)
+
+
+def _quoted_export(rows):
+    out = []
+    for r in rows:
+        fields = ["" if v is None else str(v) for v in r] + ["x"] * 9
+        out.append("\t".join(f'"{f}"' for f in fields))
+    return out
+
+
+def test_quoted_export_reads_like_the_typed_table(spark, posts):
+    from ravel.sources.forum import NODE_SCHEMA, parse_records
+    from tests.helpers import lines
+
+    parsed = parse_records(lines(spark, _quoted_export(FORUM_ROWS)), NODE_SCHEMA)
+    cols = ["node_id", "tags", "author_id", "body", "node_type", "parent_id", "root_id", "added_at", "score"]
+    got = sorted(map(tuple, parsed.select(cols).collect()), key=str)
+    want = sorted(map(tuple, posts.select(cols).collect()), key=str)
+    assert got == want
+    assert parse_records(lines(spark, ["a\tb"]), NODE_SCHEMA).count() == 0
+
+
+def test_labels_for_quoted_types(spark):
+    from ravel.sources.forum import NODE_SCHEMA, parse_records
+    from tests.helpers import lines
+
+    raw = parse_records(lines(spark, _quoted_export(FORUM_ROWS)), NODE_SCHEMA, unquote=False)
+    assert forum.top_tags(raw).count() == 0
+    got = [(r.tag, r.n) for r in forum.top_tags(raw, question='"question"').collect()]
+    assert got == [('"a b"', 2), ('"a"', 1)]
+
+
+def test_strict_records_fail_on_bad_numbers(spark):
+    from ravel.sources.forum import USER_SCHEMA, parse_records
+    from tests.helpers import lines
+
+    data = ["10\t500\t1\t2\t3", "11\tlots\t0\t0\t0"]
+    assert [r.reputation for r in parse_records(lines(spark, data), USER_SCHEMA).orderBy("author_id").collect()] == [500, None]
+    with pytest.raises(Exception):
+        parse_records(lines(spark, data), USER_SCHEMA, strict=True).collect()
+
+
+def test_top_tags_one_per_count(spark):
+    rows = [(i, "t", tag, 1, "b", "question", None, None, None, 0)
+            for i, tag in enumerate(["x", "x", "y", "y", "z", "w"], start=1)]
+    got = [(r.tag, r.n) for r in forum.top_tags(nodes(spark, rows), one_per_score=True).collect()]
+    assert got == [("x", 2), ("w", 1)]

@@ -153,3 +153,16 @@ def test_repartitioning_changes_nothing(spark, sf001):
         a = sorted(map(tuple, op(base).collect()))
         b = sorted(map(tuple, op(base.repartition(7)).collect()))
         assert a == b
+
+
+def test_header_line_is_dropped_when_asked(spark):
+    data = ["date\ttime\tstore\tcategory\t1\tpayment", *PURCHASE_LINES, "date\ttime\tstore\tcategory\t1\tpayment"]
+    assert valid_purchases(lines(spark, data)).count() == 9
+    assert valid_purchases(lines(spark, data), header=True).count() == 7
+
+
+def test_strict_fails_on_a_bad_amount(spark):
+    bad = [*PURCHASE_LINES, "2012-01-01\t09:00\tReno\tToys\tabc\tCash"]
+    assert valid_purchases(lines(spark, bad)).count() == 7
+    with pytest.raises(Exception, match="amount is not a number"):
+        valid_purchases(lines(spark, bad), strict=True).collect()
