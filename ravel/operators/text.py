@@ -87,10 +87,15 @@ def top_words(df: DataFrame, k: int = 10, text: str = "body") -> DataFrame:
     return top_k(word_counts(df, text), k, [F.desc("n"), F.asc("word")], ["word", "n"])
 
 
-def approx_vocabulary_size(df: DataFrame, text: str = "body", rsd: float = 0.015) -> DataFrame:
-    """Estimated number of distinct words, from one HyperLogLog++ sketch: ``n_words``."""
+def approx_vocabulary_size(df: DataFrame, text: str = "body", lg_config_k: int = 14) -> DataFrame:
+    """Estimated number of distinct words, from one HLL sketch: ``n_words``.
+
+    Each task builds a DataSketches HLL sketch of its words (at most
+    ``2**lg_config_k`` buckets, about 0.8% relative standard error at 14) and
+    only the sketches travel to the final merge.
+    """
     return tokenize(df, text, keep=[]).agg(
-        F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("bigint").alias("n_words")
     )
 
 

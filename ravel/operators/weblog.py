@@ -50,12 +50,15 @@ def distinct_hosts_per_page(requests: DataFrame) -> DataFrame:
     return requests.groupBy("page").agg(F.countDistinct("host").alias("hosts"))
 
 
-def approx_distinct_hosts_per_page(requests: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct hosts per page with a HyperLogLog++ sketch per page.
-
-    State per page is a fixed-size sketch, whatever its traffic, and sketches
-    merge across tasks; ``rsd`` is the relative standard deviation.
+def approx_distinct_hosts_per_page(requests: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct hosts per page from one HLL sketch per page: ``page, hosts``.
+
+    The sketches are Spark's DataSketches HLL (``hll_sketch_agg``): a page with
+    few hosts keeps a short list of hashed coupons, nearly exact, and only a
+    busy page grows into the dense form of ``2**lg_config_k`` buckets (about
+    0.8% relative standard error at 14). Sketches merge across tasks, so a
+    page's traffic costs one sketch per task, not a shuffle of its hosts.
     """
     return requests.groupBy("page").agg(
-        F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts")
+        F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_config_k)).cast("bigint").alias("hosts")
     )

@@ -104,3 +104,25 @@ def test_top_pages_ranks(spark, sf001):
     top = jobs.top_pages(spark, sf001).collect()
     all_hits = sorted(((-r.hits, r.page) for r in jobs.requests_per_page(spark, sf001).collect()))[:10]
     assert [(r["rank"], r.page, r.hits) for r in top] == [(i + 1, p, -h) for i, (h, p) in enumerate(all_hits)]
+
+
+def test_estimated_hosts_for_one_busy_page_among_many_quiet_ones(spark):
+    from pyspark.sql import functions as F
+
+    # One page with 200,000 distinct hosts (dense sketch, each host seen twice),
+    # 3,000 pages with one to three hosts (coupon lists) and a page with a null host.
+    busy = spark.range(400_000).select(
+        F.lit("/busy").alias("page"), F.concat(F.lit("10.0."), (F.col("id") % 200_000).cast("string")).alias("host")
+    )
+    quiet = spark.range(6_000).select(
+        F.concat(F.lit("/q"), (F.col("id") % 3_000).cast("string")).alias("page"),
+        F.concat(F.lit("h"), (F.col("id") % 3).cast("string")).alias("host"),
+    )
+    nulls = spark.createDataFrame([("/none", None)], "page string, host string")
+    req = busy.unionByName(quiet).unionByName(nulls).repartition(8)
+    exact = {r.page: r.hosts for r in weblog.distinct_hosts_per_page(req).collect()}
+    approx = {r.page: r.hosts for r in weblog.approx_distinct_hosts_per_page(req).collect()}
+    assert approx.keys() == exact.keys()
+    assert exact["/busy"] == 200_000 and exact["/none"] == 0
+    for page, n in exact.items():
+        assert abs(approx[page] - n) <= max(1, 0.05 * n), page
