@@ -3,6 +3,11 @@
 A job receives either a folder holding the tables (``<folder>/<name>.parquet``
 or ``<folder>/<name>``) or a :class:`Tables` that names some tables' paths
 explicitly, as the command line does with ``--input``.
+
+Line tables pass through :func:`spread`: parsing and tokenizing are fused
+into the scan, so an input stored as a few large Parquet row groups (which
+Spark cannot split) would otherwise be parsed by a few tasks while the rest of
+the cluster idles.
 """
 
 from __future__ import annotations
@@ -39,8 +44,35 @@ def as_tables(tables: str | Tables) -> Tables:
     return tables if isinstance(tables, Tables) else Tables(tables)
 
 
+# An input whose scan plans fewer tasks than this is small: Spark plans file
+# splits of at least spark.sql.files.openCostInBytes (4 MB by default), so on
+# a cluster of 16 or more cores such a scan holds at most about 64 MB.
+SMALL_SCAN_TASKS = 16
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """``df`` itself, or ``df`` spread over the default parallelism when it is a small, under-split scan.
+
+    Counting the planned input partitions runs no job. Only a scan planning
+    fewer tasks than both the default parallelism and :data:`SMALL_SCAN_TASKS`
+    is spread, so the shuffle it adds is bounded; a large input is returned
+    unchanged and parsed where it is read. ``key`` should be a column with no
+    repeated values (``line_no``), which spreads rows evenly without the sort
+    a round-robin repartition needs; without one, rows go round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= min(cores, SMALL_SCAN_TASKS):
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
+def _lines(spark: SparkSession, tables: str | Tables, name: str) -> DataFrame:
+    lines = read_lines(spark, as_tables(tables).path(name))
+    return spread(lines, "line_no" if "line_no" in lines.columns else None)
+
+
 def purchase_lines(spark: SparkSession, tables: str | Tables) -> DataFrame:
-    return read_lines(spark, as_tables(tables).path("purchase_lines"))
+    return _lines(spark, tables, "purchase_lines")
 
 
 def purchases(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -49,7 +81,7 @@ def purchases(spark: SparkSession, tables: str | Tables) -> DataFrame:
 
 
 def access_log_lines(spark: SparkSession, tables: str | Tables) -> DataFrame:
-    return read_lines(spark, as_tables(tables).path("access_log_lines"))
+    return _lines(spark, tables, "access_log_lines")
 
 
 def requests(
@@ -60,7 +92,7 @@ def requests(
 
 
 def forum_nodes(spark: SparkSession, tables: str | Tables) -> DataFrame:
-    return read_forum_nodes(spark, as_tables(tables).path("forum_nodes"))
+    return spread(read_forum_nodes(spark, as_tables(tables).path("forum_nodes")))
 
 
 def forum_users(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -68,4 +100,4 @@ def forum_users(spark: SparkSession, tables: str | Tables) -> DataFrame:
 
 
 def snippet_lines(spark: SparkSession, tables: str | Tables) -> DataFrame:
-    return read_lines(spark, as_tables(tables).path("snippet_lines"))
+    return _lines(spark, tables, "snippet_lines")

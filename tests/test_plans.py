@@ -33,7 +33,34 @@ def test_no_python_evaluation(spark, sf001, name, fn):
 
 
 def test_single_sentence_posts_has_no_exchange(spark, sf001):
-    assert "Exchange" not in plan_text(text.single_sentence_posts(spark, sf001))
+    import os
+
+    from ravel.operators import text as ops
+
+    posts = spark.read.parquet(os.path.join(sf001, "forum_nodes.parquet"))
+    assert "Exchange" not in plan_text(ops.single_sentence_posts(posts))
+    job = plan_text(text.single_sentence_posts(spark, sf001))
+    assert job.count("Exchange") <= 1 and "RoundRobinPartitioning" in job
+
+
+def test_spread_leaves_a_wide_scan_alone(spark, scratch):
+    import os
+
+    from ravel.plans.tables import SMALL_SCAN_TASKS, spread
+
+    path = os.path.join(scratch, "wide")
+    spark.range(0, 40_000, numPartitions=SMALL_SCAN_TASKS + 4).selectExpr(
+        "id AS line_no", "CAST(id AS STRING) AS value"
+    ).write.parquet(path)
+    wide = spark.read.parquet(path)
+    assert wide.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, SMALL_SCAN_TASKS)
+    assert "Exchange" not in plan_text(spread(wide, "line_no"))
+
+    small = spark.read.parquet(path).coalesce(1)
+    spread_small = spread(small, "line_no")
+    assert "hashpartitioning(line_no" in plan_text(spread_small)
+    assert spread_small.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.line_no for r in spread_small.collect()) == list(range(40_000))
 
 
 @pytest.mark.parametrize("job", [text.longest_posts, text.longest_snippets, forum.top_tags, weblog.top_pages])
