@@ -66,7 +66,8 @@ def average_sale_by_weekday(
     Purchases without a date are left out; each line weighs once. With
     ``month_shift=1`` each date is first moved by :func:`shift_month_ahead`,
     and with ``truncate=True`` each amount is cut to a whole number toward
-    zero, which together reproduce the historical weekday report.
+    zero; together they reproduce the figures of the earlier weekday report
+    for reconciliation.
     """
     d = F.col("sale_date")
     if month_shift:
