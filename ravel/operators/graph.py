@@ -16,10 +16,15 @@ from ravel.operators.forum import thread_key
 
 
 def _require_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
+    """Use the context's checkpoint folder, else the session's ``spark.checkpoint.dir``."""
+    if spark.sparkContext.getCheckpointDir() is not None:
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
         raise RuntimeError(
             "set spark.checkpoint.dir (a folder every executor can reach) before running an iterative job"
         )
+    spark.sparkContext.setCheckpointDir(configured)
 
 
 def _cut(df: DataFrame) -> DataFrame:
