@@ -118,18 +118,17 @@ def study_group_components(nodes: DataFrame) -> DataFrame:
         per_thread = edges.join(labels, "author_id").groupBy("thread_id").agg(F.min("label").alias("tl"))
         per_author = edges.join(per_thread, "thread_id").groupBy("author_id").agg(F.min("tl").alias("al"))
         spread = labels.join(per_author, "author_id", "left").select(
-            "author_id", F.least("label", F.coalesce("al", "label")).alias("label")
+            "author_id", F.col("label").alias("before"), F.least("label", F.coalesce("al", "label")).alias("label")
         )
         hop = spread.select(F.col("author_id").alias("via"), F.col("label").alias("via_label"))
         jumped = spread.join(hop, F.col("label") == F.col("via"), "left").select(
-            "author_id", F.least("label", F.coalesce("via_label", "label")).alias("label")
+            "author_id",
+            F.least("label", F.coalesce("via_label", "label")).alias("label"),
+            "before",
         )
-        nxt = _cut(jumped)
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), "author_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .count()
-        )
-        labels = nxt
+        # The round's old label travels with the new one, so counting the
+        # changes reads the checkpoint instead of joining two label tables.
+        state = _cut(jumped.select("author_id", "label", (F.col("label") != F.col("before")).alias("moved")))
+        changed = state.where(F.col("moved")).count()
+        labels = state.select("author_id", "label")
     return labels.select("author_id", F.col("label").alias("group_id"))
