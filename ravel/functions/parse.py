@@ -111,6 +111,28 @@ def clf_host(line: Column | str) -> Column:
     return F.substring_index(_col(line), " ", 1)
 
 
+def _response_words(response: Column) -> Column:
+    return F.split(F.trim(response, F.lit(" ")), " ")
+
+
+def clf_status(response: Column | str) -> Column:
+    """HTTP status of an access-log line from the text after its quoted request.
+
+    The text, without leading and trailing spaces, is split on single spaces;
+    the status is the first piece when it is three digits, otherwise null.
+    """
+    first = F.get(_response_words(_col(response)), 0)
+    return F.when(first.rlike(r"\A[0-9]{3}\z"), first.cast("int"))
+
+
+def clf_size(response: Column | str) -> Column:
+    """Response size in bytes: the second piece after the request; ``-`` (no body) is 0, non-numbers null."""
+    second = F.get(_response_words(_col(response)), 1)
+    return F.when(second == "-", F.lit(0).cast("bigint")).when(
+        second.rlike(r"\A[0-9]{1,18}\z"), second.cast("bigint")
+    )
+
+
 def hour_of_day(stamp_text: Column | str) -> Column:
     """Hour 0-23 from text ``<date> <HH>:...``; null unless it has exactly two space-separated parts."""
     parts = F.split(_col(stamp_text), " ")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ravel.functions.text import trim_control
+
 from ravel.operators.ranking import top_k
 
 
@@ -85,6 +87,16 @@ def sales_by_store(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("store").agg(F.count(F.lit(1)).alias("n_sales"), _total())
 
 
+def sales_by_payment_method(purchases: DataFrame) -> DataFrame:
+    """Number of sales and exact total per payment method: ``payment, n_sales, total``.
+
+    The payment text is taken with control characters and spaces removed from
+    both ends, so a line ending in a carriage return counts with the others.
+    """
+    method = trim_control(F.col("payment")).alias("payment")
+    return purchases.groupBy(method).agg(F.count(F.lit(1)).alias("n_sales"), _total())
+
+
 def daily_sales_by_store(purchases: DataFrame) -> DataFrame:
     """Sales count and total per store and calendar day; undated purchases are left out."""
     dated = purchases.where(F.col("sale_date").isNotNull())

@@ -41,6 +41,25 @@ def requests_per_page_per_day(requests: DataFrame) -> DataFrame:
     )
 
 
+def status_counts_per_page(requests: DataFrame) -> DataFrame:
+    """Hits per page and HTTP status: ``page, status, hits`` (status null when unreadable).
+
+    Needs the ``status`` column of ``valid_requests(..., with_response=True)``.
+    """
+    return requests.groupBy("page", "status").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def bytes_served_per_page(requests: DataFrame) -> DataFrame:
+    """Requests and total response bytes per page: ``page, hits, bytes``.
+
+    A response without a body (``-``) counts 0 bytes; a request whose size is
+    unreadable counts as a hit but adds nothing. Needs the ``size`` column.
+    """
+    return requests.groupBy("page").agg(
+        F.count(F.lit(1)).alias("hits"), F.coalesce(F.sum("size"), F.lit(0).cast("bigint")).alias("bytes")
+    )
+
+
 def distinct_hosts_per_page(requests: DataFrame) -> DataFrame:
     """Exact number of distinct client hosts per page: ``page, hosts``.
 

@@ -47,6 +47,10 @@ def sales_by_store(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.sales_by_store(purchases(spark, tables))
 
 
+def sales_by_payment_method(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.sales_by_payment_method(purchases(spark, tables))
+
+
 def daily_sales_by_store(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.daily_sales_by_store(purchases(spark, tables))
 
@@ -160,6 +164,13 @@ SELECT store, count(*) AS n_sales, CAST(sum(amount) AS DECIMAL(28,2)) AS total
 FROM valid_purchases GROUP BY store
 """
 
+SALES_BY_PAYMENT_METHOD_SQL = rf"""
+WITH {VALID_PURCHASES_CTE}
+SELECT regexp_replace(payment, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS payment,
+       count(*) AS n_sales, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+FROM valid_purchases GROUP BY 1
+"""
+
 DAILY_SALES_BY_STORE_SQL = f"""
 WITH {VALID_PURCHASES_CTE}
 SELECT store, sale_date, count(*) AS n_sales, CAST(sum(amount) AS DECIMAL(28,2)) AS total

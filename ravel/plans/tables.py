@@ -85,10 +85,13 @@ def access_log_lines(spark: SparkSession, tables: str | Tables) -> DataFrame:
 
 
 def requests(
-    spark: SparkSession, tables: str | Tables, with_time: bool = False, with_host: bool = False
+    spark: SparkSession, tables: str | Tables, with_time: bool = False, with_host: bool = False,
+    with_response: bool = False,
 ) -> DataFrame:
     """Valid access-log requests."""
-    return valid_requests(access_log_lines(spark, tables), with_time=with_time, with_host=with_host)
+    return valid_requests(
+        access_log_lines(spark, tables), with_time=with_time, with_host=with_host, with_response=with_response
+    )
 
 
 def forum_nodes(spark: SparkSession, tables: str | Tables) -> DataFrame:

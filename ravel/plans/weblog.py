@@ -35,6 +35,14 @@ def requests_per_page_per_day(spark: SparkSession, tables: str | Tables) -> Data
     return ops.requests_per_page_per_day(requests(spark, tables, with_time=True))
 
 
+def status_counts_per_page(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.status_counts_per_page(requests(spark, tables, with_response=True))
+
+
+def bytes_served_per_page(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.bytes_served_per_page(requests(spark, tables, with_response=True))
+
+
 def distinct_hosts_per_page(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.distinct_hosts_per_page(requests(spark, tables, with_host=True))
 
@@ -53,14 +61,22 @@ request_pieces AS (
 ),
 request_words AS (
     SELECT line_no, value,
-           CASE WHEN len(q) = 3 THEN string_split(regexp_replace(q[2], ' +$', ''), ' ') END AS w
+           CASE WHEN len(q) = 3 THEN string_split(regexp_replace(q[2], ' +$', ''), ' ') END AS w,
+           CASE WHEN len(q) = 3 THEN string_split(trim(q[3], ' '), ' ') END AS r
     FROM request_pieces
 ),
 valid_requests AS (
     SELECT line_no, value, w[1] AS method, w[2] AS page, w[3] AS protocol,
-           split_part(value, ' ', 1) AS host
+           split_part(value, ' ', 1) AS host, r
     FROM request_words WHERE len(w) = 3
 ),
+responses AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(r[1], '[0-9]{3}') THEN CAST(r[1] AS INTEGER) END AS status,
+           CASE WHEN r[2] = '-' THEN CAST(0 AS BIGINT)
+                WHEN regexp_full_match(r[2], '[0-9]{1,18}') THEN CAST(r[2] AS BIGINT) END AS size
+    FROM valid_requests
+),
 timed_requests AS (
     SELECT *,
            CAST(try_strptime(substr(stamp, 1, 20), '%d/%b/%Y:%H:%M:%S') AS TIMESTAMP)
@@ -75,6 +91,16 @@ timed_requests AS (
 
 READ_ACCESS_LOG_SQL = f"WITH {VALID_REQUESTS_CTE} SELECT line_no, method, page, protocol FROM valid_requests"
 
+STATUS_COUNTS_PER_PAGE_SQL = f"""
+WITH {VALID_REQUESTS_CTE}
+SELECT page, status, count(*) AS hits FROM responses GROUP BY page, status
+"""
+
+BYTES_SERVED_PER_PAGE_SQL = f"""
+WITH {VALID_REQUESTS_CTE}
+SELECT page, count(*) AS hits, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes FROM responses GROUP BY page
+"""
+
 ACCESS_LOG_REJECTS_SQL = f"""
 WITH {VALID_REQUESTS_CTE}
 SELECT line_no, value FROM access_log_lines

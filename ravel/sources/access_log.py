@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ravel.functions.parse import clf_host, clf_stamp_time, first_bracket_group
+from ravel.functions.parse import clf_host, clf_size, clf_stamp_time, clf_status, first_bracket_group
 from ravel.functions.text import split_dropping_trailing
 
 REQUEST_COLUMNS = ["line_no", "method", "page", "protocol"]
@@ -31,20 +31,28 @@ def classify_access_log(lines: DataFrame) -> DataFrame:
         F.size(pieces).alias("n_pieces"),
         split_dropping_trailing(F.get(pieces, 1), " ").alias("words"),
         first_bracket_group(value).alias("stamp"),
+        F.get(pieces, 2).alias("response"),
     )
     once = lines.select(*lines.columns, F.explode(F.array(parts)).alias("_p"))
     valid = (F.col("_p.n_pieces") == 3) & (F.coalesce(F.size("_p.words"), F.lit(-1)) == 3)
     return once.select(
-        *lines.columns, valid.alias("valid"), F.col("_p.words").alias("words"), F.col("_p.stamp").alias("stamp")
+        *lines.columns,
+        valid.alias("valid"),
+        F.col("_p.words").alias("words"),
+        F.col("_p.stamp").alias("stamp"),
+        F.col("_p.response").alias("response"),
     )
 
 
-def valid_requests(lines: DataFrame, with_time: bool = False, with_host: bool = False) -> DataFrame:
+def valid_requests(
+    lines: DataFrame, with_time: bool = False, with_host: bool = False, with_response: bool = False
+) -> DataFrame:
     """Requests of the valid lines: ``line_no`` (if present), ``method``, ``page``, ``protocol``.
 
     ``with_time`` adds ``event_time``, the UTC wall time of the line's stamp
     (null when it has none); ``with_host`` adds ``host``, the text before the
-    first space.
+    first space; ``with_response`` adds ``status`` and ``size`` from the text
+    after the request (see :func:`ravel.functions.parse.clf_status`).
     """
     w = F.col("words")
     keep = [F.col("line_no")] if "line_no" in lines.columns else []
@@ -53,6 +61,9 @@ def valid_requests(lines: DataFrame, with_time: bool = False, with_host: bool =
         extra.append(clf_stamp_time(F.col("stamp")).alias("event_time"))
     if with_host:
         extra.append(clf_host(F.col("value")).alias("host"))
+    if with_response:
+        extra.append(clf_status(F.col("response")).alias("status"))
+        extra.append(clf_size(F.col("response")).alias("size"))
     return (
         classify_access_log(lines)
         .where(F.col("valid"))

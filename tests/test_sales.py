@@ -166,3 +166,9 @@ def test_strict_fails_on_a_bad_amount(spark):
     assert valid_purchases(lines(spark, bad)).count() == 7
     with pytest.raises(Exception, match="amount is not a number"):
         valid_purchases(lines(spark, bad), strict=True).collect()
+
+
+def test_sales_by_payment_method_trims_line_endings(spark):
+    data = [*PURCHASE_LINES, "2012-01-03\t09:00\tReno\tToys\t1.00\tCash\r", "2012-01-03\t09:00\tReno\tToys\t4.00\t Card "]
+    got = {r.payment: (r.n_sales, r.total) for r in sales.sales_by_payment_method(valid_purchases(lines(spark, data))).collect()}
+    assert got == {"Cash": (6, Decimal("23.75")), "Card": (3, Decimal("124.25"))}

@@ -126,3 +126,33 @@ def test_estimated_hosts_for_one_busy_page_among_many_quiet_ones(spark):
     assert exact["/busy"] == 200_000 and exact["/none"] == 0
     for page, n in exact.items():
         assert abs(approx[page] - n) <= max(1, 0.05 * n), page
+
+
+def test_status_and_size_after_the_request(spark):
+    data = [
+        '192.0.2.1 - - [x] "GET /a HTTP/1.1" 200 10',
+        '192.0.2.2 - - [x] "GET /a HTTP/1.1" 304 -',
+        '192.0.2.2 - - [x] "GET /a HTTP/1.1"  200 7 ',
+        '192.0.2.3 - - [x] "GET /a HTTP/1.1" 20x 5',
+        '192.0.2.3 - - [x] "GET /a HTTP/1.1" 200 1.5',
+        '192.0.2.3 - - [x] "GET /b HTTP/1.1"   ',
+        '192.0.2.3 - - [x] "GET /b HTTP/1.1" 500  9',
+    ]
+    req = valid_requests(lines(spark, data), with_response=True)
+    got = sorted(((r.line_no, r.status, r.size) for r in req.collect()))
+    assert got == [(1, 200, 10), (2, 304, 0), (3, 200, 7), (4, None, 5), (5, 200, None), (6, None, None), (7, 500, None)]
+    counts = {(r.page, r.status): r.hits for r in weblog.status_counts_per_page(req).collect()}
+    assert counts == {("/a", 200): 3, ("/a", 304): 1, ("/a", None): 1, ("/b", None): 1, ("/b", 500): 1}
+    served = {r.page: (r.hits, r.bytes) for r in weblog.bytes_served_per_page(req).collect()}
+    assert served == {"/a": (5, 22), "/b": (2, 0)}
+
+
+def test_bytes_served_add_up_to_the_whole_log(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ravel.plans import weblog as jobs
+
+    served = jobs.bytes_served_per_page(spark, sf001).agg(F.sum("hits"), F.sum("bytes")).first()
+    statuses = jobs.status_counts_per_page(spark, sf001).agg(F.sum("hits")).first()[0]
+    assert served[0] == statuses == jobs.read_access_log(spark, sf001).count()
+    assert served[1] > 0
