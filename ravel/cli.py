@@ -6,6 +6,7 @@
     python -m ravel stream sales_by_store --source incoming/ --output totals/ \\
         --quarantine rejects/ --checkpoint ck/ [--once]
     python -m ravel merge nodes --table current/ --updates new.parquet --output next/
+    python -m ravel compact sales_by_store --log totals/ --output snap2/ [--snapshot snap1/]
 
 ``run`` writes one tab-separated text line per result row (lists are joined
 with commas) into a folder that must not exist yet. ``--input`` names the
@@ -89,6 +90,16 @@ def _merge(args: argparse.Namespace) -> None:
     forum.merge_into_table(spark, args.table, reader(spark, args.updates), args.output, kind=args.kind)
 
 
+_RUNNING_KEYS = {"sales_by_store": "store", "requests_per_page": "page"}
+
+
+def _compact(args: argparse.Namespace) -> None:
+    from ravel.streaming import compact_running_table
+
+    spark = build_session(f"ravel-compact-{args.job}")
+    compact_running_table(spark, args.log, _RUNNING_KEYS[args.job], args.output, snapshot_path=args.snapshot)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m ravel", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -120,6 +131,13 @@ def main(argv: list[str] | None = None) -> None:
     merge.add_argument("--output", required=True)
     merge.set_defaults(handler=_merge)
 
+    compact = sub.add_parser("compact", help="snapshot the current rows of a running-totals log")
+    compact.add_argument("job", choices=sorted(_RUNNING_KEYS))
+    compact.add_argument("--log", required=True, help="the stream's --output folder")
+    compact.add_argument("--snapshot", help="previous snapshot to start from")
+    compact.add_argument("--output", required=True, help="new folder for the snapshot")
+    compact.set_defaults(handler=_compact)
+
     args = parser.parse_args(argv)
     args.handler(args)
 

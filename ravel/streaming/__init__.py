@@ -1,6 +1,7 @@
 """Incremental jobs: running totals and event-time windows over arriving line files."""
 
 from ravel.streaming.jobs import (
+    compact_running_table,
     read_running_table,
     read_window_counts,
     start_stream_requests_per_minute,
@@ -11,6 +12,7 @@ from ravel.streaming.sources import LINE_SCHEMA, line_stream
 
 __all__ = [
     "LINE_SCHEMA",
+    "compact_running_table",
     "line_stream",
     "read_running_table",
     "read_window_counts",

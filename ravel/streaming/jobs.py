@@ -122,13 +122,43 @@ def start_stream_requests_per_page(
     ]
 
 
-def read_running_table(spark: SparkSession, output_path: str, key: str) -> DataFrame:
-    """Current state of a running-totals change log: the newest row of every key."""
+def read_running_table(
+    spark: SparkSession, output_path: str, key: str, snapshot_path: str | None = None
+) -> DataFrame:
+    """Current state of a running-totals change log: the newest row of every key.
+
+    With ``snapshot_path`` (written by :func:`compact_running_table`), only the
+    log partitions after the snapshot's last batch are read, so the cost stays
+    that of the snapshot plus the recent batches however long the stream runs.
+    """
     log = spark.read.parquet(output_path)
+    if snapshot_path is not None:
+        snapshot = spark.read.parquet(snapshot_path)
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
     newest = latest_versions(log, key, ["batch_id"])
     return newest.drop("batch_id")
 
 
+def compact_running_table(
+    spark: SparkSession, output_path: str, key: str, snapshot_out: str, snapshot_path: str | None = None
+) -> DataFrame:
+    """Write the newest row of every key, with its ``batch_id``, to the new folder ``snapshot_out``.
+
+    Starts from the previous ``snapshot_path`` when given. The stream keeps
+    appending to its log meanwhile; readers pass the new snapshot to
+    :func:`read_running_table`, which then skips every batch the snapshot
+    covers. Nothing is deleted: expiring old log partitions is left to the
+    table's retention policy.
+    """
+    log = spark.read.parquet(output_path)
+    if snapshot_path is not None:
+        log = spark.read.parquet(snapshot_path).unionByName(log)
+    latest_versions(log, key, ["batch_id"]).write.mode("errorifexists").parquet(snapshot_out)
+    return spark.read.parquet(snapshot_out)
+
+
 def start_stream_requests_per_minute(
     lines: DataFrame, output_path: str, quarantine_path: str, checkpoint_root: str,
     lateness: str = "1 hour", available_now: bool = True, processing_time: str | None = None,

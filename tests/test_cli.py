@@ -49,3 +49,16 @@ def test_run_with_two_inputs_and_lists(spark, sf001, scratch):
     main(["run", "inverted_index", "--tables", sf001, "--output", index])
     word, ids = _read(index)[0].split("\t")
     assert ids == ",".join(sorted(ids.split(","), key=int))
+
+
+def test_compact_keeps_the_newest_row_per_key(spark, scratch):
+    log = os.path.join(scratch, "log")
+    rows = [("Reno", 1, 1), ("Omaha", 1, 1), ("Reno", 3, 2), ("Reno", 4, 3)]
+    spark.createDataFrame(rows, "store string, n_sales bigint, batch_id bigint").write.partitionBy(
+        "batch_id"
+    ).parquet(log)
+    main(["compact", "sales_by_store", "--log", log, "--output", os.path.join(scratch, "snap")])
+    snap = {(r.store, r.n_sales, r.batch_id) for r in spark.read.parquet(os.path.join(scratch, "snap")).collect()}
+    assert snap == {("Reno", 4, 3), ("Omaha", 1, 1)}
+    with pytest.raises(Exception):
+        main(["compact", "sales_by_store", "--log", log, "--output", os.path.join(scratch, "snap")])

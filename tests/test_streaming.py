@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ravel.streaming import (
+    compact_running_table,
     line_stream,
     read_running_table,
     read_window_counts,
@@ -91,3 +92,28 @@ def test_minute_windows_tolerate_an_hour_of_lateness(spark, scratch):
     assert minute(10, 30) not in got
     closed = {r.window_start for r in read_window_counts(spark, f"{scratch}/out", f"{scratch}/ck", include_open=False).collect()}
     assert minute(10, 0) in closed and minute(14, 0) not in closed
+
+
+def test_compacted_snapshot_reads_like_the_whole_log(spark, scratch):
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    _arrive(source, "a", [(1, "2012-01-01\t09:00\tReno\tToys\t10.50\tCash")])
+    _arrive(source, "b", [(2, "2012-01-02\t09:00\tOmaha\tToys\t1.00\tCash")])
+    _run(start_stream_sales_by_store, spark, source, scratch)
+    log = f"{scratch}/out"
+    snap1 = compact_running_table(spark, log, "store", f"{scratch}/snap1")
+    assert snap1.agg({"batch_id": "max"}).first()[0] == 1
+
+    _arrive(source, "c", [(3, "2012-01-03\t09:00\tReno\tBooks\t2.00\tCash")])
+    _arrive(source, "d", [(4, "2012-01-03\t09:00\tTulsa\tBooks\t3.00\tCash")])
+    _run(start_stream_sales_by_store, spark, source, scratch)
+
+    def state(df):
+        return {r.store: (r.n_sales, r.total) for r in df.collect()}
+
+    whole = state(read_running_table(spark, log, "store"))
+    assert whole == {"Reno": (2, Decimal("12.50")), "Omaha": (1, Decimal("1.00")), "Tulsa": (1, Decimal("3.00"))}
+    assert state(read_running_table(spark, log, "store", snapshot_path=f"{scratch}/snap1")) == whole
+    snap2 = compact_running_table(spark, log, "store", f"{scratch}/snap2", snapshot_path=f"{scratch}/snap1")
+    assert state(snap2.drop("batch_id")) == whole
+    assert state(read_running_table(spark, log, "store", snapshot_path=f"{scratch}/snap2")) == whole
