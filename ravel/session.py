@@ -5,6 +5,12 @@ small shuffle partitions, turns a join into a broadcast only when the side
 it measured is under ``spark.sql.autoBroadcastJoinThreshold``, and splits
 skewed join partitions (one store, one page and one author each hold a
 large share of their table).
+
+Streaming state lives in RocksDB with changelog checkpointing: state is kept
+off the JVM heap and spills to local disk, so millions of running keys or
+open windows do not have to fit in executor memory, and each micro-batch
+uploads only the changes. A query restarted from an existing checkpoint keeps
+the provider it was started with.
 """
 
 from __future__ import annotations
@@ -16,6 +22,10 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
