@@ -9,6 +9,7 @@ from ravel.sources.forum import (
     drop_header,
     parse_records,
     read_forum_nodes,
+    read_multiline_records,
     read_records,
     read_forum_users,
 )
@@ -37,6 +38,7 @@ __all__ = [
     "read_forum_nodes",
     "read_forum_users",
     "read_lines",
+    "read_multiline_records",
     "read_records",
     "read_table",
     "request_rejects",

@@ -103,15 +103,40 @@ def read_records(
     return parse_records(read_lines(spark, path, "text"), schema, unquote, header, strict)
 
 
-def read_forum_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """Forum posts from Parquet or from the tab-separated export."""
+def read_multiline_records(spark: SparkSession, path: str, schema: list[tuple[str, str]]) -> DataFrame:
+    """Typed records from a tab-separated export whose quoted fields may hold line breaks.
+
+    Spark's CSV reader follows the quotes across lines (``multiLine``), so a
+    post body written over several lines stays one record; a doubled quote
+    inside a field is a literal quote. A record with a value that does not cast
+    gets null there. A multi-line file cannot be split at arbitrary bytes, so
+    each file is read by one task: write large exports as many files.
+    """
+    ddl = ", ".join(f"{name} {dtype}" for name, dtype in schema)
+    return (
+        spark.read.schema(ddl)
+        .option("sep", "\t")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
+def read_forum_nodes(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Forum posts from Parquet or from the tab-separated export (``multiline`` for bodies with line breaks)."""
     if _is_parquet(path):
         return spark.read.parquet(path)
+    if multiline:
+        return read_multiline_records(spark, path, NODE_SCHEMA)
     return parse_records(read_lines(spark, path, "text"), NODE_SCHEMA)
 
 
-def read_forum_users(spark: SparkSession, path: str) -> DataFrame:
+def read_forum_users(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Forum users from Parquet or from the tab-separated export."""
     if _is_parquet(path):
         return spark.read.parquet(path)
+    if multiline:
+        return read_multiline_records(spark, path, USER_SCHEMA)
     return parse_records(read_lines(spark, path, "text"), USER_SCHEMA)

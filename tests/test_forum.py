@@ -163,3 +163,22 @@ def test_top_tags_one_per_count(spark):
             for i, tag in enumerate(["x", "x", "y", "y", "z", "w"], start=1)]
     got = [(r.tag, r.n) for r in forum.top_tags(nodes(spark, rows), one_per_score=True).collect()]
     assert got == [("x", 2), ("w", 1)]
+
+
+def test_multiline_export_keeps_a_body_with_line_breaks_whole(spark, scratch):
+    import os
+
+    from ravel.sources.forum import read_forum_nodes
+
+    def record(node_id, body):
+        fields = [str(node_id), "t", "a", "7", body, "question", "", "", "2012-02-25 08:00:00+00", "1"]
+        fields += [""] * 9
+        return "\t".join('"' + f.replace('"', '""') + '"' for f in fields)
+
+    path = os.path.join(scratch, "nodes.tsv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(record(1, "first line\nsecond line") + "\n" + record(2, 'say "hi"') + "\n")
+    whole = {r.node_id: r.body for r in read_forum_nodes(spark, path, multiline=True).collect()}
+    assert whole == {1: "first line\nsecond line", 2: 'say "hi"'}
+    by_line = read_forum_nodes(spark, path).collect()
+    assert [r.node_id for r in by_line] == [2]
