@@ -172,3 +172,33 @@ def test_sales_by_payment_method_trims_line_endings(spark):
     data = [*PURCHASE_LINES, "2012-01-03\t09:00\tReno\tToys\t1.00\tCash\r", "2012-01-03\t09:00\tReno\tToys\t4.00\t Card "]
     got = {r.payment: (r.n_sales, r.total) for r in sales.sales_by_payment_method(valid_purchases(lines(spark, data))).collect()}
     assert got == {"Cash": (6, Decimal("23.75")), "Card": (3, Decimal("124.25"))}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_quantile_ranks_are_within_one_percent(spark, request, which):
+    from ravel.plans import sales as jobs
+    from ravel.plans.tables import purchases as load
+
+    folder = request.getfixturevalue(which)
+    got = jobs.approx_sale_amount_quantiles_by_store(spark, folder)
+    amounts = load(spark, folder).select("store", "amount")
+    ranks = (
+        amounts.join(got, "store")
+        .groupBy("store", "n_sales", "p50", "p90")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum((F.col("amount") < F.col("p50")).cast("int")).alias("below50"),
+            F.sum((F.col("amount") <= F.col("p50")).cast("int")).alias("upto50"),
+            F.sum((F.col("amount") < F.col("p90")).cast("int")).alias("below90"),
+            F.sum((F.col("amount") <= F.col("p90")).cast("int")).alias("upto90"),
+        )
+        .collect()
+    )
+    assert len(ranks) == got.count() > 0
+    for r in ranks:
+        assert r.n == r.n_sales
+        for q, below, upto in ((0.5, r.below50, r.upto50), (0.9, r.below90, r.upto90)):
+            assert upto > below, "the reported value must be one of the store's amounts"
+            # Positions the value occupies, 1-based, are below+1 .. upto.
+            slack = 0.01 * r.n + 1
+            assert below + 1 - slack <= q * r.n <= upto + slack, (r.store, q)
