@@ -57,3 +57,16 @@ def words(text: Column | str) -> Column:
 def code_points(text: Column | str) -> Column:
     """Length of ``text`` in Unicode code points (an emoji counts one)."""
     return F.length(_col(text))
+
+
+def distinct_estimate(col: Column | str, lg_config_k: int = 14) -> Column:
+    """Aggregate: estimated number of distinct non-null values of ``col``, as bigint.
+
+    Builds a DataSketches HLL sketch (``hll_sketch_agg``) of at most
+    ``2**lg_config_k`` buckets. The sketch is unioned with itself before the
+    estimate: a union always estimates from the final bucket values, which are
+    the same however the rows were split across tasks, while an un-merged
+    sketch would use an estimator that depends on the order rows arrived in.
+    """
+    sketch = F.hll_sketch_agg(_col(col), lg_config_k)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).cast("bigint")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ravel.functions.text import WORD_DELIMITERS, code_points, trim_control, words
+from ravel.functions.text import WORD_DELIMITERS, code_points, distinct_estimate, trim_control, words
 from ravel.operators.ranking import top_k
 
 # A '.', '?' or '!' followed by some other character: the mark of a second sentence.
@@ -95,7 +95,7 @@ def approx_vocabulary_size(df: DataFrame, text: str = "body", lg_config_k: int =
     only the sketches travel to the final merge.
     """
     return tokenize(df, text, keep=[]).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("bigint").alias("n_words")
+        distinct_estimate("word", lg_config_k).alias("n_words")
     )
 
 

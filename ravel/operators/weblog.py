@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ravel.functions.text import distinct_estimate
 from ravel.operators.ranking import top_k
 
 
@@ -79,5 +80,5 @@ def approx_distinct_hosts_per_page(requests: DataFrame, lg_config_k: int = 14) -
     page's traffic costs one sketch per task, not a shuffle of its hosts.
     """
     return requests.groupBy("page").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_config_k)).cast("bigint").alias("hosts")
+        distinct_estimate("host", lg_config_k).alias("hosts")
     )
