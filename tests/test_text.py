@@ -108,3 +108,10 @@ def test_vocabulary_estimate_is_close(spark, sf001):
     exact = jobs.word_counts(spark, sf001).count()
     est = jobs.approx_vocabulary_size(spark, sf001).first().n_words
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_vocabulary_estimate_of_no_words_is_zero(spark):
+    empty = spark.createDataFrame([], "node_id bigint, body string")
+    nulls = spark.createDataFrame([(1, None), (2, None)], "node_id bigint, body string")
+    assert text.approx_vocabulary_size(empty).first().n_words == 0
+    assert text.approx_vocabulary_size(nulls).first().n_words == 0
