@@ -64,35 +64,47 @@ def thread_roots_resolved(nodes: DataFrame) -> DataFrame:
             .alias("status"),
         )
     )
-    pending = state.where(F.col("status") == PENDING).count()
+    # Settled rows never change again, so each round checkpoints only the rows
+    # still walking; the settled ones stay in the checkpoints they came from.
+    settled_parts = [state.where(F.col("status") != PENDING)]
+    walking = state.where(F.col("status") == PENDING)
+    pending = walking.count()
     while pending > 0:
-        todo = state.where(F.col("status") == PENDING).alias("s")
-        settled = state.where(F.col("status") != PENDING)
-        target = state.select(
+        target = _union(settled_parts).unionByName(walking).select(
             F.col("node_id").alias("t_id"),
             F.col("ptr").alias("t_ptr"),
             F.col("depth").alias("t_depth"),
             F.col("status").alias("t_status"),
         )
-        stepped = todo.join(target, F.col("s.ptr") == F.col("t_id"), "left").select(
-            "node_id",
-            F.col("t_ptr").alias("ptr"),
-            (F.col("depth") + F.col("t_depth")).alias("depth"),
-            F.when(F.col("t_id").isNull(), BAD).otherwise(F.col("t_status")).alias("status"),
+        stepped = _cut(
+            walking.alias("s").join(target, F.col("s.ptr") == F.col("t_id"), "left").select(
+                "node_id",
+                F.col("t_ptr").alias("ptr"),
+                (F.col("depth") + F.col("t_depth")).alias("depth"),
+                F.when(F.col("t_id").isNull(), BAD).otherwise(F.col("t_status")).alias("status"),
+            )
         )
-        state = _cut(settled.unionByName(stepped))
-        still = state.where(F.col("status") == PENDING).count()
+        settled_parts.append(stepped.where(F.col("status") != PENDING))
+        walking = stepped.where(F.col("status") == PENDING)
+        still = walking.count()
         if still == pending:
             break
         pending = still
     done = F.col("status") == DONE
-    return state.select(
+    return _union(settled_parts).unionByName(walking).select(
         "node_id",
         F.when(done, F.col("ptr")).alias("thread_root_id"),
         F.when(done, F.col("depth")).cast("int").alias("depth"),
     )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def study_group_components(nodes: DataFrame) -> DataFrame:
     """Connected groups of authors who post in a common thread: ``author_id, group_id``.
 

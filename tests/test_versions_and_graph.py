@@ -108,3 +108,18 @@ def test_study_groups_long_chain(spark):
         rows.append(_row(i * 10 + 1, i * 10, author=i + 1, root=i * 10))
     got = {r.author_id: r.group_id for r in graph.study_group_components(nodes(spark, rows)).collect()}
     assert set(got.values()) == {1} and len(got) == 30
+
+
+def test_thread_roots_of_long_chains(spark):
+    from pyspark.sql import functions as F
+
+    # Chain 0 <- 1 <- ... <- 499 ends at a root; chain 1000 <- ... <- 1499 ends at missing 999.
+    ids = spark.range(0, 500).unionByName(spark.range(1000, 1500))
+    chain = ids.select(
+        F.col("id").alias("node_id"),
+        F.when(F.col("id").isin(0), F.lit(None).cast("bigint")).otherwise(F.col("id") - 1).alias("parent_id"),
+    )
+    got = {r.node_id: (r.thread_root_id, r.depth) for r in graph.thread_roots_resolved(chain).collect()}
+    assert len(got) == 1000
+    assert all(got[i] == (0, i) for i in range(500))
+    assert all(got[i] == (None, None) for i in range(1000, 1500))
