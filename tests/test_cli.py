@@ -62,3 +62,51 @@ def test_compact_keeps_the_newest_row_per_key(spark, scratch):
     assert snap == {("Reno", 4, 3), ("Omaha", 1, 1)}
     with pytest.raises(Exception):
         main(["compact", "sales_by_store", "--log", log, "--output", os.path.join(scratch, "snap")])
+
+
+def test_stream_once_over_text_files_and_rerun(spark, scratch):
+    from decimal import Decimal
+
+    from ravel.streaming import read_running_table
+
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    staging = os.path.join(scratch, "part-1.txt")
+    with open(staging, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(PURCHASE_LINES) + "\n")
+    os.rename(staging, os.path.join(source, "part-1.txt"))
+    args = [
+        "stream", "sales_by_store", "--source", source, "--format", "text",
+        "--output", os.path.join(scratch, "totals"), "--quarantine", os.path.join(scratch, "rejects"),
+        "--checkpoint", os.path.join(scratch, "ck"), "--once",
+    ]
+    main(args)
+    main(args)
+    got = {r.store: (r.n_sales, r.total) for r in read_running_table(spark, os.path.join(scratch, "totals"), "store").collect()}
+    assert got == {
+        "Reno": (4, Decimal("40.75")), "Omaha": (2, Decimal("105.75")), "Tulsa": (1, Decimal("-3.50"))
+    }
+    assert spark.read.parquet(os.path.join(scratch, "rejects")).count() == 2
+
+
+def test_merge_keeps_the_newest_version(spark, scratch, sf001):
+    from pyspark.sql import functions as F
+
+    first = os.path.join(scratch, "v1")
+    main(["merge", "nodes", "--updates", os.path.join(sf001, "forum_nodes.parquet"), "--output", first])
+    current = spark.read.parquet(first)
+    n = current.count()
+    assert n == current.select("node_id").distinct().count()
+
+    one = current.orderBy("node_id").limit(1)
+    newer = one.withColumn("body", F.lit("edited")).withColumn(
+        "last_activity_at", F.lit("2099-01-01 00:00:00+00")
+    )
+    updates = os.path.join(scratch, "updates")
+    newer.write.parquet(updates)
+    second = os.path.join(scratch, "v2")
+    main(["merge", "nodes", "--table", first, "--updates", updates, "--output", second])
+    merged = spark.read.parquet(second)
+    node = one.first().node_id
+    assert merged.count() == n
+    assert merged.where(F.col("node_id") == node).first().body == "edited"
