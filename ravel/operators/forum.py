@@ -173,6 +173,18 @@ def _thread_authors(nodes: DataFrame, question: str = "question") -> DataFrame:
     )
 
 
+def thread_participant_rows(nodes: DataFrame, question: str = "question") -> DataFrame:
+    """Rows of each thread's authors and how many of its rows each wrote: ``thread_id, author_id, n_posts``.
+
+    The same information as :func:`thread_participants` in bounded rows: no
+    row grows with a thread's size, so this is the form to use when one
+    thread holds a large share of all posts.
+    """
+    return _thread_authors(nodes, question).groupBy("thread_id", "author_id").agg(
+        F.count(F.lit(1)).alias("n_posts")
+    )
+
+
 def thread_participants(nodes: DataFrame, question: str = "question") -> DataFrame:
     """Per thread, the author of every row, repeats kept, sorted: ``thread_id, author_ids``.
 
@@ -180,7 +192,7 @@ def thread_participants(nodes: DataFrame, question: str = "question") -> DataFra
     from those compact pairs and expanded only in the final projection.
     ``question`` is the question type label.
     """
-    pairs = _thread_authors(nodes, question).groupBy("thread_id", "author_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = thread_participant_rows(nodes, question).withColumnRenamed("n_posts", "n")
     gathered = pairs.groupBy("thread_id").agg(
         F.sort_array(F.collect_list(F.struct(F.col("author_id").alias("v"), F.col("n").alias("c")))).alias(
             "pairs"

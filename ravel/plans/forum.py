@@ -41,6 +41,10 @@ def thread_participants(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.thread_participants(forum_nodes(spark, tables))
 
 
+def thread_participant_rows(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.thread_participant_rows(forum_nodes(spark, tables))
+
+
 def thread_participant_sets(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.thread_participant_sets(forum_nodes(spark, tables))
 
@@ -184,6 +188,12 @@ SELECT thread_id, list_sort(list(author_id)) AS author_ids FROM thread_rows
 WHERE thread_id IS NOT NULL AND author_id IS NOT NULL GROUP BY thread_id
 """
 
+THREAD_PARTICIPANT_ROWS_SQL = f"""
+WITH {THREAD_AUTHORS_CTE}
+SELECT thread_id, author_id, count(*) AS n_posts FROM thread_rows
+WHERE thread_id IS NOT NULL AND author_id IS NOT NULL GROUP BY thread_id, author_id
+"""
+
 THREAD_PARTICIPANT_SETS_SQL = f"""
 WITH {THREAD_AUTHORS_CTE}
 SELECT thread_id, list_sort(list(DISTINCT author_id)) AS author_ids, count(DISTINCT author_id) AS n_authors

@@ -182,3 +182,15 @@ def test_multiline_export_keeps_a_body_with_line_breaks_whole(spark, scratch):
     assert whole == {1: "first line\nsecond line", 2: 'say "hi"'}
     by_line = read_forum_nodes(spark, path).collect()
     assert [r.node_id for r in by_line] == [2]
+
+
+def test_thread_participant_rows_expand_to_the_lists(spark, sf001):
+    from collections import Counter
+
+    from ravel.plans import forum as jobs
+
+    lists = {r.thread_id: Counter(r.author_ids) for r in jobs.thread_participants(spark, sf001).collect()}
+    rows = {}
+    for r in jobs.thread_participant_rows(spark, sf001).collect():
+        rows.setdefault(r.thread_id, Counter())[r.author_id] += r.n_posts
+    assert rows == lists
