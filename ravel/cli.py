@@ -3,6 +3,7 @@
     python -m ravel run sales_by_category --input purchases.txt --output out/
     python -m ravel run posts_with_authors --input nodes.parquet --users users.parquet --output out/
     python -m ravel run word_counts --tables /data/forum --output out/
+    python -m ravel run posts_with_all_words --tables /data/forum --words sort,merge --output out/
     python -m ravel stream sales_by_store --source incoming/ --output totals/ \\
         --quarantine rejects/ --checkpoint ck/ [--once]
     python -m ravel merge nodes --table current/ --updates new.parquet --output next/
@@ -57,7 +58,12 @@ def _run(args: argparse.Namespace) -> None:
     fn, main_table = registry[args.job]
     paths = {main_table: args.input, "forum_users": args.users}
     spark = build_session(f"ravel-{args.job}")
-    df = fn(spark, Tables(args.tables, **paths))
+    options = {}
+    if args.words is not None:
+        if args.job != "posts_with_all_words":
+            raise SystemExit("--words applies to posts_with_all_words only")
+        options["search"] = [w for w in args.words.split(",") if w]
+    df = fn(spark, Tables(args.tables, **paths), **options)
     write_text(df, args.output)
 
 
@@ -110,6 +116,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--users", help="path of the forum users table, for jobs joining users")
     run.add_argument("--tables", help="folder holding the input tables by name")
     run.add_argument("--output", required=True, help="new folder for the result")
+    run.add_argument("--words", help="comma-separated search words for posts_with_all_words")
     run.set_defaults(handler=_run)
 
     stream = sub.add_parser("stream", help="run a streaming job over a folder of arriving line files")

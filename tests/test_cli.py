@@ -110,3 +110,15 @@ def test_merge_keeps_the_newest_version(spark, scratch, sf001):
     node = one.first().node_id
     assert merged.count() == n
     assert merged.where(F.col("node_id") == node).first().body == "edited"
+
+
+def test_run_passes_search_words(spark, scratch, sf001):
+    from ravel.operators import text as ops
+    from ravel.plans.tables import forum_nodes
+
+    out = os.path.join(scratch, "found")
+    main(["run", "posts_with_all_words", "--tables", sf001, "--words", "How,merge", "--output", out])
+    want = sorted(str(r.node_id) for r in ops.posts_with_all_words(forum_nodes(spark, sf001), ["how", "merge"]).collect())
+    assert sorted(_read(out)) == want and want
+    with pytest.raises(SystemExit):
+        main(["run", "word_counts", "--tables", sf001, "--words", "x", "--output", os.path.join(scratch, "w")])
