@@ -142,3 +142,27 @@ def _authors_by_thread(rows):
         if r[3] is not None:
             out[_thread(r)].add(r[3])
     return out
+
+
+def test_thread_roots_under_skew(spark, skewed):
+    rows, df = skewed[0], skewed[1]
+    parents = defaultdict(set)
+    for r in rows:
+        parents[r[0]]
+        if r[6] is not None:
+            parents[r[0]].add(r[6])
+
+    def walk(n):
+        depth, seen = 0, set()
+        while True:
+            if n not in parents or len(parents[n]) > 1 or n in seen:
+                return (None, None)
+            if not parents[n]:
+                return (n, depth)
+            seen.add(n)
+            n = next(iter(parents[n]))
+            depth += 1
+
+    want = {n: walk(n) for n in parents}
+    got = {r.node_id: (r.thread_root_id, r.depth) for r in graph.thread_roots_resolved(df).collect()}
+    assert got == want
