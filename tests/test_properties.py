@@ -7,6 +7,7 @@ examples cover thousands of strings.
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -70,3 +71,50 @@ def test_single_sentence_rule(spark, texts):
     got = {r.node_id: r.body for r in single_sentence_posts(_frame(spark, texts)).collect()}
     want = {i: c for i, t in enumerate(texts) if (c := _py_single_sentence(t)) is not None}
     assert got == want
+
+
+LOG_ALPHABET = st.sampled_from(list('" GETPOST/a?=1HTP.0-[]:') + ["\t"])
+LOGS = st.lists(st.text(LOG_ALPHABET, max_size=30), min_size=1, max_size=60)
+PURCHASE_FIELD = st.sampled_from(["", "x", "Reno", "12", "-3.5", "1.25", "1.255", "+1", "2012-01-31", "a b"])
+PURCHASES = st.lists(st.lists(PURCHASE_FIELD, max_size=8).map("\t".join), min_size=1, max_size=60)
+
+
+def _py_request(line: str):
+    pieces = _py_split(line, '"')
+    if len(pieces) != 3:
+        return None
+    w = _py_split(pieces[1], " ")
+    return tuple(w) if len(w) == 3 else None
+
+
+def _py_purchase(line: str):
+    f = _py_split(line, "\t")
+    if len(f) != 6 or not re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", f[4]):
+        return None
+    return (f[2], f[4])
+
+
+@SETTINGS
+@given(logs=LOGS)
+def test_request_rule(spark, logs):
+    from ravel.sources.access_log import valid_requests
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(logs)], "line_no bigint, value string")
+    got = {r.line_no: (r.method, r.page, r.protocol) for r in valid_requests(df).collect()}
+    want = {i: w for i, t in enumerate(logs) if (w := _py_request(t)) is not None}
+    assert got == want
+
+
+@SETTINGS
+@given(lines=PURCHASES)
+def test_purchase_rule(spark, lines):
+    from ravel.sources.purchases import valid_purchases
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_no bigint, value string")
+    got = {r.line_no: (r.store, r.amount) for r in valid_purchases(df).collect()}
+    want = {}
+    for i, t in enumerate(lines):
+        p = _py_purchase(t)
+        if p is not None:
+            want[i] = (p[0], Decimal(p[1]).quantize(Decimal("0.01")))
+    assert got == want
