@@ -20,10 +20,12 @@ ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONTH_ABBREVIATIONS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 # Content of the time stamp group of a common-log-format line:
-# dd/Mon/yyyy:HH:mm:ss followed by a space and a +hhmm or -hhmm offset.
+# dd/Mon/yyyy:HH:mm:ss followed by a space and a +hhmm or -hhmm offset whose
+# hours are 00-23 and minutes 00-59. Impossible dates and times of day are
+# left to the timestamp cast, which turns them into null.
 CLF_STAMP = (
     r"\A([0-9]{2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/([0-9]{4})"
-    r":([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\z"
+    r":([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([01][0-9]|2[0-3])([0-5][0-9])\z"
 )
 
 

@@ -85,7 +85,7 @@ timed_requests AS (
                * INTERVAL 1 MINUTE AS event_time
     FROM (SELECT *, regexp_extract(value, '\[([^\]]*)\]', 1) AS stamp FROM valid_requests) s
     WHERE regexp_full_match(stamp,
-        '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+        '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-]([01][0-9]|2[0-3])[0-5][0-9]')
 )
 """
 

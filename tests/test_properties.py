@@ -118,3 +118,34 @@ def test_purchase_rule(spark, lines):
         if p is not None:
             want[i] = (p[0], Decimal(p[1]).quantize(Decimal("0.01")))
     assert got == want
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec", "Foo"]
+STAMPS = st.lists(
+    st.tuples(
+        st.integers(0, 32), st.sampled_from(MONTHS), st.integers(1999, 2031), st.integers(0, 25),
+        st.integers(0, 61), st.integers(0, 61), st.sampled_from(["+", "-", "~"]), st.integers(0, 14),
+        st.sampled_from([0, 30, 45, 75]),
+    ).map(lambda t: f"{t[0]:02d}/{t[1]}/{t[2]}:{t[3]:02d}:{t[4]:02d}:{t[5]:02d} {t[6]}{t[7]:02d}{t[8]:02d}"),
+    min_size=1, max_size=60,
+)
+
+
+def _py_utc(stamp: str):
+    import datetime as dt
+
+    try:
+        t = dt.datetime.strptime(stamp, "%d/%b/%Y:%H:%M:%S %z")
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+@SETTINGS
+@given(stamps=STAMPS)
+def test_stamp_to_utc(spark, stamps):
+    from ravel.functions.parse import clf_stamp_time
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(stamps)], "i int, stamp string")
+    got = {r.i: r.t for r in df.select("i", clf_stamp_time(F.col("stamp")).alias("t")).collect()}
+    assert got == {i: _py_utc(s) for i, s in enumerate(stamps)}
