@@ -149,3 +149,60 @@ def test_stamp_to_utc(spark, stamps):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(stamps)], "i int, stamp string")
     got = {r.i: r.t for r in df.select("i", clf_stamp_time(F.col("stamp")).alias("t")).collect()}
     assert got == {i: _py_utc(s) for i, s in enumerate(stamps)}
+
+
+DATES = st.lists(
+    st.one_of(
+        st.tuples(st.integers(0, 10000), st.integers(0, 13), st.integers(0, 32)).map(
+            lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}"
+        ),
+        st.text(st.sampled_from(list("0129-/ ")), max_size=11),
+    ),
+    min_size=1, max_size=60,
+)
+
+
+def _py_date(s: str):
+    import datetime as dt
+
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
+        return None
+    try:
+        return dt.date(int(s[:4]), int(s[5:7]), int(s[8:]))
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(dates=DATES)
+def test_strict_date(spark, dates):
+    from ravel.functions.parse import strict_date
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(dates)], "i int, s string")
+    got = {r.i: r.d for r in df.select("i", strict_date(F.col("s")).alias("d")).collect()}
+    assert got == {i: _py_date(s) for i, s in enumerate(dates)}
+
+
+STAMP_TEXTS = st.lists(st.text(st.sampled_from(list("0129: -+aT")), max_size=14), min_size=1, max_size=60)
+
+
+def _py_hour(s: str):
+    parts = s.split(" ")
+    if len(parts) != 2:
+        return None
+    head = parts[1].split(":", 1)[0]
+    try:
+        h = int(head)
+    except ValueError:
+        return None
+    return h if 0 <= h <= 23 else None
+
+
+@SETTINGS
+@given(texts=STAMP_TEXTS)
+def test_hour_of_day(spark, texts):
+    from ravel.functions.parse import hour_of_day
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "i int, s string")
+    got = {r.i: r.h for r in df.select("i", hour_of_day(F.col("s")).alias("h")).collect()}
+    assert got == {i: _py_hour(s) for i, s in enumerate(texts)}
