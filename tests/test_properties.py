@@ -163,14 +163,13 @@ DATES = st.lists(
 
 
 def _py_date(s: str):
-    import datetime as dt
-
+    """The date as ``yyyy-MM-dd`` text if it is a real proleptic Gregorian date (year 0 included)."""
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
         return None
-    try:
-        return dt.date(int(s[:4]), int(s[5:7]), int(s[8:]))
-    except ValueError:
-        return None
+    y, m, d = int(s[:4]), int(s[5:7]), int(s[8:])
+    leap = y % 4 == 0 and (y % 100 != 0 or y % 400 == 0)
+    days = [31, 29 if leap else 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+    return s if 1 <= m <= 12 and 1 <= d <= days[m - 1] else None
 
 
 @SETTINGS
@@ -179,7 +178,8 @@ def test_strict_date(spark, dates):
     from ravel.functions.parse import strict_date
 
     df = spark.createDataFrame([(i, s) for i, s in enumerate(dates)], "i int, s string")
-    got = {r.i: r.d for r in df.select("i", strict_date(F.col("s")).alias("d")).collect()}
+    # Compared as text: Python's dates start at year 1, Spark's include year 0.
+    got = {r.i: r.d for r in df.select("i", strict_date(F.col("s")).cast("string").alias("d")).collect()}
     assert got == {i: _py_date(s) for i, s in enumerate(dates)}
 
 
