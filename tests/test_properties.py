@@ -206,3 +206,24 @@ def test_hour_of_day(spark, texts):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "i int, s string")
     got = {r.i: r.h for r in df.select("i", hour_of_day(F.col("s")).alias("h")).collect()}
     assert got == {i: _py_hour(s) for i, s in enumerate(texts)}
+
+
+TAG_ROWS = st.lists(
+    st.tuples(st.sampled_from(["question", "Question", "answer"]), st.sampled_from(["a", "b", "c", "a b", "d", "e", "f", "g", "h", "i", "j", "k", None])),
+    min_size=1, max_size=80,
+)
+
+
+@SETTINGS
+@given(rows=TAG_ROWS)
+def test_top_tags_rank_by_count_then_text(spark, rows):
+    from collections import Counter
+
+    from ravel.operators.forum import top_tags
+    from tests.helpers import nodes
+
+    df = nodes(spark, [(i, "t", tag, 1, "b", kind, None, None, None, 0) for i, (kind, tag) in enumerate(rows)])
+    counts = Counter(tag for kind, tag in rows if kind.lower() == "question" and tag is not None)
+    want = [(i + 1, t, n) for i, (t, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10])]
+    got = [(r["rank"], r.tag, r.n) for r in top_tags(df).orderBy("rank").collect()]
+    assert got == want
