@@ -9,22 +9,11 @@ costs one round, not a replay of every round before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ravel.operators.forum import thread_key
-
-
-def _require_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the context's checkpoint folder, else the session's ``spark.checkpoint.dir``."""
-    if spark.sparkContext.getCheckpointDir() is not None:
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder every executor can reach) before running an iterative job"
-        )
-    spark.sparkContext.setCheckpointDir(configured)
+from ravel.session import checkpoint_folder
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -47,7 +36,7 @@ def thread_roots_resolved(nodes: DataFrame) -> DataFrame:
     node resolves proves that every remaining walk is caught in a cycle.
     """
     spark = nodes.sparkSession
-    _require_checkpoint_dir(spark)
+    checkpoint_folder(spark)
     parents = nodes.groupBy("node_id").agg(
         F.countDistinct("parent_id").alias("n_parents"), F.min("parent_id").alias("parent")
     )
@@ -117,7 +106,7 @@ def study_group_components(nodes: DataFrame) -> DataFrame:
     the smallest author id of its group. Authors with no thread keep their own id.
     """
     spark = nodes.sparkSession
-    _require_checkpoint_dir(spark)
+    checkpoint_folder(spark)
     posted = nodes.where(F.col("author_id").isNotNull())
     edges = _cut(
         posted.select("author_id", thread_key().alias("thread_id"))

@@ -15,6 +15,8 @@ the provider it was started with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -45,3 +47,24 @@ def build_session(
     for key, value in {**DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints, which every executor must be able to reach.
+
+    Takes the context's folder, else sets it from the session's
+    ``spark.checkpoint.dir``; without either it is an error, because a folder
+    on one machine's disk would be lost to the other executors.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
+
+
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that does not exist yet, under the checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
