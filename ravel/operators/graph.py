@@ -94,42 +94,50 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Groups of ids connected by ``links``: ``id, component``, the component being its smallest id.
+
+    ``links`` has two columns of one orderable type; rows with a null or with
+    twice the same id are ignored, and ids without other links do not appear. Each round
+    hangs every id's larger neighbours, then its smaller ones, on the smallest id it
+    sees. Chains of any order so fold up in a number of rounds that grows with the
+    logarithm of their length, and no round forms pairs of neighbours.
+    """
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    edges = _downward(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(a.isNotNull() & b.isNotNull()))
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(
+                edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
+            )
+        before = state
+        both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+        larger = both.join(least, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        edges = _downward(larger)
+        least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+        smaller = edges.join(least, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        edges = _downward(smaller.unionByName(least.withColumnRenamed("m", "lo")))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct edges without loops, cut off from how they were made."""
+    return _cut(edges.where("hi != lo").distinct())
+
+
 def study_group_components(nodes: DataFrame) -> DataFrame:
     """Connected groups of authors who post in a common thread: ``author_id, group_id``.
 
-    The graph is kept bipartite, author to thread, so a thread with many
-    authors adds one edge per author and no author pairs are ever formed.
-    Each round every thread takes the smallest label among its authors,
-    every author the smallest label among its threads, and then every author
-    the label of its label (a shortcut that halves chains). Labels only shrink
-    and stay inside the group, so the loop ends with every author labelled by
-    the smallest author id of its group. Authors with no thread keep their own id.
+    Every author of a thread is linked to the thread's smallest author, so a thread
+    adds one link per author and no author pairs are formed. ``group_id`` is the
+    smallest author id of the group. Authors with no thread keep their own id.
     """
-    spark = nodes.sparkSession
-    checkpoint_folder(spark)
-    posted = nodes.where(F.col("author_id").isNotNull())
-    edges = _cut(
-        posted.select("author_id", thread_key().alias("thread_id"))
-        .where(F.col("thread_id").isNotNull())
-        .distinct()
+    checkpoint_folder(nodes.sparkSession)
+    posted = nodes.where(F.col("author_id").isNotNull()).select("author_id", thread_key().alias("thread_id"))
+    first = posted.where(F.col("thread_id").isNotNull()).groupBy("thread_id").agg(F.min("author_id").alias("first_author"))
+    groups = connected_components(posted.join(first, "thread_id").select("author_id", "first_author"))
+    return posted.select("author_id").distinct().join(groups, F.col("author_id") == F.col("id"), "left").select(
+        "author_id", F.coalesce("component", "author_id").alias("group_id")
     )
-    labels = _cut(posted.select("author_id").distinct().select("author_id", F.col("author_id").alias("label")))
-    changed = 1
-    while changed > 0:
-        per_thread = edges.join(labels, "author_id").groupBy("thread_id").agg(F.min("label").alias("tl"))
-        per_author = edges.join(per_thread, "thread_id").groupBy("author_id").agg(F.min("tl").alias("al"))
-        spread = labels.join(per_author, "author_id", "left").select(
-            "author_id", F.col("label").alias("before"), F.least("label", F.coalesce("al", "label")).alias("label")
-        )
-        hop = spread.select(F.col("author_id").alias("via"), F.col("label").alias("via_label"))
-        jumped = spread.join(hop, F.col("label") == F.col("via"), "left").select(
-            "author_id",
-            F.least("label", F.coalesce("via_label", "label")).alias("label"),
-            "before",
-        )
-        # The round's old label travels with the new one, so counting the
-        # changes reads the checkpoint instead of joining two label tables.
-        state = _cut(jumped.select("author_id", "label", (F.col("label") != F.col("before")).alias("moved")))
-        changed = state.where(F.col("moved")).count()
-        labels = state.select("author_id", "label")
-    return labels.select("author_id", F.col("label").alias("group_id"))
