@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ravel.llm import decontamination, mixing, quality, secrets, token_records, url_templates
+from ravel.llm import decontamination, mixing, near_duplicates, quality, secrets, token_records, url_templates
 from ravel.session import checkpoint_folder, new_shared_folder
 
 #: Rules that settle the verdict of a URL, the longest fitting one first.
@@ -75,6 +75,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return token_records.read_token_digests(spark, out)
 
 
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id, kept``."""
+    checkpoint_folder(spark)
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages per document: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``."""
     documents = table(spark, folder, "documents").select("doc_id", "text")

@@ -17,10 +17,13 @@ that runs twice leaves two files; the index names only the one that counts.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,15 @@ from tokenizers import Tokenizer
 _LENGTH, _CHECKSUM, _HEAD = "<Q", "<I", "<BBq"
 
 # White space as Unicode defines it, which byte-level tokenizers split at.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_SPACE = "\t-\r \x85\xa0" + "".join(
+    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
+_LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+_MARKS = r"!-&(-/:-@\[-`{-~"  # ASCII punctuation without the apostrophe, which contractions join to letters
+_CHUNK = re.compile(
+    f" ?[{_LETTERS}]+(?=[{_MARKS}{_SPACE}]|$)| ?[{_MARKS}]+(?=[{_SPACE}]|$)| ?[^{_SPACE}]+"
+    f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 
 
 def masked_checksum(data: bytes) -> int:
@@ -45,17 +55,18 @@ def masked_checksum(data: bytes) -> int:
 class ChunkEncoder:
     """Token ids of texts, as bytes.
 
-    A byte-level tokenizer never joins text across the start of a word, so a text's ids
-    are those of its words one after the other; each distinct word is encoded once and
-    remembered. Texts that hold a special token, and all texts of other kinds of
-    tokenizers, are encoded whole.
+    A byte-level tokenizer never joins text across the start of a word or between letters
+    and punctuation, so a text's ids are those of such chunks one after the other. Chunks
+    met lately are remembered and not encoded again. Texts that hold a special token, and
+    all texts of other kinds of tokenizers, are encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000) -> None:
+    def __init__(self, tokenizer_file: str, remembered: int = 250_000) -> None:
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.code = "H" if self.width == 2 else "I"
         before = spec.get("pre_tokenizer") or {}
         self.by_chunk = (
             before.get("type") == "ByteLevel"
@@ -66,22 +77,33 @@ class ChunkEncoder:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in encoded]
+        return [array(self.code, e.ids).tobytes() for e in encoded]
 
     def encode(self, text: str) -> bytes:
         if not self.by_chunk or any(s in text for s in self.special):
             return self._encode([text])[0]
         chunks = _CHUNK.findall(text)
-        new = list(set(chunks).difference(self.known))
-        if len(self.known) + len(new) > self.remembered:
-            self.known, new = {}, list(set(chunks))
-        self.known.update(zip(new, self._encode(new), strict=True))
+        missing = set(chunks).difference(self.known)
+        if len(self.known) > self.remembered:
+            self.known, self.older, missing = {}, self.known, set(chunks)
+        self.known.update((c, self.older[c]) for c in missing if c in self.older)
+        new = [c for c in missing if c not in self.older]
+        for i in range(0, len(new), 1000):
+            self.known.update(zip(new[i : i + 1000], self._encode(new[i : i + 1000]), strict=True))
         return b"".join(map(self.known.__getitem__, chunks))
 
 
+@cache
+def encoder(tokenizer_file: str) -> ChunkEncoder:
+    """One per worker process, so that later tasks profit from what earlier ones met."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return ChunkEncoder(tokenizer_file)
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder given as a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
@@ -103,16 +125,16 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         part, name = task.partitionId(), f"part-{task.partitionId():06}-{task.taskAttemptId()}.records"
-        encoder = ChunkEncoder(tokenizer_file)
+        tokens = encoder(tokenizer_file)
         store, path = _store(folder)
         store.create_dir(path, recursive=True)
-        end, at = end_id.to_bytes(encoder.width, "little"), 0
+        end, at = end_id.to_bytes(tokens.width, "little"), 0
         with store.open_output_stream(f"{path}/{name}") as out:
             for batch in batches:
                 index = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = encoder.encode(text.as_py() or "") + end
-                    data = struct.pack(_HEAD, doc_id is not None, encoder.width, doc_id or 0) + ids
+                    ids = tokens.encode(text.as_py() or "") + end
+                    data = struct.pack(_HEAD, doc_id is not None, tokens.width, doc_id or 0) + ids
                     length = struct.pack(_LENGTH, len(data))
                     out.write(
                         length
@@ -120,7 +142,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str,
                         + data
                         + struct.pack(_CHECKSUM, masked_checksum(data))
                     )
-                    index.append((part, name, at, len(data), doc_id, len(ids) // encoder.width))
+                    index.append((part, name, at, len(data), doc_id, len(ids) // tokens.width))
                     at += len(data) + 16
                 yield pa.RecordBatch.from_pylist([dict(zip(_INDEX.names, row, strict=True)) for row in index], _INDEX)
 
