@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ravel.llm import decontamination, mixing, near_duplicates, quality, secrets, token_records, url_templates
+from ravel.llm import decontamination, mixing, near_duplicates, quality, repeated_text, secrets, token_records, url_templates
 from ravel.session import checkpoint_folder, new_shared_folder
 
 #: Rules that settle the verdict of a URL, the longest fitting one first.
@@ -95,6 +95,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left without repeated text: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    return repeated_text.removal_digests(repeated_text.repeated_spans(table(spark, folder, "documents")))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL: ``page_id, host, path, rule, verdict, template, purity``."""
     checkpoint_folder(spark)
