@@ -142,3 +142,16 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     logit = F.col("resemblance") * model.slope + model.intercept
     scored = _resemblances(documents.drop("score"), model)
     return scored.withColumn("score", 1 / (1 + F.exp(-logit))).drop("resemblance")
+
+
+def keep_good(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` whose text scores at least ``least``, in the same columns."""
+    slope, intercept, logit = model.slope, model.intercept, float(np.log(least / (1 - least)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        good, bad = model.compressors()
+        for batch in batches:
+            scores = [_resemblance(good, bad, text.as_py()) * slope + intercept for text in batch.column("text")]
+            yield batch.filter(pa.array([s >= logit for s in scores], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

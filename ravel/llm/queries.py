@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ravel.llm import decontamination, mixing, near_duplicates, quality, repeated_text, secrets, token_records, url_templates
+from ravel.llm import (
+    class_ngrams,
+    decontamination,
+    hamming_search,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_text,
+    secrets,
+    token_records,
+    url_templates,
+)
 from ravel.session import checkpoint_folder, new_shared_folder
 
 #: Rules that settle the verdict of a URL, the longest fitting one first.
@@ -75,6 +86,27 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return token_records.read_token_digests(spark, out)
 
 
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a class bigram model and under word frequencies.
+
+    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. A tenth of
+    the ids is held out of training.
+    """
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
+    model, counts = class_ngrams.fit_class_model(documents.where(~held_out))
+    scored = class_ngrams.score_texts(documents, model, counts)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id, kept``."""
     checkpoint_folder(spark)
@@ -95,6 +127,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes, by Hamming distance, of every vector whose id is divisible by 100."""
+    checkpoint_folder(spark)
+    vectors = table(spark, folder, "embeddings")
+    codes = vectors.select(F.col("vec_id").alias("id"), hamming_search.sign_code("embedding").alias("code"))
+    codes = codes.checkpoint()
+    return hamming_search.nearest_codes(codes.where("id % 100 = 0"), codes)
+
+
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left without repeated text: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
     return repeated_text.removal_digests(repeated_text.repeated_spans(table(spark, folder, "documents")))
