@@ -3,7 +3,7 @@
 Sorting all suffixes would move far more data than the texts hold, so the sort is kept
 for the places where repeated text begins and ends:
 
-1.  Anchors. In every 200-byte string the 64-byte piece with the smallest hash is its
+1.  Anchors. In every 200-byte string the 88-byte piece with the smallest hash is its
     anchor, wherever the string occurs. An anchor's context is the stretch
     of all the strings anchored there. Pieces that occur once rule out all their strings,
     contexts that occur twice settle them as repeated. What remains are contexts that
@@ -26,14 +26,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ravel.llm.decontamination import merged
 from ravel.llm.hashing import StretchHashes
 from ravel.session import new_shared_folder
 
 LENGTH = 200
-PIECE = 64
+PIECE = 88
 RUN = 150_000  # suffixes in a sorted run
 RANGE = 600_000  # suffixes in a range, roughly
 SAMPLE = 2_000  # contexts that set the borders of the ranges
@@ -162,20 +163,25 @@ def _with_row(documents: DataFrame) -> DataFrame:
 
 
 def _find_anchors(rows: DataFrame) -> DataFrame:
-    """``row, place, piece, context`` of all anchors."""
+    """``row, place, reach, piece, context`` of all anchors.
+
+    ``reach`` is 256 times how far before the anchor its first string starts, plus the same of its last.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
-                place, _, _, piece, context = anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8))
-                parts.append((np.full(len(place), row), place, piece, context))
+                place, first, last, piece, context = anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8))
+                reach = (place - first) * 256 + place - last
+                parts.append((np.full(len(place), row), place, reach, piece, context))
             if parts:
                 columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)]
-                columns[1] = columns[1].cast(pa.int32())
-                yield pa.RecordBatch.from_arrays(columns, ["row", "place", "piece", "context"])
+                columns[1:3] = [c.cast(pa.int32()) for c in columns[1:3]]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "place", "reach", "piece", "context"])
 
-    return rows.select("row", "text").mapInArrow(find, "row bigint, place int, piece bigint, context bigint")
+    schema = "row bigint, place int, reach int, piece bigint, context bigint"
+    return rows.select("row", "text").mapInArrow(find, schema)
 
 
 def _make_runs(texts: DataFrame, borders: list[bytes]) -> DataFrame:
@@ -226,12 +232,13 @@ def _blocks(rows: Iterator[tuple[int, bytes]]) -> pa.RecordBatch:
     )
 
 
-def contexts(text: str, wanted: list[int]) -> Iterator[tuple[bytes, int, int]]:
-    """(context, position of the anchor in it, context hash) of the wanted places."""
+def contexts(text: str, wanted: list[dict]) -> Iterator[tuple[bytes, int, int]]:
+    """(context, position of the anchor in it, context hash) of the wanted anchors."""
     data = text.encode()
-    places, first, last, _, hashes = anchors(np.frombuffer(data, np.uint8))
-    for i in np.searchsorted(places, sorted(wanted)).tolist():
-        yield data[first[i] : last[i] + LENGTH], int(places[i] - first[i]), int(hashes[i])
+    for anchor in wanted:
+        before, after = divmod(anchor["reach"], 256)
+        place = anchor["place"]
+        yield data[place - before : place - after + LENGTH], before, anchor["context"]
 
 
 def _merge_ranges(runs: DataFrame, ranges: int) -> DataFrame:
@@ -289,18 +296,21 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     bytes; null and short texts have no spans. Repeated rows are copies of each other.
     """
     rows = _with_row(documents)
-    found = _find_anchors(rows).repartition("piece")
-    pieces = found.groupBy("piece").agg(
-        F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ")
+    same_piece = Window.partitionBy("piece")
+    found = (
+        _find_anchors(rows)
+        .withColumn("n", F.count("*").over(same_piece))
+        .withColumn("differ", F.min("context").over(same_piece) != F.max("context").over(same_piece))
     )
-    shared = _stored(found.join(pieces.where("n > 1"), "piece").select("row", "place", "context", "differ"), "anchors")
+    shared = _stored(found.where("n > 1").select("row", "place", "reach", "context", "differ"), "anchors")
     examples = shared.where("differ").groupBy("context").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("at")
+        F.count("*").alias("n"), F.min(F.struct("row", "place", "reach")).alias("at")
     )
     examples = _stored(examples.select("context", "n", "at.*"), "contexts")
+    anchor = F.struct("place", "reach", "context")
     by_row = rows.repartition("row")
-    places = examples.groupBy("row").agg(F.collect_list("place").alias("places"))
-    sample = examples.orderBy(F.xxhash64("context")).limit(SAMPLE).groupBy("row").agg(F.collect_list("place").alias("places"))
+    places = examples.groupBy("row").agg(F.collect_list(anchor).alias("places"))
+    sample = examples.orderBy(F.xxhash64("context")).limit(SAMPLE).groupBy("row").agg(F.collect_list(anchor).alias("places"))
     keys = sorted(
         s
         for r in rows.join(F.broadcast(sample), "row").dropDuplicates(["row"]).select("text", "places").toLocalIterator()
@@ -316,20 +326,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     judged = shared.join(partly, "context", "left").join(whole, "context", "left")
     judged = judged.where(~F.col("differ") | F.col("whole") | F.col("low").isNotNull())
     full = ~F.col("differ") | F.coalesce("whole", F.lit(False))
-    spans = judged.groupBy("row").agg(
-        F.collect_list(F.struct("place", F.when(~full, F.col("low")).alias("low"), F.when(~full, F.col("high")).alias("high"))).alias("found")
-    )
+    earliest = F.when(full, F.floor(F.col("reach") / 256)).otherwise(F.col("high"))
+    latest = F.when(full, F.col("reach") % 256).otherwise(F.col("low"))
+    span = F.array(F.col("place") - earliest, F.col("place") - latest + LENGTH)
+    spans = judged.groupBy("row").agg(F.collect_list(span).alias("found"))
     return _as_spans(by_row.join(spans, "row", "left"))
 
 
 def _as_spans(texts: DataFrame) -> DataFrame:
-    """Turn what was found at each anchor into merged spans."""
+    """Merge the spans found at the anchors of each text."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = []
-            for text, found in zip(batch.column("text"), batch.column("found").to_pylist()):
-                spans.append(_covered(text.as_py(), found) if found else [])
+            spans = [merged(found or []) for found in batch.column("found").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text"), pa.array(spans, pa.list_(pa.list_(pa.int64())))],
                 ["doc_id", "text", "spans"],
@@ -341,22 +350,6 @@ def _as_spans(texts: DataFrame) -> DataFrame:
     )
 
 
-def _covered(text: str, found: list[dict]) -> list[list[int]]:
-    places, first, last, _, _ = anchors(np.frombuffer(text.encode(), np.uint8))
-    spans: list[list[int]] = []
-    for mark in sorted(found, key=lambda m: m["place"]):
-        place = mark["place"]
-        i = int(np.searchsorted(places, place))
-        # Without limits all strings anchored here are repeated.
-        start = int(first[i]) if mark["high"] is None else place - mark["high"]
-        end = (int(last[i]) if mark["low"] is None else place - mark["low"]) + LENGTH
-        if spans and start <= spans[-1][1]:
-            spans[-1] = [min(start, spans[-1][0]), max(end, spans[-1][1])]
-        else:
-            spans.append([start, end])
-    return spans
-
-
 def kept_bytes(text: str | None, spans: list[list[int]]) -> bytes:
     data, kept, at = (text or "").encode(), [], 0
     for start, end in spans:
