@@ -61,7 +61,7 @@ class ChunkEncoder:
     all texts of other kinds of tokenizers, are encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 250_000) -> None:
+    def __init__(self, tokenizer_file: str, remembered: int = 120_000) -> None:
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
