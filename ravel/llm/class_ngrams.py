@@ -141,6 +141,19 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12
     return labels
 
 
+def smoothed_transitions(joint: np.ndarray, discount: float = 0.75) -> np.ndarray:
+    """Probability of each class after each other one, from the counts of pairs.
+
+    Every pair seen gives up a part of a count (absolute discounting), which is shared among all
+    classes by their own frequency, so pairs never seen stay possible and rows add up to 1.
+    """
+    share = (joint.sum(axis=0) + 0.5) / (joint.sum() + 0.5 * len(joint))
+    before = joint.sum(axis=1, keepdims=True)
+    freed = np.minimum(joint, discount).sum(axis=1, keepdims=True)
+    seen = np.maximum(joint - discount, 0) + freed * share
+    return np.where(before > 0, seen / np.maximum(before, 1), share)
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """What every task needs: frequent words with their counts, unit classes and log10 probabilities."""
@@ -167,8 +180,7 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     labels = exchange_classes(pairs)
     member = np.eye(CLASSES)[labels]
     joint = member.T @ pairs @ member
-    share = (joint.sum(axis=0) + 0.5) / (joint.sum() + 0.5 * CLASSES)
-    transitions = np.log10((joint + share) / (joint.sum(axis=1, keepdims=True) + 1))
+    transitions = np.log10(smoothed_transitions(joint))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
