@@ -97,17 +97,20 @@ def logistic_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[f
     return float(w[0] / scale), float(w[1])
 
 
-def fit_quality_model(labelled: DataFrame, max_blocks: int = 4000, max_texts: int = 20_000) -> QualityModel:
-    """Fit on rows of ``text`` and ``label`` (1 good, 0 bad; other rows are ignored).
-
-    Half of the texts, by hash, fill the dictionaries and the other half fits the curve.
-    Both read samples of bounded size, chosen by hash: at most ``max_blocks``
-    blocks of 2 kB per label, and ``max_texts`` texts. Without texts of one label its
-    dictionary is empty; without any, every score is 0.5.
+def fit_quality_model(
+    documents: DataFrame, labels: DataFrame, max_labels: int = 10_000, max_blocks: int = 4000
+) -> QualityModel:
+    """Fit on the ``text`` of ``documents`` by the ``label`` (1 good, 0 bad) that ``labels`` gives a ``doc_id``.
+
+    Half of the labelled texts, by hash, fill the dictionaries and the other half fits the curve.
+    The fit reads a sample of bounded size, chosen by hash: ``max_labels`` labels, few enough to
+    be sent to every task, and of their texts at most ``max_blocks`` blocks of 2 kB per label.
+    Without texts of one label its dictionary is empty; without any, every score is 0.5.
     """
-    rows = labelled.select("text", F.col("label").cast("int").alias("label")).where(
-        F.col("label").isin(0, 1) & (F.length("text") > 0)
-    )
+    usable = labels.select("doc_id", F.col("label").cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
+    rows = rows.where(F.length("text") > 0)
     half = F.xxhash64("text") % 2 == 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +128,7 @@ def fit_quality_model(labelled: DataFrame, max_blocks: int = 4000, max_texts: in
         dictionaries.append(build_dictionary([bytes(r.block) for r in sample.select("block").collect()]))
     good, bad = dictionaries
     model = QualityModel(good.as_bytes(), bad.as_bytes(), (good.dict_id() != 0, bad.dict_id() != 0))
-    chosen = rows.where(~half).orderBy(F.xxhash64("text"), "label").limit(max_texts)
-    points = np.array([tuple(r) for r in _resemblances(chosen, model).select("resemblance", "label").collect()])
+    points = np.array([tuple(r) for r in _resemblances(rows.where(~half), model).select("resemblance", "label").collect()])
     x, y = points.reshape(-1, 2).T
     slope, intercept = logistic_curve(x, y)
     return QualityModel(model.good, model.bad, model.trained, slope, intercept)

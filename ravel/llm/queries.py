@@ -58,7 +58,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    model = quality.fit_quality_model(documents.join(labels.where(~held_out), "doc_id"))
+    model = quality.fit_quality_model(documents, labels.where(~held_out))
     scored = quality.score_quality(documents, model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
