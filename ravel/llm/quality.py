@@ -27,12 +27,12 @@ def blocks_of(text: str | None) -> list[bytes]:
     return [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
 
 
-def build_dictionary(blocks: list[bytes]) -> zstandard.ZstdCompressionDict:
-    """A trained dictionary, or the blocks themselves while they are too few to train on."""
-    if sum(map(len, blocks)) >= 8 * DICTIONARY_BYTES:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks)
-    content = b"".join(blocks)[:DICTIONARY_BYTES]
-    return zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def build_dictionary(blocks: list[bytes], size: int) -> zstandard.ZstdCompressionDict:
+    """A dictionary trained on the blocks, or the blocks themselves if they are too few for that."""
+    try:
+        return zstandard.train_dictionary(size, blocks)
+    except zstandard.ZstdError:
+        return zstandard.ZstdCompressionDict(b"".join(blocks)[:size], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on the ``text`` of ``documents`` by the ``label`` (1 good, 0 bad) that ``labels`` gives a ``doc_id``.
 
-    Half of the labelled texts, by hash, fill the dictionaries and the other half fits the curve.
+    Three quarters of the labelled texts, by hash, fill the dictionaries and the others fit the curve.
     The fit reads a sample of bounded size, chosen by hash: ``max_labels`` labels, few enough to
     be sent to every task, and of their texts at most ``max_blocks`` blocks of 2 kB per label.
     Without texts of one label its dictionary is empty; without any, every score is 0.5.
@@ -111,7 +111,7 @@ def fit_quality_model(
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
     rows = rows.where(F.length("text") > 0)
-    half = F.xxhash64("text") % 2 == 0
+    fills = F.pmod(F.xxhash64("text"), F.lit(4)) != 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,14 +121,16 @@ def fit_quality_model(
                 ["block", "label"],
             )
 
-    pieces = rows.where(half).mapInArrow(cut, "block binary, label int")
-    dictionaries = []
+    pieces = rows.where(fills).mapInArrow(cut, "block binary, label int")
+    samples = []
     for label in (1, 0):
         sample = pieces.where(F.col("label") == label).orderBy(F.xxhash64("block"), "block").limit(max_blocks)
-        dictionaries.append(build_dictionary([bytes(r.block) for r in sample.select("block").collect()]))
-    good, bad = dictionaries
+        samples.append([bytes(r.block) for r in sample.select("block").collect()])
+    # Both are of one size, which the smaller sample can fill with what recurs in it.
+    size = min(DICTIONARY_BYTES, max(1024, min(sum(map(len, s)) for s in samples) // 8))
+    good, bad = (build_dictionary(s, size) for s in samples)
     model = QualityModel(good.as_bytes(), bad.as_bytes(), (good.dict_id() != 0, bad.dict_id() != 0))
-    points = np.array([tuple(r) for r in _resemblances(rows.where(~half), model).select("resemblance", "label").collect()])
+    points = np.array([tuple(r) for r in _resemblances(rows.where(~fills), model).select("resemblance", "label").collect()])
     x, y = points.reshape(-1, 2).T
     slope, intercept = logistic_curve(x, y)
     return QualityModel(model.good, model.bad, model.trained, slope, intercept)
