@@ -63,8 +63,11 @@ def _run(args: argparse.Namespace) -> None:
         if args.job != "posts_with_all_words":
             raise SystemExit("--words applies to posts_with_all_words only")
         options["search"] = [w for w in args.words.split(",") if w]
-    df = fn(spark, Tables(args.tables, **paths), **options)
-    write_text(df, args.output)
+    tables = Tables(args.tables, args.format, **paths)
+    if fn is sales.purchases_text_export:  # its lines are ready to write
+        sales.export_purchases(spark, tables, args.output)
+    else:
+        write_text(fn(spark, tables, **options), args.output, order_by=args.order_by and args.order_by.split(","))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -86,14 +89,17 @@ def _stream(args: argparse.Namespace) -> None:
         lines, args.output, args.quarantine, args.checkpoint,
         available_now=args.once, processing_time=None if args.once else args.every,
     )
-    for q in queries:
-        q.awaitTermination()
+    if args.once:
+        for q in queries:
+            q.awaitTermination()
+    else:
+        spark.streams.awaitAnyTermination()  # a failed one ends the command
 
 
 def _merge(args: argparse.Namespace) -> None:
     spark = build_session(f"ravel-merge-{args.kind}")
     reader = read_forum_nodes if args.kind == "nodes" else read_forum_users
-    forum.merge_into_table(spark, args.table, reader(spark, args.updates), args.output, kind=args.kind)
+    forum.merge_into_table(spark, args.table, reader(spark, args.updates, fmt=args.format), args.output, kind=args.kind)
 
 
 _RUNNING_KEYS = {"sales_by_store": "store", "requests_per_page": "page"}
@@ -117,6 +123,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", help="folder holding the input tables by name")
     run.add_argument("--output", required=True, help="new folder for the result")
     run.add_argument("--words", help="comma-separated search words for posts_with_all_words")
+    run.add_argument("--format", choices=["parquet", "text"], help="format of --input and --users, if not told by their ending")
+    run.add_argument("--order-by", help="comma-separated result columns to sort the output by")
     run.set_defaults(handler=_run)
 
     stream = sub.add_parser("stream", help="run a streaming job over a folder of arriving line files")
@@ -135,6 +143,7 @@ def main(argv: list[str] | None = None) -> None:
     merge.add_argument("kind", choices=["nodes", "users"])
     merge.add_argument("--table", help="current table (Parquet); omit for a first load")
     merge.add_argument("--updates", required=True)
+    merge.add_argument("--format", default="parquet", choices=["parquet", "text"], help="format of --updates")
     merge.add_argument("--output", required=True)
     merge.set_defaults(handler=_merge)
 

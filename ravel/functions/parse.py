@@ -131,7 +131,7 @@ def clf_size(response: Column | str) -> Column:
     """Response size in bytes: the second piece after the request; ``-`` (no body) is 0, non-numbers null."""
     second = F.get(_response_words(_col(response)), 1)
     return F.when(second == "-", F.lit(0).cast("bigint")).when(
-        second.rlike(r"\A[0-9]{1,18}\z"), second.cast("bigint")
+        second.rlike(r"\A[0-9]+\z"), second.try_cast("bigint")
     )
 
 

@@ -27,10 +27,12 @@ def top_pages(requests: DataFrame, k: int = 10) -> DataFrame:
 def requests_per_hour(requests: DataFrame) -> DataFrame:
     """Hits per UTC hour of event time: ``hour_start`` (timestamp_ntz), ``hits``.
 
-    Needs the ``event_time`` column; requests without one are left out.
+    Needs the ``event_time`` column; requests without one are left out. The hour is
+    added to the date, so no hour is lost where the session's zone changes its clocks.
     """
     timed = requests.where(F.col("event_time").isNotNull())
-    hour = F.date_trunc("HOUR", "event_time").cast("timestamp_ntz").alias("hour_start")
+    start_of_day = F.to_date("event_time").cast("timestamp_ntz")
+    hour = F.timestamp_add("HOUR", F.hour("event_time"), start_of_day).alias("hour_start")
     return timed.groupBy(hour).agg(F.count(F.lit(1)).alias("hits"))
 
 

@@ -1,19 +1,13 @@
 """Where a job finds its input tables, and the typed loads every job starts from.
 
-A job receives either a folder holding the tables (``<folder>/<name>.parquet``
-or ``<folder>/<name>``) or a :class:`Tables` that names some tables' paths
-explicitly, as the command line does with ``--input``.
-
-Line tables pass through :func:`spread`: parsing and tokenizing are fused
-into the scan, so an input stored as a few large Parquet row groups (which
-Spark cannot split) would otherwise be parsed by a few tasks while the rest of
-the cluster idles.
+A job receives either a folder holding the tables (``<folder>/<name>.parquet``, a path or a URI)
+or a :class:`Tables` that names some tables' paths explicitly, as the command line does
+with ``--input``. Nothing here looks at the storage itself, so every store that Spark
+reads will do.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ravel.sources.access_log import valid_requests
@@ -23,10 +17,15 @@ from ravel.sources.text import read_lines
 
 
 class Tables:
-    """Paths of the input tables: explicit paths first, then ``<root>/<name>[.parquet]``."""
+    """Paths of the input tables: explicit paths first, then ``<root>/<name>.parquet``.
+
+    ``fmt`` is the format of explicit paths, ``"parquet"`` or ``"text"``; when omitted, it follows
+    from the ending of each path.
+    """
 
-    def __init__(self, root: str | None = None, **paths: str) -> None:
+    def __init__(self, root: str | None = None, fmt: str | None = None, **paths: str) -> None:
         self.root = root
+        self.fmt = fmt
         self.paths = {k: v for k, v in paths.items() if v}
 
     def path(self, name: str) -> str:
@@ -34,41 +33,19 @@ class Tables:
             return self.paths[name]
         if self.root is None:
             raise ValueError(f"no path for table {name!r}")
-        candidate = os.path.join(self.root, f"{name}.parquet")
-        if os.path.exists(candidate) or not os.path.exists(os.path.join(self.root, name)):
-            return candidate
-        return os.path.join(self.root, name)
+        return f"{self.root.rstrip('/')}/{name}.parquet"
+
+    def format(self, name: str) -> str | None:
+        return self.fmt if name in self.paths else "parquet"
 
 
 def as_tables(tables: str | Tables) -> Tables:
     return tables if isinstance(tables, Tables) else Tables(tables)
 
 
-# An input whose scan plans fewer tasks than this is small: Spark plans file
-# splits of at least spark.sql.files.openCostInBytes (4 MB by default), so on
-# a cluster of 16 or more cores such a scan holds at most about 64 MB.
-SMALL_SCAN_TASKS = 16
-
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """``df`` itself, or ``df`` spread over the default parallelism when it is a small, under-split scan.
-
-    Counting the planned input partitions runs no job. Only a scan planning
-    fewer tasks than both the default parallelism and :data:`SMALL_SCAN_TASKS`
-    is spread, so the shuffle it adds is bounded; a large input is returned
-    unchanged and parsed where it is read. ``key`` should be a column with no
-    repeated values (``line_no``), which spreads rows evenly without the sort
-    a round-robin repartition needs; without one, rows go round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= min(cores, SMALL_SCAN_TASKS):
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
-
-
 def _lines(spark: SparkSession, tables: str | Tables, name: str) -> DataFrame:
-    lines = read_lines(spark, as_tables(tables).path(name))
-    return spread(lines, "line_no" if "line_no" in lines.columns else None)
+    tables = as_tables(tables)
+    return read_lines(spark, tables.path(name), tables.format(name))
 
 
 def purchase_lines(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -95,11 +72,13 @@ def requests(
 
 
 def forum_nodes(spark: SparkSession, tables: str | Tables) -> DataFrame:
-    return spread(read_forum_nodes(spark, as_tables(tables).path("forum_nodes")))
+    tables = as_tables(tables)
+    return read_forum_nodes(spark, tables.path("forum_nodes"), fmt=tables.format("forum_nodes"))
 
 
 def forum_users(spark: SparkSession, tables: str | Tables) -> DataFrame:
-    return read_forum_users(spark, as_tables(tables).path("forum_users"))
+    tables = as_tables(tables)
+    return read_forum_users(spark, tables.path("forum_users"), fmt=tables.format("forum_users"))
 
 
 def snippet_lines(spark: SparkSession, tables: str | Tables) -> DataFrame:

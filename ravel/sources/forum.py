@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ravel.functions.text import split_dropping_trailing
-from ravel.sources.text import _is_parquet, read_lines
+from ravel.sources.text import format_of, read_lines
 
 NODE_SCHEMA = [
     ("node_id", "bigint"),
@@ -124,18 +124,21 @@ def read_multiline_records(spark: SparkSession, path: str, schema: list[tuple[st
     )
 
 
-def read_forum_nodes(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Forum posts from Parquet or from the tab-separated export (``multiline`` for bodies with line breaks)."""
-    if _is_parquet(path):
+def read_forum_nodes(spark: SparkSession, path: str, multiline: bool = False, fmt: str | None = None) -> DataFrame:
+    """Forum posts from Parquet or from the tab-separated export (``multiline`` for bodies with line breaks).
+
+    ``fmt`` is ``"parquet"`` or ``"text"``; when omitted, it follows from the path's ending.
+    """
+    if (fmt or format_of(path)) == "parquet":
         return spark.read.parquet(path)
     if multiline:
         return read_multiline_records(spark, path, NODE_SCHEMA)
     return parse_records(read_lines(spark, path, "text"), NODE_SCHEMA)
 
 
-def read_forum_users(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Forum users from Parquet or from the tab-separated export."""
-    if _is_parquet(path):
+def read_forum_users(spark: SparkSession, path: str, multiline: bool = False, fmt: str | None = None) -> DataFrame:
+    """Forum users from Parquet or from the tab-separated export; see :func:`read_forum_nodes`."""
+    if (fmt or format_of(path)) == "parquet":
         return spark.read.parquet(path)
     if multiline:
         return read_multiline_records(spark, path, USER_SCHEMA)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from ravel.operators.weblog import requests_per_hour
 from ravel.plans import forum, sales, text, weblog
+from ravel.plans.tables import Tables
+from ravel.sources.access_log import valid_requests
+from ravel.sources.text import write_text
 
 BATCH_MODULES = [sales, weblog, text, forum]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -40,27 +44,35 @@ def test_single_sentence_posts_has_no_exchange(spark, sf001):
     posts = spark.read.parquet(os.path.join(sf001, "forum_nodes.parquet"))
     assert "Exchange" not in plan_text(ops.single_sentence_posts(posts))
     job = plan_text(text.single_sentence_posts(spark, sf001))
-    assert job.count("Exchange") <= 1 and "RoundRobinPartitioning" in job
-
-
-def test_spread_leaves_a_wide_scan_alone(spark, scratch):
-    import os
-
-    from ravel.plans.tables import SMALL_SCAN_TASKS, spread
-
-    path = os.path.join(scratch, "wide")
-    spark.range(0, 40_000, numPartitions=SMALL_SCAN_TASKS + 4).selectExpr(
-        "id AS line_no", "CAST(id AS STRING) AS value"
-    ).write.parquet(path)
-    wide = spark.read.parquet(path)
-    assert wide.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, SMALL_SCAN_TASKS)
-    assert "Exchange" not in plan_text(spread(wide, "line_no"))
-
-    small = spark.read.parquet(path).coalesce(1)
-    spread_small = spread(small, "line_no")
-    assert "hashpartitioning(line_no" in plan_text(spread_small)
-    assert spread_small.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.line_no for r in spread_small.collect()) == list(range(40_000))
+    assert "Exchange" not in job
+
+
+def test_paths_and_uris_read_alike(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/purchase_lines.parquet").repartition(2).write.parquet(f"{scratch}/lines")
+    counts = [
+        sales.sales_totals(spark, tables).first()
+        for tables in (sf001, f"file://{sf001}", *(Tables(fmt="parquet", purchase_lines=p + scratch + "/lines") for p in ("", "file://")))
+    ]
+    assert len(set(counts)) == 1
+
+
+def test_text_output_has_one_line_per_row(spark, scratch):
+    rows = spark.createDataFrame([("a\tb", "c\r\nd"), ("e", None)], "x string, y string")
+    write_text(rows, f"{scratch}/out")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["a\\tb\tc\\r\\nd", "e\t"]
+
+
+def test_hours_are_kept_when_clocks_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    lines = [f'h - - [10/Mar/2013:0{h}:30:00 +0000] "GET /a HTTP/1.1" 200 1' for h in range(1, 5)]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, value string")
+    for name in ("UTC", "America/New_York", "Europe/Berlin"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        try:
+            hours = requests_per_hour(valid_requests(table, with_time=True)).collect()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+        assert sorted((r.hour_start.hour, r.hits) for r in hours) == [(h, 1) for h in range(1, 5)]
 
 
 @pytest.mark.parametrize("job", [text.longest_posts, text.longest_snippets, forum.top_tags, weblog.top_pages])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from ravel.operators import graph, versions
 from tests.helpers import nodes
 
@@ -123,3 +125,16 @@ def test_thread_roots_of_long_chains(spark):
     assert len(got) == 1000
     assert all(got[i] == (0, i) for i in range(500))
     assert all(got[i] == (None, None) for i in range(1000, 1500))
+
+
+@pytest.mark.parametrize("order", ["descending", "random"])
+def test_long_chains_need_few_rounds(spark, monkeypatch, order):
+    ids = list(range(1000, 1, -1)) if order == "descending" else random.Random(1).sample(range(2, 1001), 999)
+    chain = [1, *ids]
+    cuts = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut(df))
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "a bigint, b bigint")
+    found = graph.connected_components(links).collect()
+    assert sorted(found) == [(i, 1) for i in range(1, 1001)]
+    assert len(cuts) <= 2 * 20 + 1
