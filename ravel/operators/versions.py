@@ -17,8 +17,8 @@ def latest_versions(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` columns (nulls lowest).
 
     A single aggregation of ``max(struct(order..., rest...))`` per key: one
-    shuffle on the key, with map-side partial maxima, and no sort of the rows
-    of a key against each other.
+    shuffle on the key, with map-side partial maxima. Rows with text are sorted by
+    key for it, as a hash aggregate cannot hold text.
     """
     rest = [c for c in df.columns if c != key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
@@ -34,9 +34,10 @@ def merge_versions(table: DataFrame | None, updates: DataFrame, key: str, order:
 
 NODE_VERSION_ORDER = ["last_activity_at", "active_revision_id"]
 
-# Users carry no time stamp; reputation and badge counts only grow, so the
-# record with the greatest (reputation, gold, silver, bronze) is the newest.
-USER_VERSION_ORDER = ["reputation", "gold", "silver", "bronze"]
+# A later export wins; records from before the first export have no number. Within an
+# export, the record with the greatest reputation and badge counts is kept.
+USER_VERSION_ORDER = ["export_no", "reputation", "gold", "silver", "bronze"]
+USER_COLUMNS = ["author_id", "reputation", "gold", "silver", "bronze", "export_no"]
 
 
 def current_forum_nodes(nodes: DataFrame, table: DataFrame | None = None) -> DataFrame:
@@ -45,5 +46,15 @@ def current_forum_nodes(nodes: DataFrame, table: DataFrame | None = None) -> Dat
 
 
 def current_forum_users(users: DataFrame, table: DataFrame | None = None) -> DataFrame:
-    """One current record per ``author_id``: greatest reputation, then gold, silver, bronze."""
-    return merge_versions(table, users, "author_id", USER_VERSION_ORDER)
+    """One current record per non-null ``author_id``: latest ``export_no``, then greatest reputation and badges.
+
+    Records without an ``export_no`` column are older than any exported one.
+    """
+    merged = merge_versions(None if table is None else _numbered(table), _numbered(users), "author_id", USER_VERSION_ORDER)
+    return merged.where(F.col("author_id").isNotNull())
+
+
+def _numbered(users: DataFrame) -> DataFrame:
+    if "export_no" not in users.columns:
+        users = users.withColumn("export_no", F.lit(None).cast("bigint"))
+    return users.select(USER_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ravel.operators import forum as ops
 from ravel.operators import graph, versions
-from ravel.plans.tables import Tables, forum_nodes, forum_users
+from ravel.plans.tables import Tables, forum_nodes, forum_user_exports, forum_users
 
 
 def posts_with_authors(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -87,8 +87,8 @@ def current_forum_nodes(spark: SparkSession, tables: str | Tables) -> DataFrame:
 
 
 def current_forum_users(spark: SparkSession, tables: str | Tables) -> DataFrame:
-    """The user table after merging every exported record into an empty table."""
-    return versions.current_forum_users(forum_users(spark, tables))
+    """The user table after merging all later exports into it."""
+    return versions.current_forum_users(forum_user_exports(spark, tables), forum_users(spark, tables))
 
 
 def thread_roots_resolved(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -283,12 +283,13 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 CURRENT_FORUM_USERS_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+SELECT author_id, reputation, gold, silver, bronze, export_no FROM (
     SELECT *, row_number() OVER (
         PARTITION BY author_id
-        ORDER BY reputation DESC NULLS LAST, gold DESC NULLS LAST, silver DESC NULLS LAST,
-                 bronze DESC NULLS LAST) AS rn
-    FROM forum_users
+        ORDER BY export_no DESC NULLS LAST, reputation DESC NULLS LAST, gold DESC NULLS LAST,
+                 silver DESC NULLS LAST, bronze DESC NULLS LAST) AS rn
+    FROM (SELECT * FROM forum_user_exports UNION ALL BY NAME SELECT * FROM forum_users)
+    WHERE author_id IS NOT NULL
 ) v WHERE rn = 1
 """
 

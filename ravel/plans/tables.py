@@ -81,5 +81,10 @@ def forum_users(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return read_forum_users(spark, tables.path("forum_users"), fmt=tables.format("forum_users"))
 
 
+def forum_user_exports(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    """User records exported since the user table was made, with their ``export_no``."""
+    return spark.read.parquet(as_tables(tables).path("forum_user_exports"))
+
+
 def snippet_lines(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return _lines(spark, tables, "snippet_lines")

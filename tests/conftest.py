@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from ravel.session import build_session
 
-TABLES = ["purchase_lines", "access_log_lines", "forum_nodes", "forum_users", "snippet_lines"]
+TABLES = ["purchase_lines", "access_log_lines", "forum_nodes", "forum_users", "forum_user_exports", "snippet_lines"]
 
 
 def _data_dir() -> str:
