@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ravel.operators.forum import thread_key
-from ravel.session import checkpoint_folder
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+from ravel.session import checkpoint_folder, checkpointed
 
 
 PENDING, DONE, BAD = 0, 1, 2
@@ -40,7 +36,7 @@ def thread_roots_resolved(nodes: DataFrame) -> DataFrame:
     parents = nodes.groupBy("node_id").agg(
         F.countDistinct("parent_id").alias("n_parents"), F.min("parent_id").alias("parent")
     )
-    state = _cut(
+    state = checkpointed(
         parents.select(
             "node_id",
             F.when(F.col("n_parents") == 0, F.col("node_id"))
@@ -65,7 +61,7 @@ def thread_roots_resolved(nodes: DataFrame) -> DataFrame:
             F.col("depth").alias("t_depth"),
             F.col("status").alias("t_status"),
         )
-        stepped = _cut(
+        stepped = checkpointed(
             walking.alias("s").join(target, F.col("s.ptr") == F.col("t_id"), "left").select(
                 "node_id",
                 F.col("t_ptr").alias("ptr"),
@@ -124,7 +120,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _downward(edges: DataFrame) -> DataFrame:
     """Distinct edges without loops, cut off from how they were made."""
-    return _cut(edges.where("hi != lo").distinct())
+    return checkpointed(edges.where("hi != lo").distinct())
 
 
 def study_group_components(nodes: DataFrame) -> DataFrame:

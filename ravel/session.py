@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +32,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     app_name: str = "ravel", master: str | None = None, conf: dict[str, str] | None = None
@@ -68,3 +70,18 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def new_shared_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder that does not exist yet, under the checkpoint folder."""
     return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and cut off from how it was made.
+
+    The shuffle files behind it are removed at once. Spark keeps them otherwise until
+    the driver collects garbage, so that jobs of many rounds fill the executors' disks.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()  # the setting holds for data frames made under it
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
