@@ -132,8 +132,8 @@ def test_long_chains_need_few_rounds(spark, monkeypatch, order):
     ids = list(range(1000, 1, -1)) if order == "descending" else random.Random(1).sample(range(2, 1001), 999)
     chain = [1, *ids]
     cuts = []
-    cut = graph._cut
-    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut(df))
+    cut = graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: cuts.append(1) or cut(df))
     links = spark.createDataFrame(list(zip(chain, chain[1:])), "a bigint, b bigint")
     found = graph.connected_components(links).collect()
     assert sorted(found) == [(i, 1) for i in range(1, 1001)]
