@@ -15,6 +15,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ravel.session import checkpointed
+
 SEGMENTS, BITS = 4, 16
 
 
@@ -58,11 +60,11 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     """
     indexed = codes.where(F.col("id").isNotNull() & F.col("code").isNotNull()).select("id", "code").distinct()
     by_id = Window.partitionBy("code").orderBy("id")
-    holders = indexed.withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= k).drop("_n").checkpoint()
-    distinct = holders.select("code").distinct().checkpoint()
-    index = distinct.select("code", F.inline(_segments("code"))).checkpoint()
+    holders = checkpointed(indexed.withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= k).drop("_n"))
+    distinct = checkpointed(holders.select("code").distinct())
+    index = checkpointed(distinct.select("code", F.inline(_segments("code"))))
     asked = queries.where(F.col("id").isNotNull() & F.col("code").isNotNull()).select("id", "code").distinct()
-    open_queries = asked.select(F.col("code").alias("query")).distinct().checkpoint()
+    open_queries = checkpointed(asked.select(F.col("code").alias("query")).distinct())
     enough = min(k, distinct.count())
     found, settled = None, []
     for radius in range(BITS + 1):
@@ -71,12 +73,12 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
         probes = probes.select("query", "segment", F.col("value").bitwiseXOR(F.col("_flip")).alias("value"))
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
         near = probes.join(index, ["segment", "value"]).select("query", "code", distance)
-        found = _closest((near if found is None else near.unionByName(found)).distinct(), k).checkpoint()
+        found = checkpointed(_closest((near if found is None else near.unionByName(found)).distinct(), k))
         covered = SEGMENTS * (radius + 1) - 1
         reached = found.where(F.col("distance") <= covered).groupBy("query").agg(F.count("*").alias("n"))
         reached = reached.where(F.col("n") >= enough).select("query")
         settled.append(found.join(reached, "query", "left_semi"))
-        open_queries = open_queries.join(reached, "query", "left_anti").checkpoint()
+        open_queries = checkpointed(open_queries.join(reached, "query", "left_anti"))
         found = found.join(reached, "query", "left_anti")
         if open_queries.isEmpty():
             break
