@@ -7,6 +7,7 @@
     python -m ravel stream sales_by_store --source incoming/ --output totals/ \\
         --quarantine rejects/ --checkpoint ck/ [--once]
     python -m ravel merge nodes --table current/ --updates new.parquet --output next/
+    python -m ravel load --input delivery.parquet --table sales/ --quarantine rejects/
     python -m ravel compact sales_by_store --log totals/ --output snap2/ [--snapshot snap1/]
 
 ``run`` writes one tab-separated text line per result row (lists are joined
@@ -32,7 +33,7 @@ _MAIN_TABLE = {
     text: "forum_nodes",
     forum: "forum_nodes",
 }
-_NOT_JOBS = {"export_purchases", "merge_into_table", "as_tables"}
+_NOT_JOBS = {"export_purchases", "load_purchases", "load_report", "merge_into_table", "as_tables"}
 
 
 def jobs() -> dict[str, tuple]:
@@ -102,6 +103,12 @@ def _merge(args: argparse.Namespace) -> None:
     forum.merge_into_table(spark, args.table, reader(spark, args.updates, fmt=args.format), args.output, kind=args.kind)
 
 
+def _load(args: argparse.Namespace) -> None:
+    spark = build_session("ravel-load")
+    sales.load_purchases(spark, spark.read.parquet(args.input), args.table, args.quarantine)
+    sales.load_report(spark, args.table, args.quarantine).orderBy("outcome", "sale_month").show(1000, truncate=False)
+
+
 _RUNNING_KEYS = {"sales_by_store": "store", "requests_per_page": "page"}
 
 
@@ -147,6 +154,12 @@ def main(argv: list[str] | None = None) -> None:
     merge.add_argument("--output", required=True)
     merge.set_defaults(handler=_merge)
 
+    load = sub.add_parser("load", help="add delivered purchase lines to a typed table and report what it holds")
+    load.add_argument("--input", required=True, help="Parquet table of line_no and value")
+    load.add_argument("--table", required=True, help="sales table (Parquet); made by the first delivery")
+    load.add_argument("--quarantine", required=True, help="table of rejected lines and their reasons")
+    load.set_defaults(handler=_load)
+
     compact = sub.add_parser("compact", help="snapshot the current rows of a running-totals log")
     compact.add_argument("job", choices=sorted(_RUNNING_KEYS))
     compact.add_argument("--log", required=True, help="the stream's --output folder")

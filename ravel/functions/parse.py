@@ -145,3 +145,13 @@ def hour_of_day(stamp_text: Column | str) -> Column:
 def leading_date(stamp_text: Column | str) -> Column:
     """Date from the first ten characters of a time stamp text, null unless a real ``yyyy-MM-dd``."""
     return strict_date(F.substring(_col(stamp_text), 1, 10))
+
+
+# A point in time as forum exports write it: date, time, up to six digits of a fraction, UTC.
+UTC_STAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\+00\z"
+
+
+def utc_stamp_micros(stamp_text: Column | str) -> Column:
+    """Microseconds since 1970 of text ``yyyy-MM-dd HH:mm:ss[.ffffff]+00``; null unless it is a real time."""
+    c = _col(stamp_text)
+    return F.when(c.rlike(UTC_STAMP), F.unix_micros(F.concat(c, F.lit(":00")).try_cast("timestamp")))

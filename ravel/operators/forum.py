@@ -339,3 +339,20 @@ def daily_forum_activity(nodes: DataFrame) -> DataFrame:
         F.sum("a").cast("bigint").alias("n_answers"),
         F.sum("c").cast("bigint").alias("n_comments"),
     )
+
+
+def contributor_retention(nodes: DataFrame) -> DataFrame:
+    """Authors of each starting month who post again later: ``cohort_month, months_since, n_authors``.
+
+    An author's cohort is the month of their first post of any type. Rows without an author or a
+    readable date are left out. The window runs over one row per author and month.
+    """
+    month = F.trunc(leading_date(F.col("added_at")), "MM")
+    active = nodes.select("author_id", month.alias("month")).where("author_id IS NOT NULL AND month IS NOT NULL").distinct()
+    cohort = F.min("month").over(Window.partitionBy("author_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return (
+        active.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count("*").alias("n_authors"))
+    )

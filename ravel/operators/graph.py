@@ -1,6 +1,6 @@
-"""Iterative graph jobs over forum posts: thread roots and author study groups.
+"""Iterative graph jobs over forum posts: thread roots, author study groups and author standing.
 
-Both run a fixed DataFrame step in a driver-side loop that stops when a
+They run a fixed DataFrame step in a driver-side loop that stops when a
 count says nothing changed; the data itself never leaves the executors.
 Each round's result is checkpointed to the session's reliable checkpoint
 folder (``spark.checkpoint.dir``), which cuts the lineage, so a lost executor
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ravel.operators.forum import thread_key
+from ravel.operators.forum import is_answer, is_question, thread_key
 from ravel.session import checkpoint_folder, checkpointed
 
 
@@ -137,3 +137,44 @@ def study_group_components(nodes: DataFrame) -> DataFrame:
     return posted.select("author_id").distinct().join(groups, F.col("author_id") == F.col("id"), "left").select(
         "author_id", F.coalesce("component", "author_id").alias("group_id")
     )
+
+
+def answerer_rank(nodes: DataFrame, damping: float = 0.85, precision: float = 1e-5) -> DataFrame:
+    """Standing of forum authors: ``author_id, score, n_answers``.
+
+    An author passes ``damping`` of the own score on to those who answered their questions, by
+    number of answers; who asked nothing that others answered passes it on to all authors alike.
+    Scores average 1. Each distinct answer counts once, and answers to oneself not at all.
+
+    Rounds go on until no score moves by more than ``precision`` of itself. Changes shrink by
+    ``damping`` a round, so what is missing then is a few times that.
+    """
+    checkpoint_folder(nodes.sparkSession)
+    asked = nodes.where(is_question()).select(F.col("node_id").alias("parent_id"), F.col("author_id").alias("asker")).distinct()
+    answers = nodes.where(is_answer()).select("parent_id", "node_id", F.col("author_id").alias("answerer"))
+    given = answers.join(asked, "parent_id").where("asker != answerer").select("node_id", "asker", "answerer").distinct()
+    links = checkpointed(given.groupBy("asker", "answerer").agg(F.count("*").alias("n")))
+    received = links.groupBy(F.col("answerer").alias("author_id")).agg(F.sum("n").alias("n_answers"))
+    passed = links.groupBy(F.col("asker").alias("author_id")).agg(F.sum("n").alias("n_asked"))
+    authors = nodes.where("author_id IS NOT NULL").select("author_id").distinct()
+    scores = checkpointed(
+        authors.join(received, "author_id", "left").join(passed, "author_id", "left")
+        .select("author_id", F.coalesce("n_answers", F.lit(0)).alias("n_answers"), "n_asked", F.lit(1.0).alias("score"), F.lit(1.0).alias("moved"))
+    )
+    while True:
+        total, to_all, moved = scores.agg(
+            F.count("*"), F.sum(F.when(F.col("n_asked").isNull(), F.col("score"))), F.max("moved")
+        ).first()
+        if total == 0 or moved <= precision:
+            return scores.select("author_id", "score", "n_answers")
+        gained = (
+            links.join(scores.select(F.col("author_id").alias("asker"), "score", "n_asked"), "asker")
+            .groupBy(F.col("answerer").alias("author_id"))
+            .agg(F.sum(F.col("score") * F.col("n") / F.col("n_asked")).alias("gained"))
+        )
+        score = 1 - damping + damping * (F.coalesce("gained", F.lit(0.0)) + (to_all or 0.0) / total)
+        scores = checkpointed(
+            scores.join(gained, "author_id", "left")
+            .select("author_id", "n_answers", "n_asked", score.alias("new"), "score")
+            .select("author_id", "n_answers", "n_asked", F.col("new").alias("score"), F.abs(F.col("new") / F.col("score") - 1).alias("moved"))
+        )

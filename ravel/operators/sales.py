@@ -10,7 +10,7 @@ per task and key crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ravel.functions.text import trim_control
@@ -171,3 +171,80 @@ def sales_rollup_store_category(purchases: DataFrame) -> DataFrame:
     return pairs.rollup("store", "category").agg(
         F.sum("n").alias("n_sales"), F.sum("t").cast("decimal(28,2)").alias("total")
     )
+
+
+def _daily_totals(purchases: DataFrame) -> DataFrame:
+    return purchases.where(F.col("sale_date").isNotNull()).groupBy("store", F.col("sale_date").alias("day")).agg(_total())
+
+
+def unusual_sales_days(purchases: DataFrame, days: int = 28, limit: float = 3.0) -> DataFrame:
+    """Days on which a store sold far more or less than lately: ``store, day, total, usual, deviation``.
+
+    ``usual`` is the mean of the store's ``days`` daily totals before, days without purchases left
+    out, and ``deviation`` the distance from it in standard deviations of those totals. Days with
+    fewer totals before them, or with equal ones only, are left out. The window sees one row per
+    store and day.
+    """
+    before = Window.partitionBy("store").orderBy("day").rowsBetween(-days, -1)
+    total = F.col("total").cast("double")
+    compared = _daily_totals(purchases).select(
+        "store", "day", "total",
+        F.count("*").over(before).alias("n"),
+        (F.min("total").over(before) != F.max("total").over(before)).alias("varies"),
+        (F.sum("total").over(before).cast("double") / days).alias("usual"),
+        F.stddev_pop(total).over(before).alias("spread"),
+    )
+    deviation = (total - F.col("usual")) / F.col("spread")
+    return (
+        compared.where((F.col("n") == days) & F.col("varies"))
+        .select("store", "day", "total", "usual", deviation.alias("deviation"))
+        .where(F.abs("deviation") > limit)
+    )
+
+
+def sales_forecast_by_store(purchases: DataFrame, days: int = 28) -> DataFrame:
+    """Forecasts of the last ``days`` days from all earlier ones: ``store, day, actual, forecast``.
+
+    A store's forecast is its mean daily total plus the usual difference of that day of the week.
+    Differences that chance alone explains are shrunk away (James-Stein), so a store without a
+    weekly rhythm gets its plain mean. Days without sales since the store's first sale count as 0.
+    Stores that sold nothing before the last ``days`` days have no forecast.
+    """
+    daily = _daily_totals(purchases)
+    last = daily.select(F.date_sub(F.max("day"), days)).scalar()  # of the days to learn from
+    training = daily.where(F.col("day") <= last)
+    amount = F.col("total").cast("double")
+    stores = training.groupBy("store").agg(
+        F.min("day").alias("first"), F.sum("total").cast("double").alias("sum"), F.sum(amount * amount).alias("squares"),
+        *[F.coalesce(F.sum(F.when(F.dayofweek("day") == w, F.col("total"))).cast("double"), F.lit(0.0)).alias(f"sum_{w}") for w in range(1, 8)],
+    ).withColumn("n_days", F.datediff(last, "first") + 1).withColumn("mean", F.col("sum") / F.col("n_days"))
+
+    def times(w: int) -> Column:
+        """How often weekday ``w`` occurs from the store's first day on."""
+        until_first = F.pmod(F.lit(w) - F.dayofweek("first"), F.lit(7))
+        return F.floor((F.col("n_days") - 1 - until_first) / 7) + 1
+
+    differences = F.array(*[
+        F.when(times(w) > 0, F.col(f"sum_{w}") / times(w) - F.col("mean")).otherwise(0.0) for w in range(1, 8)
+    ])
+    variance = F.greatest(F.col("squares") / F.col("n_days") - F.col("mean") * F.col("mean"), F.lit(0.0))
+    seen = F.aggregate("differences", F.lit(0.0), lambda s, d: s + d * d)
+    by_chance = 6 * variance * 7 / F.col("n_days")  # expected sum of squares without a weekly rhythm
+    share = F.when(seen > by_chance, 1 - by_chance / seen).otherwise(0.0)
+    learned = stores.withColumn("differences", differences).select("store", "mean", "differences", share.alias("share"))
+    ahead = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, days))).alias("day")
+    forecast = F.col("mean") + F.col("share") * F.get("differences", F.dayofweek("day") - 1)
+    actual = F.coalesce("total", F.lit(0)).cast("decimal(28,2)")
+    return (
+        learned.select("*", ahead)
+        .join(daily.where(F.col("day") > last), ["store", "day"], "left")
+        .select("store", "day", actual.alias("actual"), forecast.alias("forecast"))
+    )
+
+
+def lines_by_outcome(purchases: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Purchase lines per outcome and month: ``outcome, sale_month, n_lines, total``."""
+    month = F.trunc("sale_date", "MM").alias("sale_month")
+    loaded = purchases.groupBy(F.lit("loaded").alias("outcome"), month).agg(F.count("*").alias("n_lines"), _total())
+    rejected = rejects.groupBy(F.col("reason").alias("outcome")).agg(F.count("*").alias("n_lines"))
+    return loaded.unionByName(rejected, allowMissingColumns=True)

@@ -9,7 +9,7 @@ map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ravel.functions.text import WORD_DELIMITERS, code_points, distinct_estimate, trim_control, words
@@ -173,3 +173,19 @@ def longest_lines_one_per_length(df: DataFrame, text: str = "value", k: int = 10
         .agg(F.min(text).alias(text))
     )
     return top_k(per_length, k, [F.desc("length")], ["length", text])
+
+
+def post_keywords(df: DataFrame, k: int = 5, text: str = "body", id_col: str = "node_id") -> DataFrame:
+    """The ``k`` words that characterise each post best: ``node_id, rank, word, weight``.
+
+    A word weighs its occurrences in the post times the logarithm of how rare it is among posts,
+    rounded to six decimals; ties go by word. Words are counted per post first, so repeats of a
+    post or a word cost one row, and the ranking sees a post's distinct words only.
+    """
+    counts = inverted_index_rows(df, text, id_col).where(F.col("word") != "")
+    holding = counts.groupBy("word").agg(F.count("*").alias("n_posts"))
+    posts = counts.select(F.countDistinct(id_col).cast("double")).scalar()
+    weight = F.round(F.col("n") * F.ln(posts / F.col("n_posts")), 6)
+    weighed = counts.join(holding, "word").select(id_col, "word", weight.alias("weight"))
+    rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("weight"), "word"))
+    return weighed.withColumn("rank", rank).where(F.col("rank") <= k).select(id_col, "rank", "word", "weight")

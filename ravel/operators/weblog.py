@@ -7,7 +7,7 @@ page costs one partial row per task, not one task holding its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ravel.functions.text import distinct_estimate
@@ -84,3 +84,35 @@ def approx_distinct_hosts_per_page(requests: DataFrame, lg_config_k: int = 14) -
     return requests.groupBy("page").agg(
         distinct_estimate("host", lg_config_k).alias("hosts")
     )
+
+
+def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per client: ``host, visit_start, visit_end, n_requests, entry_page, exit_page``.
+
+    A request more than ``gap_minutes``, a divisor of 60, after the host's previous one starts a new
+    visit. Needs ``line_no``, ``host`` and ``event_time``; requests without a time are left out.
+
+    Requests of one host in the same slot of ``gap_minutes`` always belong together, so they are
+    summed up first, and visits are put together from slots. A busy client costs a row per slot,
+    not a sort of all its requests in one task.
+    """
+    slot = [F.to_date("event_time").alias("day"), F.hour("event_time").alias("hour"), F.floor(F.minute("event_time") / gap_minutes).alias("part")]
+    request = F.struct("event_time", "line_no", "page")
+    slots = (
+        requests.where(F.col("event_time").isNotNull())
+        .groupBy("host", *slot)
+        .agg(F.min(request).alias("first"), F.max(request).alias("last"), F.count("*").alias("n"))
+    )
+    in_order = Window.partitionBy("host").orderBy("day", "hour", "part")
+    previous = F.lag("last.event_time").over(in_order)
+    begins = F.coalesce(F.col("first.event_time") > F.timestamp_add("MINUTE", F.lit(gap_minutes), previous), F.lit(True))
+    return (
+        slots.withColumn("begins", begins.cast("int"))
+        .withColumn("visit", F.sum("begins").over(in_order))
+        .groupBy("host", "visit")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n_requests"))
+        .select(
+            "host", F.col("first.event_time").alias("visit_start"), F.col("last.event_time").alias("visit_end"),
+            "n_requests", F.col("first.page").alias("entry_page"), F.col("last.page").alias("exit_page"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ravel.operators import forum as ops
-from ravel.operators import graph, versions
+from ravel.operators import graph, tags, versions
 from ravel.plans.tables import Tables, forum_nodes, forum_user_exports, forum_users
 
 
@@ -99,6 +99,22 @@ def study_group_components(spark: SparkSession, tables: str | Tables) -> DataFra
     return graph.study_group_components(forum_nodes(spark, tables))
 
 
+def answerer_rank(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return graph.answerer_rank(forum_nodes(spark, tables))
+
+
+def contributor_retention(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.contributor_retention(forum_nodes(spark, tables))
+
+
+def tag_associations(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return tags.tag_associations(forum_nodes(spark, tables))
+
+
+def first_answer_time_by_tag(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return tags.first_answer_time_by_tag(forum_nodes(spark, tables))
+
+
 def merge_into_table(
     spark: SparkSession, table_path: str | None, updates: DataFrame, out_path: str, kind: str = "nodes"
 ) -> DataFrame:
@@ -326,3 +342,53 @@ reach(a, b) AS (
 )
 SELECT a AS author_id, min(b) AS group_id FROM reach GROUP BY a
 """
+
+CONTRIBUTOR_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT author_id, date_trunc('month', try_strptime(left(added_at, 10), '%Y-%m-%d')) AS month
+    FROM forum_nodes
+    WHERE author_id IS NOT NULL AND regexp_full_match(left(added_at, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND try_strptime(left(added_at, 10), '%Y-%m-%d') IS NOT NULL
+),
+cohorts AS (SELECT author_id, min(month) AS cohort FROM active GROUP BY author_id)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS n_authors
+FROM active JOIN cohorts USING (author_id) GROUP BY 1, 2
+"""
+
+QUESTION_TAGS_CTE = """
+question_tags AS (
+    SELECT DISTINCT node_id, tag
+    FROM (SELECT node_id, unnest(string_split(tags, ' ')) AS tag FROM forum_nodes WHERE lower(node_type) = 'question') t
+    WHERE tag <> ''
+)
+"""
+
+TAG_ASSOCIATIONS_SQL = f"""
+WITH {QUESTION_TAGS_CTE},
+per_tag AS (SELECT tag, count(*) AS n FROM question_tags GROUP BY tag),
+pairs AS (
+    SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_both
+    FROM question_tags a JOIN question_tags b ON a.node_id = b.node_id AND a.tag < b.tag GROUP BY 1, 2
+)
+SELECT tag_a, tag_b, n_both,
+       CAST(n_both AS DOUBLE) * (SELECT count(DISTINCT node_id) FROM question_tags) / a.n / b.n AS lift
+FROM pairs JOIN per_tag a ON a.tag = tag_a JOIN per_tag b ON b.tag = tag_b
+"""
+
+FIRST_ANSWER_TIME_BY_TAG_SQL = f"""
+WITH {QUESTION_TAGS_CTE},
+timed AS (
+    SELECT *, CASE WHEN regexp_full_match(added_at,
+                        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?\\+00')
+              THEN epoch_us(TRY_CAST(left(added_at, length(added_at) - 3) AS TIMESTAMP)) END AS posted
+    FROM forum_nodes
+),
+questions AS (SELECT node_id, min(posted) AS asked FROM timed WHERE lower(node_type) = 'question' GROUP BY node_id),
+answers AS (
+    SELECT parent_id AS node_id, min(posted) AS answered, 1 AS has_answer
+    FROM timed WHERE lower(node_type) = 'answer' GROUP BY parent_id
+)
+SELECT tag, count(*) AS n_questions, count(has_answer) AS n_answered, median(answered - asked) / 1e6 AS median_wait
+FROM question_tags JOIN questions USING (node_id) LEFT JOIN answers USING (node_id) GROUP BY tag
+"""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ravel.operators import sales as ops
 from ravel.plans.tables import Tables, purchase_lines, purchases
-from ravel.sources.purchases import purchase_rejects, purchase_text_lines
+from ravel.sources.purchases import purchase_rejects, purchase_text_lines, valid_purchases
 
 
 def read_purchase_records(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -79,6 +80,14 @@ def sales_rollup_store_category(spark: SparkSession, tables: str | Tables) -> Da
     return ops.sales_rollup_store_category(purchases(spark, tables))
 
 
+def unusual_sales_days(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.unusual_sales_days(purchases(spark, tables))
+
+
+def sales_forecast_by_store(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.sales_forecast_by_store(purchases(spark, tables))
+
+
 def purchases_text_export(spark: SparkSession, tables: str | Tables) -> DataFrame:
     """Valid purchases rendered as clean tab-separated ``line`` text."""
     return purchase_text_lines(purchases(spark, tables))
@@ -89,6 +98,32 @@ def export_purchases(spark: SparkSession, tables: str | Tables, out_path: str) -
     purchases_text_export(spark, tables).write.mode("errorifexists").text(out_path)
 
 
+def load_purchases(spark: SparkSession, delivery: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Add a delivery of purchase lines to the sales table, and its rejected lines to the quarantine.
+
+    Both are Parquet folders, made by the first delivery. A line is known by its ``line_no``: those
+    that either folder holds already are left out, so a delivery that was loaded twice, or whose
+    load broke off half-way, can be loaded again. Only stored lines in the delivery's range of
+    numbers are looked up. One load at a time may write to a table.
+    """
+    delivery = delivery.groupBy("line_no").agg(F.min("value").alias("value"))
+    for rows, path in ((valid_purchases(delivery), table_path), (purchase_rejects(delivery), quarantine_path)):
+        rows.limit(0).write.mode("ignore").parquet(path)
+    low, high = delivery.agg(F.min("line_no"), F.max("line_no")).first()
+    numbers = [spark.read.parquet(p).select("line_no").where(F.col("line_no").between(low, high)) for p in (table_path, quarantine_path)]
+    new = delivery.join(numbers[0].unionByName(numbers[1]), "line_no", "left_anti")
+    valid_purchases(new).write.mode("append").parquet(table_path)
+    purchase_rejects(new).write.mode("append").parquet(quarantine_path)
+
+
+def load_report(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
+    """What :func:`load_purchases` has stored so far: ``outcome, sale_month, n_lines, total``.
+
+    ``outcome`` is ``loaded`` or the reason of the rejection; rejected lines have no month and total.
+    """
+    return ops.lines_by_outcome(spark.read.parquet(table_path), spark.read.parquet(quarantine_path))
+
+
 # Reference SQL (DuckDB dialect) over the raw ``purchase_lines`` table, stating
 # independently what each job returns; the tests compare the jobs with it.
 
@@ -220,3 +255,17 @@ SELECT concat_ws(chr(9), coalesce(strftime(sale_date, '%Y-%m-%d'), ''), sale_tim
                  CAST(amount AS VARCHAR), payment) AS line
 FROM valid_purchases
 """
+
+UNUSUAL_SALES_DAYS_SQL = f"""
+WITH {VALID_PURCHASES_CTE},
+daily AS (
+    SELECT store, sale_date AS day, sum(amount) AS total FROM valid_purchases WHERE sale_date IS NOT NULL GROUP BY 1, 2
+),
+compared AS (
+    SELECT store, day, total, count(*) OVER w AS n, min(total) OVER w AS least, max(total) OVER w AS most,
+           avg(CAST(total AS DOUBLE)) OVER w AS usual, stddev_pop(CAST(total AS DOUBLE)) OVER w AS spread
+    FROM daily WINDOW w AS (PARTITION BY store ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT store, day, CAST(total AS DECIMAL(28,2)) AS total, usual, (CAST(total AS DOUBLE) - usual) / spread AS deviation
+FROM compared WHERE n = 28 AND least <> most AND abs((CAST(total AS DOUBLE) - usual) / spread) > 3
+"""

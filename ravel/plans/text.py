@@ -37,6 +37,10 @@ def top_words(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.top_words(forum_nodes(spark, tables))
 
 
+def post_keywords(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.post_keywords(forum_nodes(spark, tables))
+
+
 def posts_with_all_words(
     spark: SparkSession, tables: str | Tables, search: list[str] | tuple[str, ...] = ("sort", "merge")
 ) -> DataFrame:
@@ -150,3 +154,16 @@ SELECT CAST(rank AS INTEGER) AS rank, node_id, CAST(length AS INTEGER) AS length
     FROM forum_nodes WHERE body IS NOT NULL
 ) r WHERE rank <= 10
 """
+
+POST_KEYWORDS_SQL = f"""
+WITH words AS ({TOKENIZE_POSTS_SQL}),
+counts AS (SELECT node_id, word, count(*) AS n FROM words WHERE word <> '' GROUP BY 1, 2),
+weighed AS (
+    SELECT node_id, word,
+           round(n * ln((SELECT count(DISTINCT node_id) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS weight
+    FROM counts
+)
+SELECT node_id, CAST(rank AS INTEGER) AS rank, word, weight
+FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY weight DESC, word) AS rank FROM weighed) r
+WHERE rank <= 5
+"""

@@ -51,6 +51,10 @@ def approx_distinct_hosts_per_page(spark: SparkSession, tables: str | Tables) ->
     return ops.approx_distinct_hosts_per_page(requests(spark, tables, with_host=True))
 
 
+def visitor_sessions(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.visitor_sessions(requests(spark, tables, with_time=True, with_host=True))
+
+
 # Reference SQL (DuckDB dialect) over the raw ``access_log_lines`` table, stating
 # independently what each job returns; the tests compare the jobs with it.
 
@@ -132,3 +136,18 @@ DISTINCT_HOSTS_PER_PAGE_SQL = f"""
 WITH {VALID_REQUESTS_CTE}
 SELECT page, count(DISTINCT host) AS hosts FROM valid_requests GROUP BY page
 """
+
+VISITOR_SESSIONS_SQL = f"""
+WITH {VALID_REQUESTS_CTE},
+marked AS (
+    SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE, true) AS begins
+    FROM timed_requests WHERE event_time IS NOT NULL
+    WINDOW w AS (PARTITION BY host ORDER BY event_time, line_no)
+),
+numbered AS (
+    SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY host ORDER BY event_time, line_no) AS visit FROM marked
+)
+SELECT host, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS n_requests,
+       first(page ORDER BY event_time, line_no) AS entry_page, last(page ORDER BY event_time, line_no) AS exit_page
+FROM numbered GROUP BY host, visit
+"""
