@@ -5,11 +5,18 @@ Other secrets have no fixed shape, but they stand near words like "key" or
 "auth" and cannot be predicted: a compressor that knows common identifiers and
 the surrounding text still spends nearly a byte on each of their characters,
 while names and paths cost it little. Such strings are reported as ``novel``.
+They stand before or after the word, and keys wrapped into lines are taken whole.
+
+A compressor counts whole bytes, which is too coarse for short strings and lets long words pass.
+So a string must also have unusual pairs of neighbouring characters.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,8 +32,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _SENSITIVE = re.compile(r"(?i:passw|secret|token|api.?key|auth|bearer|credential|private.?key|signature)", re.ASCII)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{20,}")
-_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+_STRING = re.compile(r"(?<!\\)[A-Za-z0-9+/_=~-]+")
+_LINE_BREAK = re.compile(r"[ \t\"',+]*(?:\r?\n|\\r\\n|\\n)[ \t\"'>#*]*")  # also as written in string literals
+_KEY_END = re.compile(_LINE_BREAK.pattern + "-----END")
+SHORTEST = 8  # characters; fewer do not tell a secret from a word
+COMPRESSIBLE = 20  # characters from which the compressor's whole bytes are fine enough
 
 # Names that code and configuration use often; they prime the compressor.
 _IDENTIFIERS = (
@@ -57,7 +67,7 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 class Novelty:
-    """Marginal compressed bytes per character of a string, given its surroundings."""
+    """Bytes of information per character of a string, given its surroundings."""
 
     def __init__(self, level: int = 3, around: int = 200) -> None:
         primer = zstandard.ZstdCompressionDict(
@@ -65,30 +75,95 @@ class Novelty:
         )
         self.compressor = zstandard.ZstdCompressor(level=level, dict_data=primer)
         self.around = around
+        self.pairs = Counter(zip(_IDENTIFIERS, _IDENTIFIERS[1:]))
+        self.singles = Counter(_IDENTIFIERS)
+
+    def of_pairs(self, string: str) -> float:
+        """Mean information of each character after the one before, as in common identifiers."""
+        # Words read alike in capitals, and between any separators.
+        plain = string.lower() if string.isupper() else re.sub("[A-Z][a-z]+", lambda m: m[0].lower(), string)
+        plain = re.sub("[/_-]+", " ", plain)
+        bits = 0.0
+        for before, after in zip(" " + plain, plain):
+            if before in " 0123456789" and after in " 0123456789":  # as in dates and numbers
+                bits += 1 if after == " " else 1 + math.log2(10)
+            else:
+                bits -= math.log2((self.pairs[before, after] + 4 / 128) / (self.singles[before] + 4))
+        return bits / 8 / len(string)
 
     def of(self, text: str, start: int, end: int) -> float:
+        by_pairs = self.of_pairs(text[start:end])
+        return by_pairs if end - start < COMPRESSIBLE else min(by_pairs, self.compressed(text, start, end))
+
+    def compressed(self, text: str, start: int, end: int) -> float:
+        """Marginal compressed bytes per character."""
         context = text[max(0, start - self.around) : start] + text[end : end + self.around]
         alone = len(self.compressor.compress(context.encode()))
         both = len(self.compressor.compress((context + text[start:end]).encode()))
         return (both - alone) / (end - start)
 
 
+def _key_lines(text: str, strings: list[tuple[int, int]], at: int) -> range:
+    """The strings that form one wrapped key with string ``at``: directly following lines of equal width.
+
+    The last line of a key may be shorter if an end mark follows.
+    """
+
+    def width(i: int) -> int:
+        return strings[i][1] - strings[i][0]
+
+    def follows(i: int) -> bool:
+        return 0 < i < len(strings) and bool(_LINE_BREAK.fullmatch(text, strings[i - 1][1], strings[i][0]))
+
+    def ends_key(i: int) -> bool:
+        return bool(_KEY_END.match(text, strings[i][1]))
+
+    first, last = at, at
+    if follows(at) and width(at) < width(at - 1) and ends_key(at):
+        first -= 1
+    size = width(first)
+    while follows(first) and width(first - 1) == size:
+        first -= 1
+    while follows(last + 1) and width(last) == size and (width(last + 1) == size or width(last + 1) < size and ends_key(last + 1)):
+        last += 1
+    return range(first, last + 1)
+
+
 def novel_spans(
     text: str, known: list[tuple[int, str, int]], novelty: Novelty, threshold: float, reach: int
 ) -> list[tuple[int, str, int]]:
-    """Unpredictable strings that begin within ``reach`` characters after a sensitive word."""
-    found: dict[int, int] = {}
-    for word in _SENSITIVE.finditer(text):
-        at = word.end()
-        limit = at + reach + 20  # where the shortest candidate in reach may end
-        while m := _CANDIDATE.search(text, at, limit):
-            m = _CANDIDATE.match(text, m.start())  # the whole string, beyond the limit too
-            at, (start, end) = m.end(), m.span()
-            if start in found or any(a < end and start < b for a, _, b in known):
-                continue
-            if _MIXED.search(m[0]) and novelty.of(text, start, end) >= threshold:
-                found[start] = end
-    return [(a, "novel", b) for a, b in found.items()]
+    """Unpredictable strings within ``reach`` characters of a sensitive word, with all lines of a wrapped key."""
+    words = [m.span() for m in _SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    strings = [m.span() for m in _STRING.finditer(text)]
+    ends = [end for _, end in strings]
+    found: set[tuple[int, int]] = set()
+    judged: set[tuple[int, int]] = set()
+
+    def judge(spans: list[tuple[int, int]]) -> None:
+        judged.update(spans)
+        if novelty.of(text, spans[0][0], spans[-1][1]) >= threshold:
+            found.update((a, b) for a, b in spans if not any(x < b and a < y for x, _, y in known))
+
+    for word_start, word_end in words:
+        at = bisect_left(ends, word_start - reach)
+        while at < len(strings) and strings[at][0] <= word_end + reach:
+            start, end = strings[at]
+            if start < word_end and word_start < end:  # the word is part of the string
+                parts = [(start, word_start), (word_end, end)]
+            else:
+                parts = [(start, end)]
+            for a, b in parts:
+                if (a, b) in judged:
+                    continue
+                lines = _key_lines(text, strings, at) if len(parts) == 1 else range(1)
+                if len(lines) > 1:
+                    judge([strings[i] for i in lines])
+                elif b - a >= SHORTEST:
+                    judge([(a, b)])
+            at += 1
+    return [(a, "novel", b) for a, b in found]
 
 
 def find_secrets(documents: DataFrame, threshold: float = 0.7, reach: int = 64) -> DataFrame:
@@ -96,9 +171,9 @@ def find_secrets(documents: DataFrame, threshold: float = 0.7, reach: int = 64)
 
     Positions count code points and the end is exclusive. The whole text is
     searched; a null or empty text has no spans. Each row gives one row, so
-    repeated rows repeat. ``threshold`` is the least number of compressed bytes
+    repeated rows repeat. ``threshold`` is the least number of bytes of information
     per character of a ``novel`` string, ``reach`` its greatest distance from
-    the sensitive word before it.
+    a sensitive word before or after it.
     """
     spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
