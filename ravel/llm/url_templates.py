@@ -1,8 +1,8 @@
 """Judge URLs by rules and, where no rule fits, by what similar URLs of the host are like.
 
 The paths of each host form a tree. Segments that vary from page to page
-(numbers, names of articles) become the wildcard ``*``; segments that many pages
-share stay. Pages that rules allow or block label the tree. Sister branches whose
+(numbers, names of articles) become the wildcard ``*``; segments of several pages
+stay, however small their part of the site. Pages that rules allow or block label the tree. Sister branches whose
 shares of blocked pages do not differ significantly are pooled, and a template is
 blocked when its share, smoothed towards that of the same path on all hosts,
 is above one half. Hosts without labels so inherit what their paths
@@ -45,39 +45,56 @@ def best_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> Colum
     return fits[0] if len(fits) == 1 else F.greatest(*fits)
 
 
-def path_templates(paths: DataFrame, depth: int, share: float, support: int) -> DataFrame:
-    """Adds ``template`` to (host, path, n) rows: the path with varying segments as ``*``.
+def path_templates(paths: DataFrame, support: int, z: float) -> DataFrame:
+    """Adds ``template`` to (host, path, n, labelled, blocked) rows: the path with varying segments as ``*``.
 
-    Level by level, a segment stays when at least ``support`` pages and a ``share`` of
-    its branch have it, on its own host or over all hosts. Segments below ``depth``
-    become one ``**``. Each level is a checkpoint, as the next one reads it several times.
+    Level by level, until no path has segments left, a segment stays when at least ``support`` pages of
+    its branch have it, on its own host or over all hosts, or when its share of blocked pages is ``z``
+    standard errors from that of its sisters. Branches of fewer pages keep none. Each level is a
+    checkpoint, as the next one reads it several times.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     rows = paths.withColumn("_parts", segments).withColumn("template", F.lit(""))
-    for level in range(depth):
-        rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
-        branches = rows.groupBy("host", "template", "_part").agg(F.sum("n").alias("_n"))
-        own = _frequent(branches, ["host", "template"], share, support).withColumnRenamed("_kept", "_own")
-        shared = _frequent(branches, ["template"], share, support).withColumnRenamed("_kept", "_shared")
-        stays = F.coalesce("_own", "_shared", F.lit(False))
-        label = F.when(F.col("_part").isNull(), "").when(stays, F.concat(F.lit("/"), "_part")).otherwise("/*")
+    done = None
+    while True:
+        rows = rows.withColumn("_part", F.get("_parts", F.lit(0)))
+        counted = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
+        branches = rows.groupBy("host", "template", "_part").agg(*counted)
+        shared = branches.groupBy("template", "_part").agg(F.sum("n").alias("_shared"))
+        everywhere = shared.groupBy("template").agg(F.sum("_shared").alias("_all"))
+        totals = branches.groupBy("host", "template").agg(F.sum("labelled").alias("_labelled"), F.sum("blocked").alias("_blocked"))
+        told = (
+            branches.join(totals, ["host", "template"])
+            .join(shared.join(everywhere, "template"), ["template", "_part"])
+            .withColumn("_stays", (F.col("_shared") >= support) | (F.col("_all") >= support) & _differs(z))
+            .select("host", "template", "_part", "_stays", "_all")
+        )
+        left = F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(0)))
+        label = F.when(F.col("_stays"), F.concat(F.lit("/"), "_part")).otherwise("/*")
+        # What is left of a path in a branch of too few pages has no segment that could stay.
+        small = F.col("_all") < support
+        rest = F.when(small, F.expr("repeat('/*', size(_parts) - 1)")).otherwise("")
         rows = (
-            rows.join(own, ["host", "template", "_part"], "left")
-            .join(shared, ["template", "_part"], "left")
-            .withColumn("template", F.concat("template", label))
-            .drop("_own", "_shared", "_part")
+            rows.join(told, ["host", "template", "_part"])
+            .withColumn("template", F.concat("template", label, rest))
+            .withColumn("_parts", F.when(small, F.array().cast("array<string>")).otherwise(left))
+            .drop("_part", "_stays", "_all")
             .checkpoint()
         )
-    tail = F.when(F.size("_parts") > depth, "/**").otherwise("")
-    return rows.withColumn("template", F.concat("template", tail)).drop("_parts")
+        ended = rows.where(F.size("_parts") == 0).drop("_parts")
+        done = ended if done is None else done.unionByName(ended)
+        rows = rows.where(F.size("_parts") > 0)
+        if rows.isEmpty():
+            return done
 
 
-def _frequent(branches: DataFrame, branch: list[str], share: float, support: int) -> DataFrame:
-    """Segments that hold enough of their branch, at most 1/share of them in each."""
-    counts = branches.groupBy(*branch, "_part").agg(F.sum("_n").alias("_n"))
-    totals = counts.groupBy(*branch).agg(F.sum("_n").alias("_all"))
-    enough = (F.col("_n") >= support) & (F.col("_n") >= share * F.col("_all")) & F.col("_part").isNotNull()
-    return counts.join(totals, branch).where(enough).select(*branch, "_part", F.lit(True).alias("_kept"))
+def _differs(z: float) -> Column:
+    """Whether a segment's share of blocked pages, of two or more, differs from that of its sisters."""
+    others = F.col("_labelled") - F.col("labelled")
+    own_share = (F.col("blocked") + 0.5) / (F.col("labelled") + 1)
+    share = (F.col("_blocked") - F.col("blocked") + 0.5) / (others + 1)
+    error = F.sqrt(own_share * (1 - own_share) / (F.col("labelled") + 1) + share * (1 - share) / (others + 1))
+    return (F.col("labelled") >= 2) & (others >= 2) & (F.abs(own_share - share) > z * error)
 
 
 def pooled_purity(stats: DataFrame, prior_weight: float, z: float) -> DataFrame:
@@ -87,7 +104,7 @@ def pooled_purity(stats: DataFrame, prior_weight: float, z: float) -> DataFrame:
     and pooled with their neighbour unless a two-proportion test tells the two
     apart at ``z`` standard errors. The pool's share is smoothed by
     ``prior_weight`` pages of the template's share over all hosts, which is itself
-    smoothed towards the share of all pages.
+    smoothed towards the share of its sisters there, and that one towards the share of all pages.
     """
     stats = stats.withColumn("_parent", F.regexp_replace("template", r"/[^/]*$", ""))
     smoothed = (F.col("blocked") + 0.5) / (F.col("labelled") + 1)
@@ -103,10 +120,14 @@ def pooled_purity(stats: DataFrame, prior_weight: float, z: float) -> DataFrame:
         .withColumn("_blocked", F.sum("blocked").over(pool))
         .withColumn("_labelled", F.sum("labelled").over(pool))
     )
-    everywhere = stats.groupBy("template").agg(F.sum("blocked").alias("_tb"), F.sum("labelled").alias("_tl"))
+    everywhere = stats.groupBy("_parent", "template").agg(F.sum("blocked").alias("_tb"), F.sum("labelled").alias("_tl"))
+    parents = everywhere.groupBy("_parent").agg(F.sum("_tb").alias("_pb"), F.sum("_tl").alias("_pl"))
     overall = stats.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("_rate"))
     rate = F.coalesce(overall.scalar(), F.lit(0.5))
-    priors = everywhere.select("template", ((F.col("_tb") + prior_weight * rate) / (F.col("_tl") + prior_weight)).alias("_prior"))
+    of_sisters = (F.col("_pb") + prior_weight * rate) / (F.col("_pl") + prior_weight)
+    priors = everywhere.join(parents, "_parent").select(
+        "template", ((F.col("_tb") + prior_weight * of_sisters) / (F.col("_tl") + prior_weight)).alias("_prior")
+    )
     return pooled.join(priors, "template").select(
         "host",
         "template",
@@ -117,8 +138,6 @@ def pooled_purity(stats: DataFrame, prior_weight: float, z: float) -> DataFrame:
 def judge_urls(
     pages: DataFrame,
     rules: list[tuple[str, str]],
-    depth: int = 4,
-    share: float = 0.05,
     support: int = 5,
     prior_weight: float = 4.0,
     z: float = 2.0,
@@ -138,7 +157,7 @@ def judge_urls(
         F.count("_best").alias("labelled"),
         F.count(F.when(blocked, 1)).alias("blocked"),
     )
-    templates = path_templates(paths, depth, share, support)
+    templates = path_templates(paths, support, z)
     stats = templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     purity = pooled_purity(stats, prior_weight, z)
     judged = templates.select("host", "path", "template").join(purity, ["host", "template"])
