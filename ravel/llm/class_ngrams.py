@@ -3,9 +3,10 @@
 Words fall into classes; a text's probability is the product of the probabilities of each
 class after the one before and of each word in its class. Classes come from exchange
 clustering: every unit moves to the class that makes the training text most probable, until few
-still move. Frequent words are units of their own, all others share a unit with the words
-of the same ending, so every word has a class and the clustering has a fixed size whatever the
-corpus.
+still move. Frequent words are units of their own, all others start in a unit with the words
+of the same ending, so this step has a fixed size whatever the corpus. Then each of the other words
+chooses its own class by the classes of its neighbours, in a few rounds over the counted pairs of words.
+Only words not met in training keep the class of their ending.
 
 Counts of words and of neighbouring units cover the whole training text. Tasks know the
 counts of frequent words; those of other words are joined, so no common word makes a hot key.
@@ -23,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ravel.session import new_shared_folder
+from ravel.session import checkpoint_folder, checkpointed, new_shared_folder
 
 FREQUENT = 100_000  # words whose counts every task knows
 OWN_UNITS = 1_024  # the most frequent ones, which are units of their own
 ENDINGS = 511
 CLASSES = 64
+ROUNDS = 4  # in which words choose their class, unless few move before
 UNITS = 1 + OWN_UNITS + ENDINGS
 END = b""  # stands for the end of a text; no word is empty
 ADDED = 0.1
@@ -154,13 +156,95 @@ def smoothed_transitions(joint: np.ndarray, discount: float = 0.75) -> np.ndarra
     return np.where(before > 0, seen / np.maximum(before, 1), share)
 
 
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """``before, after, n``: how often each word follows each other one, ends of texts included."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[tuple[bytes, bytes]] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                words = [END, *words_of(text.as_py()), END]
+                seen.update(zip(words, words[1:]))
+                if len(seen) > 500_000:
+                    yield counted(seen)
+                    seen = Counter()
+        yield counted(seen)
+
+    def counted(seen: Counter[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        columns = [pa.array([pair[i] for pair in seen], pa.binary()) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(seen.values(), pa.int64())], ["before", "after", "n"])
+
+    partial = texts.select("text").mapInArrow(count, "before binary, after binary, n bigint")
+    words = [F.col(c).cast("string").alias(c) for c in ("before", "after")]
+    return partial.groupBy(*words).agg(F.sum("n").alias("n"))
+
+
+def _neighbours(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``word, side, class, n``: how often words of each class stand after (side 0) and before (side 1) a word."""
+    # Frequent words are sent to all tasks, so that none of them makes a hot key.
+    top = F.broadcast(classes.where("frequent").select(F.col("word").alias("other"), F.col("class").alias("known")))
+    rare = classes.where(~F.col("frequent")).select(F.col("word").alias("other"), "class")
+    counted = []
+    for side, word, other in ((0, "before", "after"), (1, "after", "before")):
+        rows = pairs.select(F.col(word).alias("word"), F.col(other).alias("other"), "n").join(top, "other", "left")
+        found = rows.where("known is not null").select("word", F.col("known").alias("class"), "n")
+        looked_up = rows.where("known is null").join(rare, "other").select("word", "class", "n")
+        both = found.unionByName(looked_up).groupBy("word", "class").agg(F.sum("n").alias("n"))
+        counted.append(both.withColumn("side", F.lit(side)))
+    return counted[0].unionByName(counted[1])
+
+
+def choose_classes(pairs: DataFrame, classes: DataFrame, fixed: dict[bytes, int], rounds: int = ROUNDS) -> tuple[DataFrame, np.ndarray]:
+    """``classes`` after every word not in ``fixed`` chose its own, and the counts of neighbouring classes.
+
+    ``classes`` has ``word, n, frequent, class``. All words of a round choose at once, by the likelihood of the
+    training text under the class counts of the round before.
+    """
+    entries = F.collect_list(F.struct((F.col("side") * CLASSES + F.col("class")).alias("at"), F.col("n").alias("times")))
+    for done in range(rounds + 1):
+        around = _neighbours(pairs, classes).groupBy("word").agg(entries.alias("around"))
+        rows = checkpointed(classes.join(around, "word"))
+        following = rows.select(F.col("class").alias("of"), F.inline("around")).where(F.col("at") < CLASSES)
+        joint = np.zeros((CLASSES, CLASSES))
+        for row in following.groupBy("of", "at").agg(F.sum("times").alias("n")).collect():
+            joint[row["of"], row["at"]] = row["n"]
+        if done == rounds:
+            break
+        transitions = np.log(smoothed_transitions(joint))
+        shares = transitions - np.log(joint.sum(axis=0) + 1)  # of a word in its class, but for its own count
+        gains = np.concatenate([transitions.T, shares])  # by neighbour's side and class, for each own class
+        gains[:, 0] = -1e9  # the end of a text has its class to itself
+
+        def choose(batches: Iterator[pa.RecordBatch], gains: np.ndarray = gains) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                around = batch.column("around")
+                lengths = np.diff(around.offsets.to_numpy())
+                flat = around.flatten()
+                counts = np.zeros((batch.num_rows, 2 * CLASSES))
+                counts[np.repeat(np.arange(batch.num_rows), lengths), flat.field("at").to_numpy()] = flat.field("times").to_numpy()
+                chosen = (counts @ gains).argmax(axis=1)
+                old = batch.column("class").to_numpy()
+                kept = np.array([w.encode() in fixed for w in batch.column("word").to_pylist()], bool)
+                new = pa.array(np.where(kept, old, chosen), pa.int32())
+                columns = [batch.column(c) for c in ("word", "n", "frequent", "class")]
+                yield pa.RecordBatch.from_arrays([*columns, new], ["word", "n", "frequent", "old", "class"])
+
+        schema = "word string, n bigint, frequent boolean, old int, class int"
+        chosen = checkpointed(rows.mapInArrow(choose, schema))
+        moved, words = chosen.agg(F.count_if(F.col("old") != F.col("class")), F.count("*")).first()
+        if moved * 100 < words:
+            break  # with the classes that were counted
+        classes = chosen.drop("old")
+    return classes, joint
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """What every task needs: frequent words with their counts, unit classes and log10 probabilities."""
+    """What every task needs: frequent words with their counts and classes, classes of endings, log10 probabilities."""
 
     index: dict[bytes, int]
     counts: np.ndarray
-    labels: np.ndarray
+    labels: np.ndarray  # of the frequent words, then of the endings
     transitions: np.ndarray
     class_sizes: np.ndarray  # log10 of each class's smoothed number of tokens
     tokens: int
@@ -168,7 +252,8 @@ class ClassModel:
 
 
 def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of the ``text`` column and the table of all word counts, which scoring joins."""
+    """The model of the ``text`` column and the table of all words' counts and classes, which scoring joins."""
+    checkpoint_folder(texts.sparkSession)
     folder = new_shared_folder(texts.sparkSession, "word-counts")
     word_counts(texts).write.parquet(folder)
     counts = texts.sparkSession.read.parquet(folder)
@@ -180,25 +265,30 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     labels = exchange_classes(pairs)
     member = np.eye(CLASSES)[labels]
     joint = member.T @ pairs @ member
-    transitions = np.log10(smoothed_transitions(joint))
+    index = {w: i for i, w in enumerate(words)}
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [units[w] if w in units else ending_unit(w) for w in batch.column("word").cast(pa.binary()).to_pylist()]
-            distinct_words = np.bincount(labels[np.array(found, np.int64)], minlength=CLASSES)
-            yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(distinct_words)], ["class", "n"])
-
+            found = batch.column("word").cast(pa.binary()).to_pylist()
+            own = labels[np.array([units[w] if w in units else ending_unit(w) for w in found], np.int64)]
+            columns = [*batch.columns, pa.array([w in index for w in found], pa.bool_()), pa.array(own, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "frequent", "class"])
+
+    classes = checkpointed(counts.select("word", "n").mapInArrow(classify, "word string, n bigint, frequent boolean, class int"))
+    if distinct > len(units):
+        classes, joint = choose_classes(checkpointed(word_pairs(texts)), classes, units)
+    transitions = np.log10(smoothed_transitions(joint))
     members = np.zeros(CLASSES)
-    for row in counts.select("word").mapInArrow(classify, "class int, n bigint").groupBy("class").agg(F.sum("n").alias("n")).collect():
+    for row in classes.groupBy("class").agg(F.count("*").alias("n")).collect():
         members[row["class"]] = row["n"]
     sizes = np.log10(joint.sum(axis=0) + ADDED * (members + 1))
-    index = {w: i for i, w in enumerate(words)}
-    unit_labels = np.array([labels[units[w] if w in units else ending_unit(w)] for w in words], np.int64)
+    chosen = {r.word.encode(): r["class"] for r in classes.where("frequent").select("word", "class").collect()}
+    word_labels = np.array([chosen[w] for w in words], np.int64)
     model = ClassModel(
-        index, np.array([r.n for r in top], float), np.concatenate([unit_labels, labels[1 + OWN_UNITS :]]),
+        index, np.array([r.n for r in top], float), np.concatenate([word_labels, labels[1 + OWN_UNITS :]]),
         transitions, sizes, tokens or 0, distinct,
     )
-    return model, counts
+    return model, classes.select("word", "n", "class")
 
 
 def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -227,32 +317,59 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> D
                 if rare:
                     at[:-1][at[:-1] < 0] = [n_frequent + ending_unit(w) - 1 - OWN_UNITS for w in rare]
                 classes = np.where(at < 0, end, model.labels[at])
-                path = model.transitions[np.r_[end, classes[:-1]], classes] - model.class_sizes[classes]
-                rows.append((len(at), len(frequent), known[frequent].sum(), path.sum(), rare))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
+                places = [{"at": i, "word": w} for i, w in zip((i for i, f in enumerate(found) if f < 0), rare)]
+                rows.append((len(at), len(frequent), known[frequent].sum(), classes.astype(np.uint8).tobytes(), places))
+            place = pa.struct([("at", pa.int32()), ("word", pa.binary())])
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(place))
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
-    names = ["doc_id", "n_tokens", "n_frequent", "counts", "path", "rare"]
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        end = model.labels[model.index[END]] if END in model.index else 0
+        for batch in batches:
+            paths = []
+            for classes, places in zip(batch.column("classes"), batch.column("places")):
+                own = np.frombuffer(classes.as_py(), np.uint8).astype(np.int64)
+                for place in places.as_py() or ():
+                    own[place["at"]] = place["class"]
+                paths.append((model.transitions[np.r_[end, own[:-1]], own] - model.class_sizes[own]).sum())
+            columns = [*(batch.column(n) for n in kept), pa.array(paths, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "path"])
+
+    names = ["doc_id", "n_tokens", "n_frequent", "counts", "classes", "rare"]
+    kept = ["doc_id", "n_tokens", "n_known", "counted"]
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens bigint, n_frequent bigint, counts double, path double, rare array<binary>"
+    schema = f"doc_id {id_type}, n_tokens bigint, n_frequent bigint, counts double, classes binary, rare array<struct<at:int,word:binary>>"
     folder = new_shared_folder(spark, "text-scores")
     read_once = documents.select("doc_id", "text").mapInArrow(read, schema)
     read_once.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     texts = spark.read.parquet(folder)
-    rare = texts.select("row", F.explode("rare").alias("word")).withColumn("word", F.col("word").cast("string"))
+    rare = texts.select("row", F.inline("rare")).withColumn("word", F.col("word").cast("string"))
     looked_up = (
         rare.join(counts, "word", "left")
         .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_counts"), F.count("n").alias("n_rare"))
+        .agg(
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_counts"),
+            F.count("n").alias("n_rare"),
+            F.collect_list(F.when(F.col("class").isNotNull(), F.struct("at", "class"))).alias("places"),
+        )
     )
-    counted = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
-    smoothed = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return texts.drop("rare").join(looked_up, "row", "left").select(
+    joined = texts.drop("rare").join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (counted - F.col("n_tokens") * smoothed).alias("base_score"),
-        (counted + F.col("path")).alias("score"),
+        (F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))).alias("counted"),
+        "classes",
+        "places",
+    )
+    scored = joined.mapInArrow(follow, f"doc_id {id_type}, n_tokens bigint, n_known bigint, counted double, path double")
+    smoothed = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
+    return scored.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("counted") - F.col("n_tokens") * smoothed).alias("base_score"),
+        (F.col("counted") + F.col("path")).alias("score"),
     )
