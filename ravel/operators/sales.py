@@ -19,12 +19,13 @@ from ravel.operators.ranking import top_k
 
 
 def _total(amount: str = "amount") -> Column:
-    return F.sum(amount).alias("total")
+    """Exact sum; null if it has more than 26 whole digits."""
+    return F.try_sum(amount).try_cast("decimal(28,2)").alias("total")
 
 
 def _mean(amount: Column) -> Column:
     """Mean of an exact decimal column: exact sum, one division in double."""
-    return (F.sum(amount).cast("double") / F.count(amount)).alias("average")
+    return (F.try_sum(amount).cast("double") / F.count(amount)).alias("average")
 
 
 def sales_by_category(purchases: DataFrame) -> DataFrame:
@@ -37,12 +38,12 @@ def highest_sale_per_store(purchases: DataFrame, floor: float | None = None) ->
 
     The true maximum is reported, so a store with only refunds reports its
     largest refund. ``floor=0`` reports ``greatest(max, 0)`` instead, as a
-    running maximum that starts at zero would.
+    running maximum that starts at zero would. A maximum of more than 16 whole digits is null.
     """
     highest = F.max("amount")
     if floor is not None:
-        highest = F.greatest(highest, F.lit(floor).cast("decimal(18,2)"))
-    return purchases.groupBy("store").agg(highest.cast("decimal(18,2)").alias("highest"))
+        highest = F.greatest(highest, F.lit(floor).cast("decimal(38,2)"))
+    return purchases.groupBy("store").agg(highest.try_cast("decimal(18,2)").alias("highest"))
 
 
 def sales_totals(purchases: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def average_sale_by_weekday(
             d = shift_month_ahead(d)
     amount = F.col("amount")
     if truncate:
-        amount = amount.cast("bigint").cast("decimal(18,0)")
+        amount = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
     dated = purchases.where(F.col("sale_date").isNotNull())
     return dated.groupBy(F.dayofweek(d).alias("weekday")).agg(_mean(amount))
 
@@ -153,8 +154,8 @@ def approx_sale_amount_quantiles_by_store(
         .select(
             "store",
             "n_sales",
-            F.get("q", 0).cast("decimal(18,2)").alias("p50"),
-            F.get("q", 1).cast("decimal(18,2)").alias("p90"),
+            F.get("q", 0).try_cast("decimal(18,2)").alias("p50"),
+            F.get("q", 1).try_cast("decimal(18,2)").alias("p90"),
         )
     )
 
@@ -166,10 +167,10 @@ def sales_rollup_store_category(purchases: DataFrame) -> DataFrame:
     expands only those groups, not the raw lines.
     """
     pairs = purchases.groupBy("store", "category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("t")
+        F.count(F.lit(1)).alias("n"), F.try_sum("amount").alias("t")
     )
     return pairs.rollup("store", "category").agg(
-        F.sum("n").alias("n_sales"), F.sum("t").cast("decimal(28,2)").alias("total")
+        F.sum("n").alias("n_sales"), F.try_sum("t").try_cast("decimal(28,2)").alias("total")
     )
 
 

@@ -137,7 +137,7 @@ valid_purchases AS (
            CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) END AS sale_date,
            f[2] AS sale_time, f[3] AS store, f[4] AS category,
-           CAST(f[5] AS DECIMAL(18,2)) AS amount, f[6] AS payment
+           TRY_CAST(f[5] AS DECIMAL(38,2)) AS amount, f[6] AS payment
     FROM purchase_fields
     WHERE len(f) = 6 AND regexp_full_match(f[5], '-?[0-9]+(\.[0-9]{1,2})?')
 )
@@ -160,12 +160,12 @@ SELECT category, CAST(sum(amount) AS DECIMAL(28,2)) AS total FROM valid_purchase
 
 HIGHEST_SALE_PER_STORE_SQL = f"""
 WITH {VALID_PURCHASES_CTE}
-SELECT store, max(amount) AS highest FROM valid_purchases GROUP BY store
+SELECT store, TRY_CAST(max(amount) AS DECIMAL(18,2)) AS highest FROM valid_purchases GROUP BY store
 """
 
 HIGHEST_SALE_PER_STORE_FLOORED_SQL = f"""
 WITH {VALID_PURCHASES_CTE}
-SELECT store, CAST(greatest(max(amount), 0) AS DECIMAL(18,2)) AS highest
+SELECT store, TRY_CAST(greatest(max(amount), 0) AS DECIMAL(18,2)) AS highest
 FROM valid_purchases GROUP BY store
 """
 

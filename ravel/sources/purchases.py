@@ -61,7 +61,7 @@ def _typed(classified: DataFrame) -> DataFrame:
         F.get(f, 1).alias("sale_time"),
         F.get(f, 2).alias("store"),
         F.get(f, 3).alias("category"),
-        F.get(f, 4).try_cast("decimal(18,2)").alias("amount"),
+        F.get(f, 4).try_cast("decimal(38,2)").alias("amount"),
         F.get(f, 5).alias("payment"),
     )
 
@@ -70,8 +70,8 @@ def valid_purchases(lines: DataFrame, header: bool = False, strict: bool = False
     """Typed purchase records of the valid lines.
 
     Columns: ``line_no`` (when the input has it), ``sale_date`` date,
-    ``sale_time``, ``store``, ``category`` strings, ``amount`` decimal(18,2)
-    and ``payment`` string. Repeated lines are all kept. ``header`` drops
+    ``sale_time``, ``store``, ``category`` strings, ``amount`` decimal(38,2)
+    and ``payment`` string. An amount of more than 36 whole digits is null. Repeated lines are all kept. ``header`` drops
     lines equal to the first line; ``strict`` fails the job on a six-field
     line whose amount is not a numeral instead of rejecting the line.
     """
@@ -100,9 +100,10 @@ def purchase_text_lines(purchases: DataFrame) -> DataFrame:
     """Render typed purchases back as clean six-field tab-separated ``line`` text.
 
     The date is written ``yyyy-MM-dd`` (empty when null) and the amount with
-    exactly two decimals, so that parsing the lines again gives the same records.
+    exactly two decimals, so that parsing the lines again gives the same records. A null
+    amount is an empty field.
     """
-    amount = F.col("amount").cast("decimal(18,2)").cast("string")
+    amount = F.coalesce(F.col("amount").cast("decimal(38,2)").cast("string"), F.lit(""))
     return purchases.select(
         F.concat_ws(
             "\t",

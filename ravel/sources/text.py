@@ -52,8 +52,6 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
         return F.coalesce(F.array_join(col.cast("array<string>"), ","), F.lit(""))
     if isinstance(dtype, T.DateType):
         return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit(""))
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.coalesce(F.date_format(col, "yyyy-MM-dd HH:mm:ss"), F.lit(""))
     return F.coalesce(col.cast("string"), F.lit(""))
 
 

@@ -89,7 +89,7 @@ def start_stream_sales_by_store(
     lines. Each keeps its progress under ``checkpoint_root``.
     """
     totals = valid_purchases(lines).groupBy("store").agg(
-        F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("total")
+        F.count(F.lit(1)).alias("n_sales"), F.try_sum("amount").alias("total")
     )
     return [
         _start_running(
@@ -130,31 +130,32 @@ def read_running_table(
     log partitions after the snapshot's last batch are read, so the cost stays
     that of the snapshot plus the recent batches however long the stream runs.
     """
-    log = spark.read.parquet(output_path)
-    if snapshot_path is not None:
-        snapshot = spark.read.parquet(snapshot_path)
-        upto = snapshot.agg(F.max("batch_id")).first()[0]
-        if upto is not None:
-            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
-    newest = latest_versions(log, key, ["batch_id"])
+    newest = latest_versions(_changes(spark, output_path, snapshot_path), key, ["batch_id"])
     return newest.drop("batch_id")
 
 
+def _changes(spark: SparkSession, output_path: str, snapshot_path: str | None) -> DataFrame:
+    """The rows of a snapshot and of the log partitions after its last batch; the whole log without one."""
+    log = spark.read.parquet(output_path)
+    if snapshot_path is None:
+        return log
+    snapshot = spark.read.parquet(snapshot_path)
+    upto = snapshot.agg(F.max("batch_id")).first()[0]
+    return log if upto is None else snapshot.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+
+
 def compact_running_table(
     spark: SparkSession, output_path: str, key: str, snapshot_out: str, snapshot_path: str | None = None
 ) -> DataFrame:
     """Write the newest row of every key, with its ``batch_id``, to the new folder ``snapshot_out``.
 
-    Starts from the previous ``snapshot_path`` when given. The stream keeps
+    With the previous ``snapshot_path``, only later batches are read, so older ones may be gone. The stream keeps
     appending to its log meanwhile; readers pass the new snapshot to
     :func:`read_running_table`, which then skips every batch the snapshot
     covers. Nothing is deleted: expiring old log partitions is left to the
     table's retention policy.
     """
-    log = spark.read.parquet(output_path)
-    if snapshot_path is not None:
-        log = spark.read.parquet(snapshot_path).unionByName(log)
-    latest_versions(log, key, ["batch_id"]).write.mode("errorifexists").parquet(snapshot_out)
+    latest_versions(_changes(spark, output_path, snapshot_path), key, ["batch_id"]).write.mode("errorifexists").parquet(snapshot_out)
     return spark.read.parquet(snapshot_out)
 
 

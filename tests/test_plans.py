@@ -4,33 +4,26 @@ from __future__ import annotations
 
 import pytest
 
+from ravel.cli import jobs
 from ravel.operators.weblog import requests_per_hour
 from ravel.plans import forum, sales, text, weblog
 from ravel.plans.tables import Tables
 from ravel.sources.access_log import valid_requests
 from ravel.sources.text import write_text
 
-BATCH_MODULES = [sales, weblog, text, forum]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 ITERATIVE = {"thread_roots_resolved", "study_group_components"}
 
 
 def _jobs():
-    for m in BATCH_MODULES:
-        for name in sorted(dir(m)):
-            fn = getattr(m, name)
-            if (
-                callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == m.__name__
-                and name not in {"export_purchases", "merge_into_table"} | ITERATIVE
-            ):
-                yield name, fn
+    return [(name, fn) for name, (fn, _) in sorted(jobs().items()) if name not in ITERATIVE]
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name,fn", list(_jobs()), ids=[n for n, _ in _jobs()])
+@pytest.mark.parametrize("name,fn", _jobs(), ids=[n for n, _ in _jobs()])
 def test_no_python_evaluation(spark, sf001, name, fn):
     plan = plan_text(fn(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES), plan
@@ -62,6 +55,17 @@ def test_text_output_has_one_line_per_row(spark, scratch):
     assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["a\\tb\tc\\r\\nd", "e\t"]
 
 
+def test_text_output_keeps_times_in_any_zone(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2013-03-10 02:30:00.5' AS t UNION ALL SELECT TIMESTAMP_NTZ '2013-03-10 02:30:00'")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_text(times, f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["2013-03-10 02:30:00", "2013-03-10 02:30:00.5"]
+
+
 def test_hours_are_kept_when_clocks_change(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     lines = [f'h - - [10/Mar/2013:0{h}:30:00 +0000] "GET /a HTTP/1.1" 200 1' for h in range(1, 5)]

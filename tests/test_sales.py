@@ -202,3 +202,21 @@ def test_quantile_ranks_are_within_one_percent(spark, request, which):
             # Positions the value occupies, 1-based, are below+1 .. upto.
             slack = 0.01 * r.n + 1
             assert below + 1 - slack <= q * r.n <= upto + slack, (r.store, q)
+
+
+def test_wide_amounts_count_everywhere(spark):
+    wide, long = "12345678901234567.00", "0" * 60 + "12.5"
+    amounts = [wide, "-0.01", long, "9" * 37]
+    got = valid_purchases(lines(spark, [f"2012-01-01\t09:00\tReno\tToys\t{a}\tCash" for a in amounts]))
+    assert [r.amount for r in got.orderBy("line_no").collect()] == [Decimal(wide), Decimal("-0.01"), Decimal("12.50"), None]
+    assert sales.sales_totals(got).first().total == Decimal("12345678901234579.49")
+    assert sales.average_sale_by_weekday(got, truncate=True).first().average == pytest.approx(12345678901234579 / 3)
+    written = [r.line for r in purchase_text_lines(got).collect()]
+    assert all(line.count("\t") == 5 for line in written) and any(f"\t{wide}\t" in line for line in written)
+
+
+def test_sums_beyond_their_type_are_null(spark):
+    got = valid_purchases(lines(spark, [f"2012-01-01\t09:00\tReno\tToys\t{'9' * 36}\tCash"] * 12))
+    assert sales.sales_totals(got).first() == (12, None)
+    assert sales.sales_rollup_store_category(got).where("store IS NULL").first().total is None
+    assert sales.highest_sale_per_store(got).first().highest is None

@@ -117,3 +117,8 @@ def test_compacted_snapshot_reads_like_the_whole_log(spark, scratch):
     snap2 = compact_running_table(spark, log, "store", f"{scratch}/snap2", snapshot_path=f"{scratch}/snap1")
     assert state(snap2.drop("batch_id")) == whole
     assert state(read_running_table(spark, log, "store", snapshot_path=f"{scratch}/snap2")) == whole
+
+    # A log from which retention removed what the first snapshot covers.
+    spark.read.parquet(log).where("batch_id > 1").write.partitionBy("batch_id").parquet(f"{scratch}/recent")
+    snap3 = compact_running_table(spark, f"{scratch}/recent", "store", f"{scratch}/snap3", snapshot_path=f"{scratch}/snap1")
+    assert state(snap3.drop("batch_id")) == whole
