@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ravel.llm import (
+    centroid_clustering,
     class_ngrams,
     decontamination,
     hamming_search,
+    importance_resampling,
     mixing,
     near_duplicates,
     quality,
     repeated_text,
     secrets,
+    token_counts,
     token_records,
     url_templates,
 )
@@ -35,6 +38,7 @@ URL_RULES = [
 ]
 SOURCE_WEIGHTS = [1, 2, 3]
 MAX_REPEATS = 3
+CONTEXT_TOKENS = 1024  # a longer text does not fit a training example
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -166,3 +170,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(patterns), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark: ``doc_id, n_features, weight, score, rank``."""
+    checkpoint_folder(spark)
+    return importance_resampling.draw_like(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, counted into a new cache: ``doc_id, n_bytes, n_tokens, over_limit``."""
+    counted = token_counts.count_tokens(table(spark, folder, "documents"), new_shared_folder(spark, "token-counts"), tokenizer_file())
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of embeddings: ``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``."""
+    checkpoint_folder(spark)
+    return centroid_clustering.cluster_vectors(table(spark, folder, "embeddings"))

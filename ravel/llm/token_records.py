@@ -22,7 +22,7 @@ import re
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -47,24 +47,47 @@ _CHUNK = re.compile(
 )
 
 
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+_LONG = 40  # characters from which a chunk is hardly met again
+
+# Byte-level tokenizers write every byte as a visible character: itself, or the next one free from U+0100 on.
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_VISIBLE = dict(zip((b for b in range(0x100) if b not in _SHOWN), range(0x100, 0x200)))
+
+
 def masked_checksum(data: bytes) -> int:
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+class _Remembered(dict):
+    """Token ids by chunk. A missing one is taken from the ``older`` ones or encoded."""
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]) -> None:
+        self.encode, self.older = encode, older
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk) or self.encode(chunk)
+        if len(chunk) <= _LONG:
+            self[chunk] = ids
+        return ids
+
+
 class ChunkEncoder:
     """Token ids of texts, as bytes.
 
     A byte-level tokenizer never joins text across the start of a word or between letters
     and punctuation, so a text's ids are those of such chunks one after the other. Chunks
-    met lately are remembered and not encoded again. Texts that hold a special token, and
-    all texts of other kinds of tokenizers, are encoded whole.
+    met lately are remembered, unless they are long, and not encoded again; plain words go straight
+    to the tokenizer's model. Texts that hold a special token, and all texts of other kinds of
+    tokenizers, are encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 120_000) -> None:
+    def __init__(self, tokenizer_file: str, remembered: int = 200_000) -> None:
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.code = "H" if self.width == 2 else "I"
         before = spec.get("pre_tokenizer") or {}
@@ -76,25 +99,21 @@ class ChunkEncoder:
         )
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = _Remembered(self._encode, {})
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.code, e.ids).tobytes() for e in encoded]
+    def _encode(self, text: str) -> bytes:
+        if self.by_chunk and _WORD.fullmatch(text):
+            shown = text.replace(" ", "\u0120") if text.isascii() else text.encode().decode("latin-1").translate(_VISIBLE)
+            return array(self.code, [t.id for t in self.model.tokenize(shown)]).tobytes()
+        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self.code, encoded[0].ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not self.by_chunk or any(s in text for s in self.special):
-            return self._encode([text])[0]
-        chunks = _CHUNK.findall(text)
-        missing = set(chunks).difference(self.known)
+            return self._encode(text)
         if len(self.known) > self.remembered:
-            self.known, self.older, missing = {}, self.known, set(chunks)
-        self.known.update((c, self.older[c]) for c in missing if c in self.older)
-        new = [c for c in missing if c not in self.older]
-        for i in range(0, len(new), 1000):
-            self.known.update(zip(new[i : i + 1000], self._encode(new[i : i + 1000]), strict=True))
-        return b"".join(map(self.known.__getitem__, chunks))
+            self.known = _Remembered(self._encode, dict(self.known))
+        return b"".join(map(self.known.__getitem__, _CHUNK.findall(text)))
 
 
 @cache
