@@ -15,16 +15,16 @@ from __future__ import annotations
 
 import hashlib
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ravel.llm.hashing import Stretches
 from ravel.operators.ranking import running
+from ravel.session import checkpointed
 
 BUCKETS = 10_000
 BLOCK_BYTES = 1 << 20  # of text whose features share a table; a longer text has a table of its own
@@ -43,41 +43,39 @@ class FeatureTable:
     def __init__(self, texts: list[str | None]) -> None:
         words = [(text or "").encode().translate(_FOLD).split() for text in texts]
         self.n_words = np.array([len(w) for w in words], np.int64)
-        self.data = b"\n".join(b" ".join(w) for w in words if w)
-        gaps = np.frombuffer(self.data, np.uint8)
+        data = b"\n".join(b" ".join(w) for w in words if w)
+        gaps = np.frombuffer(data, np.uint8)
         gaps = np.flatnonzero((gaps == 32) | (gaps == 10))
-        starts, ends = np.r_[0, gaps + 1], np.r_[gaps, len(self.data)]
-        if not self.data:
+        starts, ends = np.r_[0, gaps + 1], np.r_[gaps, len(data)]
+        if not data:
             starts = ends = np.empty(0, np.int64)
         # Each word is followed by its pair with the next one, unless it ends its text.
         last = np.zeros(len(starts), bool)
         last[np.cumsum(self.n_words[self.n_words > 0]) - 1] = True
         paired = np.flatnonzero(~last)
         order = np.argsort(np.r_[np.arange(len(starts)) * 2, paired * 2 + 1], kind="stable")
-        self.starts = np.r_[starts, starts[paired]][order]
-        self.ends = np.r_[ends, ends[paired + 1]][order]
+        starts, ends = np.r_[starts, starts[paired]][order], np.r_[ends, ends[paired + 1]][order]
         self.sizes = np.maximum(2 * self.n_words - 1, 0)
-        self._intern()
+        self._intern(Stretches(data, starts, ends))
 
-    def _intern(self) -> None:
-        features = [self.data[a:b] for a, b in zip(self.starts.tolist(), self.ends.tolist())]
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, features), np.uint64, len(features))
-        capacity = 1 << max(4, (2 * len(features)).bit_length())
+    def _intern(self, features: Stretches) -> None:
+        keys = features.xxhash64()
+        capacity = 1 << max(4, (2 * len(keys)).bit_length())
         owner = np.full(capacity, -1, np.int64)  # the occurrence that took the slot
         self.slots = (keys & np.uint64(capacity - 1)).astype(np.int64)
-        open_ = np.arange(len(features))
+        open_ = np.arange(len(keys))
         while len(open_):
             at = self.slots[open_]
             free = owner[at] < 0
             owner[at[free]] = open_[free]  # of several occurrences, one takes the slot
             held = owner[at]
             same = keys[held] == keys[open_]
-            same[same] = [features[a] == features[b] for a, b in zip(held[same].tolist(), open_[same].tolist())]
+            same[same] = features.equal(held[same], open_[same])
             open_ = open_[~same]
             self.slots[open_] = (self.slots[open_] + 1) & (capacity - 1)
         taken = np.flatnonzero(owner >= 0)
         self.buckets = np.zeros(capacity, np.int64)
-        self.buckets[taken] = [zlib.crc32(features[i]) % BUCKETS for i in owner[taken].tolist()]
+        self.buckets[taken] = features.crc32(owner[taken])[owner[taken]] % BUCKETS
         self.counts = np.bincount(self.slots, minlength=capacity)
 
     def bucket_counts(self) -> np.ndarray:
@@ -165,6 +163,7 @@ def draw_like(documents: DataFrame, target: DataFrame, percent: int = 25, min_wo
     scored = resampling_scores(documents, gains, seed).withColumn(
         "drawable", F.col("score").isNotNull() & (F.col("n_words") >= min_words)
     )
+    scored = checkpointed(scored)  # or sorting would score all texts twice
     order = [F.desc("drawable"), F.desc("score"), F.asc("doc_id")]
     numbered = running(scored, order, F.lit(1), "place")
     drawn = numbered.agg(F.count_if("drawable")).first()[0] * percent // 100

@@ -11,9 +11,11 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ravel.llm import centroid_clustering, importance_resampling, token_counts
+from ravel.llm.hashing import Stretches
 
 TEXTS = "doc_id bigint, text string, score string, rank string, digest string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -70,12 +72,25 @@ def test_drawn_documents_match_the_plain_formula(spark, documents, texts):
 
 
 def test_features_that_share_a_slot_stay_apart(monkeypatch):
-    monkeypatch.setattr(importance_resampling.xxhash, "xxh64_intdigest", lambda feature: len(feature) % 2)
+    monkeypatch.setattr(Stretches, "xxhash64", lambda features: (features.sizes % 2).astype(np.uint64))
     table = importance_resampling.FeatureTable(["a b a c", None, "b a"])
     assert sorted(table.counts[table.counts > 0].tolist()) == [1, 1, 1, 2, 2, 3]  # a b, a c, c, b, b a, a
     assert table.sizes.tolist() == [7, 0, 3]
 
 
+def test_stretches_hash_like_the_libraries():
+    data = random.Random(4).randbytes(3000)
+    starts = np.arange(0, 2900)
+    ends = starts + np.arange(2900) % 70
+    stretches, all_ = Stretches(data, starts, ends), np.arange(2900)
+    pieces = [data[a:b] for a, b in zip(starts, ends)]
+    assert stretches.xxhash64().tolist() == [xxhash.xxh64_intdigest(p) for p in pieces]
+    assert stretches.crc32(all_).tolist() == [zlib.crc32(p) for p in pieces]
+    twice = Stretches(data * 2, np.r_[starts, starts + 3000], np.r_[ends, ends + 3000])
+    assert twice.equal(all_, all_ + 2900).all()
+    assert twice.equal(all_[:-70], all_[:-70] + 70).tolist() == [a == b for a, b in zip(pieces, pieces[70:])]
+
+
 def folder(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
