@@ -5,11 +5,13 @@ class after the one before and of each word in its class. Classes come from exch
 clustering: every unit moves to the class that makes the training text most probable, until few
 still move. Frequent words are units of their own, all others start in a unit with the words
 of the same ending, so this step has a fixed size whatever the corpus. Then each of the other words
-chooses its own class by the classes of its neighbours, in a few rounds over the counted pairs of words.
-Only words not met in training keep the class of their ending.
+chooses its own class by the classes of its neighbours: frequent words in a few rounds, the rest once
+these are settled. Only words not met in training keep the class of their ending.
 
-Counts of words and of neighbouring units cover the whole training text. Tasks know the
-counts of frequent words; those of other words are joined, so no common word makes a hot key.
+Counts of words and of neighbouring classes cover the whole training text. Tasks know the frequent
+words, so texts are read as their numbers after the first count, and only how often a word stands next to
+each class is shuffled, never pairs of words. Counts of other words are joined, so no common word makes a
+hot key.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ FREQUENT = 100_000  # words whose counts every task knows
 OWN_UNITS = 1_024  # the most frequent ones, which are units of their own
 ENDINGS = 511
 CLASSES = 64
-ROUNDS = 4  # in which words choose their class, unless few move before
+ROUNDS = 4  # in which frequent words choose their class, unless few move before
 UNITS = 1 + OWN_UNITS + ENDINGS
 END = b""  # stands for the end of a text; no word is empty
 ADDED = 0.1
@@ -69,26 +71,45 @@ def _counted(seen: Counter[bytes]) -> pa.RecordBatch:
     )
 
 
-def unit_pairs(texts: DataFrame, units: dict[bytes, int]) -> np.ndarray:
-    """How often each unit follows each other one, as a matrix of fixed size."""
+def numbered_words(texts: DataFrame, index: dict[bytes, int]) -> DataFrame:
+    """``chain``: the texts as 32-bit numbers, ends included. Words beyond ``index`` have the number of their ending after it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(UNITS * UNITS, np.int64)
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beyond = len(index) - 1 - OWN_UNITS
         for batch in batches:
-            line = [0]
+            chains = []
             for text in batch.column("text"):
-                line += [units[w] if w in units else ending_unit(w) for w in words_of(text.as_py())]
-                line.append(0)
-            chain = np.array(line)
-            pairs += np.bincount(chain[:-1] * UNITS + chain[1:], minlength=UNITS * UNITS)
+                words = words_of(text.as_py())
+                found = [index[w] if w in index else beyond + ending_unit(w) for w in words]
+                chains.append(np.array([*found, index[END]], np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(chains, pa.binary())], ["chain"])
+
+    return texts.select("text").mapInArrow(number, "chain binary")
+
+
+def _chains(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[np.ndarray]:
+    """The words of each batch in one row, each text between two ends."""
+    for batch in batches:
+        if batch.num_rows:
+            yield np.concatenate([[end], np.frombuffer(b"".join(batch.column("chain").to_pylist()), np.int32)])
+
+
+def pair_counts(chains: DataFrame, groups: np.ndarray, size: int, end: int) -> np.ndarray:
+    """How often each group follows each other one, as a matrix of fixed ``size``; ``groups`` holds the group of each word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(size * size, np.int64)
+        for chain in _chains(batches, end):
+            line = groups[chain]
+            pairs += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
         at = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(pairs[at], pa.int64())], ["pair", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    table = counted.toArrow()
-    matrix = np.zeros(UNITS * UNITS)
+    counted = chains.mapInArrow(count, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    table = counted.toArrow()  # a row for each pair of groups at most
+    matrix = np.zeros(size * size)
     matrix[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return matrix.reshape(UNITS, UNITS)
+    return matrix.reshape(size, size)
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -156,86 +177,137 @@ def smoothed_transitions(joint: np.ndarray, discount: float = 0.75) -> np.ndarra
     return np.where(before > 0, seen / np.maximum(before, 1), share)
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """``before, after, n``: how often each word follows each other one, ends of texts included."""
+def _class_gains(joint: np.ndarray) -> np.ndarray:
+    """What a neighbour of each class speaks for each class of a word.
+
+    Rows are the classes after the word, those before it, and both again for neighbours that have only the
+    class of their ending, which tells little.
+    """
+    transitions = np.log(smoothed_transitions(joint))
+    shares = transitions - np.log(joint.sum(axis=0) + 1)  # of a word in its class, but for its own count
+    gains = np.concatenate([transitions.T, shares])
+    gains[:, 0] = -1e9  # the end of a text has its class to itself
+    return np.concatenate([gains, 0.1 * gains])
+
+
+def _chosen(counted: DataFrame, word_type: str, gains: np.ndarray) -> DataFrame:
+    """``word, class, around``: the best class of each word, from ``word, at, n``, its neighbours by side and class.
+
+    ``gains`` has a row for each ``at`` and a column for each class; ``around`` lists ``at`` and ``n``.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            around = batch.column("around")
+            flat = around.flatten()
+            counts = np.zeros((batch.num_rows, len(gains)))
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(around.offsets.to_numpy()))
+            counts[rows, flat.field("at").to_numpy()] = flat.field("n").to_numpy()
+            best = pa.array((counts @ gains).argmax(axis=1), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), best, around], ["word", "class", "around"])
+
+    summed = counted.groupBy("word", "at").agg(F.sum("n").alias("n"))
+    around = summed.groupBy("word").agg(F.collect_list(F.struct("at", "n")).alias("around"))  # as many as sides and classes
+    return around.mapInArrow(choose, f"word {word_type}, class int, around array<struct<at:int,n:bigint>>")
+
+
+def _settle_frequent(chains: DataFrame, labels: np.ndarray, fixed: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes after each frequent word from number ``fixed`` on chose its own, and the counts of neighbouring classes.
+
+    All words of a round choose at once, by the likelihood of the training text under the round before.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch], labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+        codes, waiting = [], 0
+        for chain in _chains(batches, 0):
+            classes = labels[chain] + 2 * CLASSES * (chain >= frequent)
+            for word, at in ((chain[:-1], classes[1:]), (chain[1:], CLASSES + classes[:-1])):
+                own = (word >= fixed) & (word < frequent)
+                codes.append(word[own].astype(np.int64) * 4 * CLASSES + at[own])
+                waiting += len(codes[-1])
+            if waiting > 4_000_000:
+                yield counted(codes)
+                codes, waiting = [], 0
+        if codes:
+            yield counted(codes)
+
+    def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
+        code, n = np.unique(np.concatenate(codes), return_counts=True)
+        word, at = np.divmod(code, 4 * CLASSES)
+        columns = [pa.array(word, pa.int32()), pa.array(at, pa.int32()), pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "at", "n"])
+
+    for done in range(ROUNDS + 1):
+        joint = pair_counts(chains, labels, CLASSES, 0)
+        if done == ROUNDS or frequent <= fixed:
+            break
+        around = chains.mapInArrow(lambda batches, of=labels: count(batches, of), "word int, at int, n bigint")
+        table = _chosen(around, "int", _class_gains(joint)).drop("around").toArrow()  # a row for each frequent word at most
+        words, chosen = table["word"].to_numpy(), table["class"].to_numpy()
+        moved = (labels[words] != chosen).sum()
+        labels = labels.copy()
+        labels[words] = chosen
+        if moved * 100 < len(words):
+            break  # the counts hardly differ from those of the new classes
+    return labels, joint
+
+
+def _rare_words(texts: DataFrame, index: dict[bytes, int], labels: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """``word, class, around`` of the words that are not frequent.
+
+    Neighbours that are rare themselves count with the class of their ending, as other entries of ``around``.
+    """
+    frequent = len(index)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[tuple[bytes, bytes]] = Counter()
+        beyond, seen = len(index) - 1 - OWN_UNITS, Counter()
         for batch in batches:
             for text in batch.column("text"):
                 words = [END, *words_of(text.as_py()), END]
-                seen.update(zip(words, words[1:]))
-                if len(seen) > 500_000:
-                    yield counted(seen)
-                    seen = Counter()
+                found = [index.get(w, -1) for w in words]
+                rare = [i for i, f in enumerate(found) if f < 0]
+                for i in rare:
+                    found[i] = beyond + ending_unit(words[i])
+                for i in rare:
+                    for side, neighbour in ((0, found[i + 1]), (1, found[i - 1])):
+                        seen[words[i], (2 * (neighbour >= frequent) + side) * CLASSES + labels[neighbour]] += 1
+            if len(seen) > 200_000:
+                yield counted(seen)
+                seen = Counter()
         yield counted(seen)
 
-    def counted(seen: Counter[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        columns = [pa.array([pair[i] for pair in seen], pa.binary()) for i in (0, 1)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(seen.values(), pa.int64())], ["before", "after", "n"])
-
-    partial = texts.select("text").mapInArrow(count, "before binary, after binary, n bigint")
-    words = [F.col(c).cast("string").alias(c) for c in ("before", "after")]
-    return partial.groupBy(*words).agg(F.sum("n").alias("n"))
-
+    def counted(seen: Counter[tuple[bytes, int]]) -> pa.RecordBatch:
+        columns = [pa.array([s[0] for s in seen], pa.binary()), pa.array([s[1] for s in seen], pa.int32()), pa.array(seen.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "at", "n"])
 
-def _neighbours(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``word, side, class, n``: how often words of each class stand after (side 0) and before (side 1) a word."""
-    # Frequent words are sent to all tasks, so that none of them makes a hot key.
-    top = F.broadcast(classes.where("frequent").select(F.col("word").alias("other"), F.col("class").alias("known")))
-    rare = classes.where(~F.col("frequent")).select(F.col("word").alias("other"), "class")
-    counted = []
-    for side, word, other in ((0, "before", "after"), (1, "after", "before")):
-        rows = pairs.select(F.col(word).alias("word"), F.col(other).alias("other"), "n").join(top, "other", "left")
-        found = rows.where("known is not null").select("word", F.col("known").alias("class"), "n")
-        looked_up = rows.where("known is null").join(rare, "other").select("word", "class", "n")
-        both = found.unionByName(looked_up).groupBy("word", "class").agg(F.sum("n").alias("n"))
-        counted.append(both.withColumn("side", F.lit(side)))
-    return counted[0].unionByName(counted[1])
+    around = texts.select("text").mapInArrow(count, "word binary, at int, n bigint")
+    chosen = _chosen(around, "binary", _class_gains(joint))
+    return chosen.withColumn("word", F.col("word").cast("string"))
 
 
-def choose_classes(pairs: DataFrame, classes: DataFrame, fixed: dict[bytes, int], rounds: int = ROUNDS) -> tuple[DataFrame, np.ndarray]:
-    """``classes`` after every word not in ``fixed`` chose its own, and the counts of neighbouring classes.
+def _with_rare_words(chains: DataFrame, labels: np.ndarray, frequent: int, rare: DataFrame) -> np.ndarray:
+    """The counts of neighbouring classes with the classes that ``rare`` words chose.
 
-    ``classes`` has ``word, n, frequent, class``. All words of a round choose at once, by the likelihood of the
-    training text under the class counts of the round before.
+    Of two rare words side by side, only how many follow and precede each class is known. They are shared out
+    much like the other pairs, scaled until these totals hold. Classes were chosen by the other pairs, which makes
+    their differences look larger than they are, so a root evens them out.
     """
-    entries = F.collect_list(F.struct((F.col("side") * CLASSES + F.col("class")).alias("at"), F.col("n").alias("times")))
-    for done in range(rounds + 1):
-        around = _neighbours(pairs, classes).groupBy("word").agg(entries.alias("around"))
-        rows = checkpointed(classes.join(around, "word"))
-        following = rows.select(F.col("class").alias("of"), F.inline("around")).where(F.col("at") < CLASSES)
-        joint = np.zeros((CLASSES, CLASSES))
-        for row in following.groupBy("of", "at").agg(F.sum("times").alias("n")).collect():
-            joint[row["of"], row["at"]] = row["n"]
-        if done == rounds:
-            break
-        transitions = np.log(smoothed_transitions(joint))
-        shares = transitions - np.log(joint.sum(axis=0) + 1)  # of a word in its class, but for its own count
-        gains = np.concatenate([transitions.T, shares])  # by neighbour's side and class, for each own class
-        gains[:, 0] = -1e9  # the end of a text has its class to itself
-
-        def choose(batches: Iterator[pa.RecordBatch], gains: np.ndarray = gains) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                around = batch.column("around")
-                lengths = np.diff(around.offsets.to_numpy())
-                flat = around.flatten()
-                counts = np.zeros((batch.num_rows, 2 * CLASSES))
-                counts[np.repeat(np.arange(batch.num_rows), lengths), flat.field("at").to_numpy()] = flat.field("times").to_numpy()
-                chosen = (counts @ gains).argmax(axis=1)
-                old = batch.column("class").to_numpy()
-                kept = np.array([w.encode() in fixed for w in batch.column("word").to_pylist()], bool)
-                new = pa.array(np.where(kept, old, chosen), pa.int32())
-                columns = [batch.column(c) for c in ("word", "n", "frequent", "class")]
-                yield pa.RecordBatch.from_arrays([*columns, new], ["word", "n", "frequent", "old", "class"])
-
-        schema = "word string, n bigint, frequent boolean, old int, class int"
-        chosen = checkpointed(rows.mapInArrow(choose, schema))
-        moved, words = chosen.agg(F.count_if(F.col("old") != F.col("class")), F.count("*")).first()
-        if moved * 100 < words:
-            break  # with the classes that were counted
-        classes = chosen.drop("old")
-    return classes, joint
+    groups = labels.copy()
+    groups[frequent:] = CLASSES
+    joint = pair_counts(chains, groups, CLASSES + 1, 0)[:CLASSES, :CLASSES].copy()
+    beside_rare = np.zeros((2, CLASSES))
+    entries = rare.select("class", F.inline("around"))
+    for row in entries.groupBy("class", "at").agg(F.sum("n").alias("n")).collect():  # by class and neighbour's class
+        side, other = divmod(row["at"], CLASSES)
+        if side >= 2:
+            beside_rare[side - 2, row["class"]] += row.n
+        else:
+            joint[(other, row["class"]) if side else (row["class"], other)] += row.n
+    shared = (joint + 1e-6) ** 0.25
+    for _ in range(20):
+        shared *= (beside_rare[0] / np.maximum(shared.sum(axis=1), 1e-9))[:, None]
+        shared *= beside_rare[1] / np.maximum(shared.sum(axis=0), 1e-9)
+    return joint + shared
 
 
 @dataclass(frozen=True)
@@ -253,42 +325,41 @@ class ClassModel:
 
 def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the ``text`` column and the table of all words' counts and classes, which scoring joins."""
-    checkpoint_folder(texts.sparkSession)
-    folder = new_shared_folder(texts.sparkSession, "word-counts")
+    spark = texts.sparkSession
+    checkpoint_folder(spark)
+    folder = new_shared_folder(spark, "word-counts")
     word_counts(texts).write.parquet(folder)
-    counts = texts.sparkSession.read.parquet(folder)
+    counts = spark.read.parquet(folder)
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    words = [r.word.encode() for r in top]
-    units = {w: i for i, w in enumerate((w for w in words if w != END), 1) if i <= OWN_UNITS} | {END: 0}
-    pairs = unit_pairs(texts, units)
-    labels = exchange_classes(pairs)
-    member = np.eye(CLASSES)[labels]
-    joint = member.T @ pairs @ member
-    index = {w: i for i, w in enumerate(words)}
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = batch.column("word").cast(pa.binary()).to_pylist()
-            own = labels[np.array([units[w] if w in units else ending_unit(w) for w in found], np.int64)]
-            columns = [*batch.columns, pa.array([w in index for w in found], pa.bool_()), pa.array(own, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "frequent", "class"])
-
-    classes = checkpointed(counts.select("word", "n").mapInArrow(classify, "word string, n bigint, frequent boolean, class int"))
-    if distinct > len(units):
-        classes, joint = choose_classes(checkpointed(word_pairs(texts)), classes, units)
-    transitions = np.log10(smoothed_transitions(joint))
-    members = np.zeros(CLASSES)
-    for row in classes.groupBy("class").agg(F.count("*").alias("n")).collect():
-        members[row["class"]] = row["n"]
-    sizes = np.log10(joint.sum(axis=0) + ADDED * (members + 1))
-    chosen = {r.word.encode(): r["class"] for r in classes.where("frequent").select("word", "class").collect()}
-    word_labels = np.array([chosen[w] for w in words], np.int64)
-    model = ClassModel(
-        index, np.array([r.n for r in top], float), np.concatenate([word_labels, labels[1 + OWN_UNITS :]]),
-        transitions, sizes, tokens or 0, distinct,
+    if not distinct:
+        nothing = np.zeros((CLASSES, CLASSES))
+        model = ClassModel({}, np.zeros(0), np.ones(ENDINGS, np.int64), np.log10(smoothed_transitions(nothing)), np.log10(np.full(CLASSES, ADDED)), 0, 0)
+        return model, counts.withColumn("class", F.lit(1))
+    top = counts.orderBy(F.col("word") != "", F.desc("n"), "word").limit(FREQUENT).collect()  # the end of a text first
+    index = {r.word.encode(): i for i, r in enumerate(top)}
+
+    chains = checkpointed(numbered_words(texts, index))
+    units = np.arange(len(index) + ENDINGS)
+    for word, i in index.items():
+        if i > OWN_UNITS:
+            units[i] = ending_unit(word)
+    units[len(index) :] = np.arange(1 + OWN_UNITS, UNITS)
+    labels = exchange_classes(pair_counts(chains, units, UNITS, 0))[units]
+    labels, joint = _settle_frequent(chains, labels, 1 + OWN_UNITS, len(index))
+
+    known = spark.createDataFrame(
+        pa.table({"word": [r.word for r in top], "class": pa.array(labels[: len(index)], pa.int32())})
     )
-    return model, classes.select("word", "n", "class")
+    if distinct > len(index):
+        rare = checkpointed(_rare_words(texts, index, labels, joint))
+        joint = _with_rare_words(chains, labels, len(index), rare)
+        known = known.unionByName(rare.drop("around"))
+    classes = checkpointed(counts.join(known, "word").select("word", "n", "class"))
+    sizes = np.full(CLASSES, ADDED)
+    for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        sizes[row["class"]] += row.n + ADDED * row.words
+    transitions = np.log10(smoothed_transitions(joint))
+    return ClassModel(index, np.array([r.n for r in top], float), labels, transitions, np.log10(sizes), tokens, distinct), classes
 
 
 def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -318,7 +389,8 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> D
                     at[:-1][at[:-1] < 0] = [n_frequent + ending_unit(w) - 1 - OWN_UNITS for w in rare]
                 classes = np.where(at < 0, end, model.labels[at])
                 places = [{"at": i, "word": w} for i, w in zip((i for i, f in enumerate(found) if f < 0), rare)]
-                rows.append((len(at), len(frequent), known[frequent].sum(), classes.astype(np.uint8).tobytes(), places))
+                counted = known[frequent].sum() + (np.log10(ADDED) if at[-1] < 0 else 0)
+                rows.append((len(at), len(frequent), counted, classes.astype(np.uint8).tobytes(), places))
             place = pa.struct([("at", pa.int32()), ("word", pa.binary())])
             types = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(place))
             if rows:
