@@ -33,7 +33,7 @@ _MAIN_TABLE = {
     text: "forum_nodes",
     forum: "forum_nodes",
 }
-_NOT_JOBS = {"export_purchases", "load_purchases", "load_report", "merge_into_table", "as_tables"}
+_NOT_JOBS = {"export_purchases", "load_purchases", "load_report", "merge_into_table", "merge_user_records", "as_tables"}
 
 
 def jobs() -> dict[str, tuple]:

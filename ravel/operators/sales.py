@@ -10,6 +10,8 @@ per task and key crosses the network.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -243,6 +245,52 @@ def sales_forecast_by_store(purchases: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
+def _boundaries(totals: np.ndarray, shortest: int) -> list[int]:
+    """Where to divide ``totals`` into stretches of at least ``shortest`` that cost least; see :func:`sales_level_shifts`."""
+    n = len(totals)
+    if n < 2 * shortest or (totals == totals[0]).all():
+        return []
+    penalty = 1.5 * np.mean(np.diff(totals) ** 2) * np.log(n)
+    centred = totals - totals.mean()  # smaller numbers, smaller rounding errors
+    sums, squares = np.r_[0, np.cumsum(centred)], np.r_[0, np.cumsum(centred**2)]
+    cost, parts, begins = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
+    cost[0] = -penalty
+    for end in range(shortest, n + 1):
+        starts = np.arange(end - shortest + 1)
+        spread = squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
+        costs = cost[starts] + np.maximum(spread, 0) + penalty
+        tied = np.flatnonzero(costs <= costs.min() + 1e-9 * (abs(costs.min()) + penalty))
+        begins[end] = tied[parts[tied].argmin()]
+        cost[end], parts[end] = costs[begins[end]], parts[begins[end]] + 1
+    found, end = [], n
+    while begins[end]:
+        end = int(begins[end])
+        found.append(end)
+    return found[::-1]
+
+
+def sales_level_shifts(purchases: DataFrame, shortest: int = 28) -> DataFrame:
+    """Days from which a store sold at a new level: ``store, since, level_before, level_after``.
+
+    A store's daily totals are divided into stretches of at least ``shortest`` days with sales, so that the squared
+    distances from each stretch's mean, plus a charge for every boundary, are least. The charge is three
+    times the day-to-day variance times the logarithm of the number of days, so chance makes no boundary.
+    The levels are the means of the stretches on both sides. One task sees a store's days, a row each.
+    """
+
+    def shifts(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day")
+        totals = days["total"].to_numpy(float)
+        at = _boundaries(totals, shortest)
+        levels = [part.mean() for part in np.split(totals, at)]
+        return pd.DataFrame({
+            "store": days["store"].iloc[0], "since": days["day"].to_numpy()[at], "level_before": levels[:-1], "level_after": levels[1:],
+        })
+
+    daily = _daily_totals(purchases).select("store", "day", F.col("total").cast("double").alias("total"))
+    return daily.where("total IS NOT NULL").groupBy("store").applyInPandas(shifts, "store string, since date, level_before double, level_after double")
+
+
 def lines_by_outcome(purchases: DataFrame, rejects: DataFrame) -> DataFrame:
     """Purchase lines per outcome and month: ``outcome, sale_month, n_lines, total``."""
     month = F.trunc("sale_date", "MM").alias("sale_month")

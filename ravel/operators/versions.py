@@ -9,7 +9,7 @@ order, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,11 +50,30 @@ def current_forum_users(users: DataFrame, table: DataFrame | None = None) -> Dat
 
     Records without an ``export_no`` column are older than any exported one.
     """
-    merged = merge_versions(None if table is None else _numbered(table), _numbered(users), "author_id", USER_VERSION_ORDER)
+    merged = merge_versions(None if table is None else numbered(table), numbered(users), "author_id", USER_VERSION_ORDER)
     return merged.where(F.col("author_id").isNotNull())
 
 
-def _numbered(users: DataFrame) -> DataFrame:
+def numbered(users: DataFrame) -> DataFrame:
+    """User records with an ``export_no``, null for those that come without one."""
     if "export_no" not in users.columns:
         users = users.withColumn("export_no", F.lit(None).cast("bigint"))
     return users.select(USER_COLUMNS)
+
+
+def user_history(records: DataFrame) -> DataFrame:
+    """How each user's record changed: ``author_id, valid_from, valid_to, reputation, gold, silver, bronze``.
+
+    ``records`` has an ``export_no``, null for records older than any export. Of an author's records in one export,
+    the one with the greatest reputation and badge counts holds. A row stands for the exports from ``valid_from``
+    to before ``valid_to``, null for the latest; exports that changed nothing add no row. Rows without
+    ``author_id`` are left out. The result depends only on the set of records, not on their order.
+    """
+    values = ["reputation", "gold", "silver", "bronze"]
+    best = F.max(F.struct(*values)).alias("best")
+    held = numbered(records).where(F.col("author_id").isNotNull()).groupBy("author_id", "export_no").agg(best)
+    in_order = Window.partitionBy("author_id").orderBy(F.asc_nulls_first("export_no"))
+    changed = held.withColumn("before", F.lag("best").over(in_order)).where(~F.col("best").eqNullSafe(F.col("before")))
+    return changed.select(
+        "author_id", F.col("export_no").alias("valid_from"), F.lead("export_no").over(in_order).alias("valid_to"), "best.*"
+    )

@@ -116,3 +116,22 @@ def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
             "n_requests", F.col("first.page").alias("entry_page"), F.col("last.page").alias("exit_page"),
         )
     )
+
+
+def peak_visitors(visits: DataFrame) -> DataFrame:
+    """The most clients on the site at one instant of each UTC day, and the first such instant: ``day, peak, peak_at``.
+
+    ``visits`` has ``visit_start`` and ``visit_end``, both of which belong to the visit. A visit over midnight counts
+    on both days. Starts and ends are counted per instant first, so a day is at most a row for each second that
+    saw one, however many visits it had.
+    """
+    days = F.explode(F.sequence(F.to_date("visit_start"), F.to_date("visit_end"))).alias("day")
+    parts = visits.select("visit_start", "visit_end", days).withColumn("midnight", F.col("day").cast("timestamp_ntz"))
+    starts = parts.select("day", F.greatest("visit_start", "midnight").alias("at"), F.lit(1).alias("began"), F.lit(0).alias("ended"))
+    ends = parts.where(F.to_date("visit_end") == F.col("day")).select("day", F.col("visit_end").alias("at"), F.lit(0).alias("began"), F.lit(1).alias("ended"))
+    instants = starts.unionByName(ends).groupBy("day", "at").agg(F.sum("began").alias("began"), F.sum("ended").alias("ended"))
+    upto = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    present = F.sum(F.col("began") - F.col("ended")).over(upto) + F.col("ended")  # who leaves at this instant is still there
+    counted = instants.select("day", "at", present.alias("present"))
+    of_day = counted.withColumn("peak", F.max("present").over(Window.partitionBy("day")))
+    return of_day.where("present = peak").groupBy("day", "peak").agg(F.min("at").alias("peak_at"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ravel.operators import forum as ops
 from ravel.operators import graph, tags, versions
 from ravel.plans.tables import Tables, forum_nodes, forum_user_exports, forum_users
+from ravel.session import new_shared_folder
 
 
 def posts_with_authors(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -91,6 +92,25 @@ def current_forum_users(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return versions.current_forum_users(forum_user_exports(spark, tables), forum_users(spark, tables))
 
 
+def merge_user_records(spark: SparkSession, records: DataFrame, path: str) -> None:
+    """Add the ``records`` of an export to the written table of all user records at ``path``, made by the first one.
+
+    Records that the table holds already are left out, so an export may be merged again, late or in parts.
+    One merge at a time may write to a table.
+    """
+    records = versions.numbered(records)
+    records.limit(0).write.mode("ignore").parquet(path)
+    records.subtract(spark.read.parquet(path)).write.mode("append").parquet(path)
+
+
+def forum_user_history(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    """The history of every user's record, from a table that the user table and the later exports are merged into."""
+    path = new_shared_folder(spark, "user-records")
+    for records in (forum_users(spark, tables), forum_user_exports(spark, tables)):
+        merge_user_records(spark, records, path)
+    return versions.user_history(spark.read.parquet(path))
+
+
 def thread_roots_resolved(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return graph.thread_roots_resolved(forum_nodes(spark, tables))
 
@@ -309,6 +329,23 @@ SELECT author_id, reputation, gold, silver, bronze, export_no FROM (
 ) v WHERE rn = 1
 """
 
+FORUM_USER_HISTORY_SQL = """
+WITH records AS (
+    SELECT author_id, export_no, row(reputation, gold, silver, bronze) AS held, row_number() OVER (
+        PARTITION BY author_id, export_no
+        ORDER BY reputation DESC NULLS LAST, gold DESC NULLS LAST, silver DESC NULLS LAST, bronze DESC NULLS LAST) AS place
+    FROM (SELECT * FROM forum_user_exports UNION ALL BY NAME SELECT * FROM forum_users) WHERE author_id IS NOT NULL
+),
+compared AS (
+    SELECT *, row_number() OVER w AS n, lag(held) OVER w AS before
+    FROM records WHERE place = 1 WINDOW w AS (PARTITION BY author_id ORDER BY export_no NULLS FIRST)
+)
+SELECT author_id, export_no AS valid_from,
+       lead(export_no) OVER (PARTITION BY author_id ORDER BY export_no NULLS FIRST) AS valid_to,
+       held[1] AS reputation, held[2] AS gold, held[3] AS silver, held[4] AS bronze
+FROM compared WHERE n = 1 OR held IS DISTINCT FROM before
+"""
+
 THREAD_ROOTS_RESOLVED_SQL = """
 WITH RECURSIVE parents AS (
     SELECT node_id, count(DISTINCT parent_id) AS n_parents, min(parent_id) AS parent

@@ -84,6 +84,10 @@ def unusual_sales_days(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.unusual_sales_days(purchases(spark, tables))
 
 
+def sales_level_shifts(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.sales_level_shifts(purchases(spark, tables))
+
+
 def sales_forecast_by_store(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.sales_forecast_by_store(purchases(spark, tables))
 

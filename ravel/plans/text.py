@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ravel.operators import phrases as phrase_ops
+from ravel.operators import spelling
 from ravel.operators import text as ops
-from ravel.plans.tables import Tables, forum_nodes, snippet_lines
+from ravel.operators.tags import question_tags
+from ravel.plans.forum import QUESTION_TAGS_CTE
+from ravel.plans.sales import VALID_PURCHASES_CTE
+from ravel.plans.tables import Tables, forum_nodes, purchases, snippet_lines
+from ravel.session import new_shared_folder
 
 
 def tokenize_posts(spark: SparkSession, tables: str | Tables) -> DataFrame:
@@ -47,6 +54,21 @@ def posts_with_all_words(
     return ops.posts_with_all_words(forum_nodes(spark, tables), search)
 
 
+def posts_with_phrase(spark: SparkSession, tables: str | Tables, phrases: list[str] | None = None) -> DataFrame:
+    """Search for exact phrases in an index of word positions, which is written first."""
+    index = new_shared_folder(spark, "phrase-index")
+    phrase_ops.write_phrase_index(forum_nodes(spark, tables), index)
+    return phrase_ops.posts_with_phrase(spark.read.parquet(index), phrases)
+
+
+def name_corrections(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    """Misspelled store names and tags, and what was meant."""
+    stores = purchases(spark, tables).groupBy(F.lit("store").alias("field"), F.col("store").alias("written"))
+    tags = question_tags(forum_nodes(spark, tables)).select(F.explode("tags").alias("written"))
+    written = stores.agg(F.count("*").alias("n")).unionByName(tags.groupBy(F.lit("tag").alias("field"), "written").agg(F.count("*").alias("n")))
+    return spelling.name_corrections(written)
+
+
 def approx_vocabulary_size(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.approx_vocabulary_size(forum_nodes(spark, tables))
 
@@ -167,3 +189,37 @@ SELECT node_id, CAST(rank AS INTEGER) AS rank, word, weight
 FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY weight DESC, word) AS rank FROM weighed) r
 WHERE rank <= 5
 """
+
+POSTS_WITH_PHRASE_SQL = r"""
+WITH bodies AS (
+    SELECT node_id, list_filter(list_transform(
+        list_filter(regexp_split_to_array(body, '[\t\n\r .,!?:;"()<>\[\]#$=/-]+'), lambda piece: piece <> ''),
+        lambda piece: lower(regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))), lambda word: word <> '') AS spoken
+    FROM forum_nodes WHERE body IS NOT NULL
+),
+starts AS (SELECT node_id, spoken, unnest(range(1, len(spoken) + 1)) AS place FROM bodies),
+phrases(phrase, sought) AS (
+    VALUES ('how do i', ['how', 'do', 'i']), ('that is', ['that', 'is']), ('fixed, thanks', ['fixed', 'thanks'])
+)
+SELECT phrase, node_id, count(*) AS n FROM starts, phrases WHERE spoken[place:place + len(sought) - 1] = sought GROUP BY ALL
+"""
+
+NAME_CORRECTIONS_SQL = rf"""
+WITH {VALID_PURCHASES_CTE},
+{QUESTION_TAGS_CTE},
+texts AS (
+    SELECT 'store' AS field, store AS written, count(*) AS n FROM valid_purchases GROUP BY store
+    UNION ALL SELECT 'tag', tag, count(*) FROM question_tags GROUP BY tag
+),
+named AS (SELECT *, lower(regexp_replace(written, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS name FROM texts),
+names AS (SELECT field, name, sum(n) AS total, first(written ORDER BY n DESC, written) AS text FROM named GROUP BY field, name),
+corrected AS (
+    SELECT a.field, a.name, first(b.name ORDER BY b.total DESC, b.name) AS other
+    FROM names a JOIN names b ON a.field = b.field AND b.total >= 20 * a.total AND damerau_levenshtein(a.name, b.name) = 1
+    GROUP BY a.field, a.name
+)
+SELECT n.field, n.written, n.n, m.text AS meant
+FROM named n LEFT JOIN corrected c ON c.field = n.field AND c.name = n.name
+JOIN names m ON m.field = n.field AND m.name = coalesce(c.other, n.name)
+WHERE n.written <> m.text
+"""

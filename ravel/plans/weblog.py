@@ -55,6 +55,10 @@ def visitor_sessions(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return ops.visitor_sessions(requests(spark, tables, with_time=True, with_host=True))
 
 
+def peak_visitors(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    return ops.peak_visitors(visitor_sessions(spark, tables))
+
+
 # Reference SQL (DuckDB dialect) over the raw ``access_log_lines`` table, stating
 # independently what each job returns; the tests compare the jobs with it.
 
@@ -151,3 +155,15 @@ SELECT host, min(event_time) AS visit_start, max(event_time) AS visit_end, count
        first(page ORDER BY event_time, line_no) AS entry_page, last(page ORDER BY event_time, line_no) AS exit_page
 FROM numbered GROUP BY host, visit
 """
+
+PEAK_VISITORS_SQL = f"""
+WITH visits AS ({VISITOR_SESSIONS_SQL}),
+instants AS (
+    SELECT DISTINCT visit_start AS instant FROM visits
+    UNION SELECT unnest(generate_series(date_trunc('day', visit_start) + INTERVAL 1 DAY, visit_end, INTERVAL 1 DAY)) FROM visits
+),
+present AS (
+    SELECT instant, count(*) AS n FROM instants JOIN visits ON instant BETWEEN visit_start AND visit_end GROUP BY instant
+)
+SELECT CAST(instant AS DATE) AS day, max(n) AS peak, first(instant ORDER BY n DESC, instant) AS peak_at FROM present GROUP BY 1
+"""

@@ -13,10 +13,11 @@ from ravel.sources.text import write_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 ITERATIVE = {"thread_roots_resolved", "study_group_components"}
+IN_PANDAS = {"sales_level_shifts"}  # a search over one store's days
 
 
 def _jobs():
-    return [(name, fn) for name, (fn, _) in sorted(jobs().items()) if name not in ITERATIVE]
+    return [(name, fn) for name, (fn, _) in sorted(jobs().items()) if name not in ITERATIVE | IN_PANDAS]
 
 
 def plan_text(df) -> str:
