@@ -228,9 +228,11 @@ def remove_passages(
     Hit runs of more than ``max_run`` words are cut out of the text. A document of whose
     words more than ``max_coverage`` are hit is dropped. Other rows stay as they are.
     """
-    found = find_passages(documents, items, window)
+    others = [c for c in documents.columns if c != "text"]  # kept in one column, so that no name clashes
+    rest = (F.struct(*[documents[c] for c in others]) if others else F.lit(0)).alias("rest")
+    found = find_passages(documents.select("text", rest), items, window)
     kept = found.where(hit_words("found.runs") <= max_coverage * F.col("found.n_words"))
-    schema = documents.schema
+    schema = kept.select("text", "rest").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,4 +243,5 @@ def remove_passages(
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in schema.names]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return kept.mapInArrow(cut, schema)
+    cleaned = kept.mapInArrow(cut, schema)
+    return cleaned.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in documents.columns])
