@@ -7,15 +7,16 @@ the surrounding text still spends nearly a byte on each of their characters,
 while names and paths cost it little. Such strings are reported as ``novel``.
 They stand before or after the word, and keys wrapped into lines are taken whole.
 
-A compressor counts whole bytes, which is too coarse for short strings and lets long words pass.
-So a string must also have unusual pairs of neighbouring characters.
+A compressor counts whole bytes and has no idea of words, so that a rare name costs as much as a key.
+So a string must also have unusual pairs of neighbouring characters, and a short one
+must change between small letters, capitals and digits more often than names do.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -35,8 +36,11 @@ _SENSITIVE = re.compile(r"(?i:passw|secret|token|api.?key|auth|bearer|credential
 _STRING = re.compile(r"(?<!\\)[A-Za-z0-9+/_=~-]+")
 _LINE_BREAK = re.compile(r"[ \t\"',+]*(?:\r?\n|\\r\\n|\\n)[ \t\"'>#*]*")  # also as written in string literals
 _KEY_END = re.compile(_LINE_BREAK.pattern + "-----END")
+_CLASS_CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z]{2})(?=[a-z])")
 SHORTEST = 8  # characters; fewer do not tell a secret from a word
-COMPRESSIBLE = 20  # characters from which the compressor's whole bytes are fine enough
+LONG = 20  # characters; from here on unusual pairs alone tell a secret from a name
+SWITCH = 0.46  # bytes of information in a change of character class, which one in twelve characters of names makes
+NAME_MARGIN = 0.3  # bytes per character by which rare names exceed common ones
 
 # Names that code and configuration use often; they prime the compressor.
 _IDENTIFIERS = (
@@ -92,8 +96,11 @@ class Novelty:
         return bits / 8 / len(string)
 
     def of(self, text: str, start: int, end: int) -> float:
-        by_pairs = self.of_pairs(text[start:end])
-        return by_pairs if end - start < COMPRESSIBLE else min(by_pairs, self.compressed(text, start, end))
+        string = text[start:end]
+        by_pairs = self.of_pairs(string)
+        if len(string) < LONG:
+            by_pairs += SWITCH * len(_CLASS_CHANGE.findall(string)) / len(string) - NAME_MARGIN
+        return min(by_pairs, self.compressed(text, start, end))
 
     def compressed(self, text: str, start: int, end: int) -> float:
         """Marginal compressed bytes per character."""
@@ -129,41 +136,70 @@ def _key_lines(text: str, strings: list[tuple[int, int]], at: int) -> range:
     return range(first, last + 1)
 
 
+def _merged(spans: list[tuple[int, str, int]]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover, in order and apart from each other."""
+    covered: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if covered and start < covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(end, covered[-1][1]))
+        else:
+            covered.append((start, end))
+    return covered
+
+
 def novel_spans(
     text: str, known: list[tuple[int, str, int]], novelty: Novelty, threshold: float, reach: int
 ) -> list[tuple[int, str, int]]:
-    """Unpredictable strings within ``reach`` characters of a sensitive word, with all lines of a wrapped key."""
+    """Unpredictable strings within ``reach`` characters of a sensitive word, with all lines of a wrapped key.
+
+    A string that holds sensitive words is judged by the parts between them. Every string is judged once, so the
+    time grows with the text's length. The spans overlap neither each other nor ``known`` ones.
+    """
     words = [m.span() for m in _SENSITIVE.finditer(text)]
     if not words:
         return []
     strings = [m.span() for m in _STRING.finditer(text)]
     ends = [end for _, end in strings]
-    found: set[tuple[int, int]] = set()
-    judged: set[tuple[int, int]] = set()
+    word_starts = [start for start, _ in words]
+    covered = _merged(known)
+    covered_ends = [end for _, end in covered]
+    found: list[tuple[int, str, int]] = []
+    judged: set[int] = set()
+
+    def is_free(start: int, end: int) -> bool:
+        at = bisect_right(covered_ends, start)
+        return at == len(covered) or covered[at][0] >= end
 
     def judge(spans: list[tuple[int, int]]) -> None:
-        judged.update(spans)
-        if novelty.of(text, spans[0][0], spans[-1][1]) >= threshold:
-            found.update((a, b) for a, b in spans if not any(x < b and a < y for x, _, y in known))
+        free = [(a, "novel", b) for a, b in spans if is_free(a, b)]
+        if free and novelty.of(text, spans[0][0], spans[-1][1]) >= threshold:
+            found.extend(free)
+
+    def parts(start: int, end: int) -> Iterator[tuple[int, int]]:
+        """What is left of a string between the sensitive words in it."""
+        at = max(bisect_right(word_starts, start) - 1, 0)
+        while at < len(words) and words[at][0] < end:
+            if words[at][1] > start:
+                yield start, words[at][0]
+                start = words[at][1]
+            at += 1
+        yield start, end
 
     for word_start, word_end in words:
         at = bisect_left(ends, word_start - reach)
         while at < len(strings) and strings[at][0] <= word_end + reach:
-            start, end = strings[at]
-            if start < word_end and word_start < end:  # the word is part of the string
-                parts = [(start, word_start), (word_end, end)]
-            else:
-                parts = [(start, end)]
-            for a, b in parts:
-                if (a, b) in judged:
-                    continue
-                lines = _key_lines(text, strings, at) if len(parts) == 1 else range(1)
-                if len(lines) > 1:
+            if at not in judged:
+                lines = _key_lines(text, strings, at)
+                if len(lines) > 1 and judged.isdisjoint(lines):
                     judge([strings[i] for i in lines])
-                elif b - a >= SHORTEST:
-                    judge([(a, b)])
+                else:
+                    lines = range(at, at + 1)
+                    for a, b in parts(*strings[at]):
+                        if b - a >= SHORTEST:
+                            judge([(a, b)])
+                judged.update(lines)
             at += 1
-    return [(a, "novel", b) for a, b in found]
+    return found
 
 
 def find_secrets(documents: DataFrame, threshold: float = 0.7, reach: int = 64) -> DataFrame:
@@ -171,7 +207,7 @@ def find_secrets(documents: DataFrame, threshold: float = 0.7, reach: int = 64)
 
     Positions count code points and the end is exclusive. The whole text is
     searched; a null or empty text has no spans. Each row gives one row, so
-    repeated rows repeat. ``threshold`` is the least number of bytes of information
+    repeated rows repeat. Strings of under 8 characters are never ``novel``. ``threshold`` is the least number of bytes of information
     per character of a ``novel`` string, ``reach`` its greatest distance from
     a sensitive word before or after it.
     """

@@ -1,8 +1,8 @@
 """Judge URLs by rules and, where no rule fits, by what similar URLs of the host are like.
 
 The paths of each host form a tree. Segments that vary from page to page
-(numbers, names of articles) become the wildcard ``*``; segments of several pages
-stay, however small their part of the site. Pages that rules allow or block label the tree. Sister branches whose
+(numbers, names of articles) become the wildcard ``*``; segments that lead to several pages
+of a host stay, however small their part of the site. Pages that rules allow or block label the tree. Sister branches whose
 shares of blocked pages do not differ significantly are pooled, and a template is
 blocked when its share, smoothed towards that of the same path on all hosts,
 is above one half. Hosts without labels so inherit what their paths
@@ -46,39 +46,42 @@ def best_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> Colum
 
 
 def path_templates(paths: DataFrame, support: int, z: float) -> DataFrame:
-    """Adds ``template`` to (host, path, n, labelled, blocked) rows: the path with varying segments as ``*``.
+    """Adds ``template`` to distinct (host, path, labelled, blocked) rows: the path with varying segments as ``*``.
 
-    Level by level, until no path has segments left, a segment stays when at least ``support`` pages of
-    its branch have it, on its own host or over all hosts, or when its share of blocked pages is ``z``
-    standard errors from that of its sisters. Branches of fewer pages keep none. Each level is a
-    checkpoint, as the next one reads it several times.
+    Level by level, until no path has segments left, a segment stays on a host where it leads to at least
+    ``support`` paths and to the square root of the number of its sisters there, so that the ids of a large site vary
+    however many pages each has. It also stays where most paths with it are on such hosts, and where its
+    share of blocked pages, on the host or over all hosts, is ``z`` standard errors from that of its sisters.
+    Templates of fewer paths keep no further segments. Each level is a checkpoint, as the next one reads it several times.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     rows = paths.withColumn("_parts", segments).withColumn("template", F.lit(""))
     done = None
+    counted = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
     while True:
         rows = rows.withColumn("_part", F.get("_parts", F.lit(0)))
-        counted = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
-        branches = rows.groupBy("host", "template", "_part").agg(*counted)
-        shared = branches.groupBy("template", "_part").agg(F.sum("n").alias("_shared"))
-        everywhere = shared.groupBy("template").agg(F.sum("_shared").alias("_all"))
-        totals = branches.groupBy("host", "template").agg(F.sum("labelled").alias("_labelled"), F.sum("blocked").alias("_blocked"))
-        told = (
-            branches.join(totals, ["host", "template"])
-            .join(shared.join(everywhere, "template"), ["template", "_part"])
-            .withColumn("_stays", (F.col("_shared") >= support) | (F.col("_all") >= support) & _differs(z))
-            .select("host", "template", "_part", "_stays", "_all")
+        branches = rows.groupBy("host", "template", "_part").agg(F.count("*").alias("n"), *counted)
+        on_host = branches.join(_of_all(branches, "host", "template"), ["host", "template"]).withColumn(
+            "_enough", (F.col("n") >= support) & (F.col("n") * F.col("n") >= F.col("_sisters"))
         )
-        left = F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(0)))
-        label = F.when(F.col("_stays"), F.concat(F.lit("/"), "_part")).otherwise("/*")
-        # What is left of a path in a branch of too few pages has no segment that could stay.
+        shared = on_host.groupBy("template", "_part").agg(
+            F.sum("n").alias("n"), F.sum(F.when(F.col("_enough"), F.col("n")).otherwise(0)).alias("_well"), *counted
+        )
+        everywhere = shared.join(_of_all(shared, "template"), "template").select(
+            "template", "_part", "_all", ((2 * F.col("_well") > F.col("n")) | _differs(z)).alias("_known")
+        )
+        told = on_host.withColumn("_stays", F.col("_enough") | _differs(z)).select("host", "template", "_part", "_stays")
+        told = told.join(everywhere, ["template", "_part"])
+        # What is left of a path in a template of too few pages has no segment that could stay.
         small = F.col("_all") < support
+        left = F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(0)))
+        label = F.when(~small & (F.col("_stays") | F.col("_known")), F.concat(F.lit("/"), "_part")).otherwise("/*")
         rest = F.when(small, F.expr("repeat('/*', size(_parts) - 1)")).otherwise("")
         rows = (
             rows.join(told, ["host", "template", "_part"])
             .withColumn("template", F.concat("template", label, rest))
             .withColumn("_parts", F.when(small, F.array().cast("array<string>")).otherwise(left))
-            .drop("_part", "_stays", "_all")
+            .drop("_part", "_stays", "_known", "_all")
             .checkpoint()
         )
         ended = rows.where(F.size("_parts") == 0).drop("_parts")
@@ -88,38 +91,53 @@ def path_templates(paths: DataFrame, support: int, z: float) -> DataFrame:
             return done
 
 
+def _of_all(branches: DataFrame, *keys: str) -> DataFrame:
+    """Totals over all sister segments: their number, paths, and labelled and blocked pages."""
+    return branches.groupBy(*keys).agg(
+        F.count("*").alias("_sisters"),
+        F.sum("n").alias("_all"),
+        F.sum("labelled").alias("_labelled"),
+        F.sum("blocked").alias("_blocked"),
+    )
+
+
 def _differs(z: float) -> Column:
-    """Whether a segment's share of blocked pages, of two or more, differs from that of its sisters."""
+    """Whether a segment's share of blocked pages, of two or more, differs from that of its sisters.
+
+    Among many sisters some lie far off by chance, so the bound widens with their number.
+    """
     others = F.col("_labelled") - F.col("labelled")
     own_share = (F.col("blocked") + 0.5) / (F.col("labelled") + 1)
     share = (F.col("_blocked") - F.col("blocked") + 0.5) / (others + 1)
-    error = F.sqrt(own_share * (1 - own_share) / (F.col("labelled") + 1) + share * (1 - share) / (others + 1))
-    return (F.col("labelled") >= 2) & (others >= 2) & (F.abs(own_share - share) > z * error)
+    variance = own_share * (1 - own_share) / (F.col("labelled") + 1) + share * (1 - share) / (others + 1)
+    bound = z * z + 2 * F.log(F.greatest(F.col("_sisters") - 1, F.lit(1)))
+    return (F.col("labelled") >= 2) & (others >= 2) & (F.pow(own_share - share, 2) > bound * variance)
 
 
 def pooled_purity(stats: DataFrame, prior_weight: float, z: float) -> DataFrame:
     """Adds ``purity`` to (host, template, blocked, labelled) rows.
 
-    Sisters (same host and parent) are sorted by their share of blocked pages
-    and pooled with their neighbour unless a two-proportion test tells the two
-    apart at ``z`` standard errors. The pool's share is smoothed by
+    Sisters (same host and parent) whose shares of blocked pages agree to the percent are pooled, so
+    that however large a host is, at most 101 pools are left to sort. Neighbours among those are pooled too unless
+    a two-proportion test tells the two apart at ``z`` standard errors. The pool's share is smoothed by
     ``prior_weight`` pages of the template's share over all hosts, which is itself
     smoothed towards the share of its sisters there, and that one towards the share of all pages.
     """
-    stats = stats.withColumn("_parent", F.regexp_replace("template", r"/[^/]*$", ""))
     smoothed = (F.col("blocked") + 0.5) / (F.col("labelled") + 1)
-    sisters = Window.partitionBy("host", "_parent").orderBy(smoothed, "template")
+    stats = stats.withColumn("_parent", F.regexp_replace("template", r"/[^/]*$", "")).withColumn("_percent", F.round(smoothed, 2))
+    alike = stats.groupBy("host", "_parent", "_percent").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
+    sisters = Window.partitionBy("host", "_parent").orderBy("_percent")
     n1, n2 = F.lag("labelled").over(sisters), F.col("labelled")
-    p1, p2 = F.lag(smoothed).over(sisters), smoothed
+    p1, p2 = F.lag("_percent").over(sisters), F.col("_percent")
     error = F.sqrt(p1 * (1 - p1) / (n1 + 1) + p2 * (1 - p2) / (n2 + 1))
     apart = F.coalesce(((p2 - p1) > z * error).cast("int"), F.lit(0))
     pool = Window.partitionBy("host", "_parent", "_pool")
-    pooled = (
-        stats.withColumn("_apart", apart)
+    pools = (
+        alike.withColumn("_apart", apart)
         .withColumn("_pool", F.sum("_apart").over(sisters))
-        .withColumn("_blocked", F.sum("blocked").over(pool))
-        .withColumn("_labelled", F.sum("labelled").over(pool))
+        .select("host", "_parent", "_percent", F.sum("blocked").over(pool).alias("_blocked"), F.sum("labelled").over(pool).alias("_labelled"))
     )
+    pooled = stats.join(pools, ["host", "_parent", "_percent"])
     everywhere = stats.groupBy("_parent", "template").agg(F.sum("blocked").alias("_tb"), F.sum("labelled").alias("_tl"))
     parents = everywhere.groupBy("_parent").agg(F.sum("_tb").alias("_pb"), F.sum("_tl").alias("_pl"))
     overall = stats.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("_rate"))
@@ -153,7 +171,6 @@ def judge_urls(
     ruled = split.withColumn("_best", best_rule(rules, F.col("host"), F.col("path")))
     blocked = F.col("_best.verdict") == "block"
     paths = ruled.groupBy("host", "path").agg(
-        F.count("*").alias("n"),
         F.count("_best").alias("labelled"),
         F.count(F.when(blocked, 1)).alias("blocked"),
     )
