@@ -1,4 +1,4 @@
-"""Incremental jobs: running totals and event-time windows over arriving line files."""
+"""Incremental jobs: running totals, event-time windows and deadlines over arriving files."""
 
 from ravel.streaming.jobs import (
     compact_running_table,
@@ -8,14 +8,19 @@ from ravel.streaming.jobs import (
     start_stream_requests_per_page,
     start_stream_sales_by_store,
 )
+from ravel.streaming.posts import post_stream, read_author_votes, start_stream_author_votes, start_stream_overdue_questions
 from ravel.streaming.sources import LINE_SCHEMA, line_stream
 
 __all__ = [
     "LINE_SCHEMA",
     "compact_running_table",
     "line_stream",
+    "post_stream",
+    "read_author_votes",
     "read_running_table",
     "read_window_counts",
+    "start_stream_author_votes",
+    "start_stream_overdue_questions",
     "start_stream_requests_per_minute",
     "start_stream_requests_per_page",
     "start_stream_sales_by_store",
