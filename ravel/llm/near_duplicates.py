@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ravel.llm.hashing import StretchHashes, mixed
 from ravel.operators.graph import connected_components
-from ravel.session import checkpointed
+from ravel.session import stored
 
 SHINGLE = 5
 TREES, DEPTH, NODE = 20, 5, 48
@@ -134,7 +134,7 @@ def _branches(sets: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     small, crowds = [], []
     for level in range(1, DEPTH + 1):
         counts = rows.groupBy("branch").agg(F.count("*").alias("n")).where("n > 1")
-        shared = checkpointed(rows.join(counts, "branch"))
+        shared = stored(rows.join(counts, "branch"))
         small.append(shared.where(F.col("n") <= NODE).select("branch", "tree", "node"))
         crowded = shared.where(F.col("n") > NODE).select("branch", "tree", "node")
         crowds.append(crowded)
@@ -154,10 +154,10 @@ def _deeper_branches(rows: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataF
     for level in range(DEPTH, DEPTH + TOKENS + 1):
         parts = rows.groupBy("branch", "component").agg(F.count("*").alias("n"))
         counts = parts.groupBy("branch").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
-        shared = checkpointed(rows.join(counts.select("branch", "n", "main"), "branch"))
+        shared = stored(rows.join(counts.select("branch", "n", "main"), "branch"))
         outside = F.col("n") - F.col("main.n")
         small.append(shared.where(F.col("n") <= NODE).select(rows.columns))
-        few.append(shared.where((F.col("n") > NODE) & (outside <= NODE)).select(*rows.columns, F.col("main.component").alias("main")))
+        few.append(shared.where((F.col("n") > NODE) & (outside <= NODE)).select(*rows.columns, (F.col("component") != F.col("main.component")).alias("outside")))
         rows = shared.where((F.col("n") > NODE) & (outside > NODE)).select(rows.columns)
         if level == DEPTH + TOKENS or rows.isEmpty():
             break
@@ -223,7 +223,7 @@ def _in_branches(small: DataFrame, crowded: DataFrame, across: bool) -> DataFram
     turned = crowded.withColumn("turned", F.expr("concat(substring(sketch, tree * 3 + 1), substring(sketch, 1, tree * 3))"))
     cut = turned.repartitionByRange("branch", "turned").sortWithinPartitions("branch", "turned")
     found = _plausible(whole, across).unionByName(_plausible(cut, across))
-    return checkpointed(found.groupBy("a", "b").agg(F.min("tree").alias("tree")))
+    return stored(found.groupBy("a", "b").agg(F.min("tree").alias("tree")))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
@@ -281,7 +281,7 @@ def _central_pairs(members: DataFrame, percent: int) -> DataFrame:
     schema = "branch bigint, node binary, sketch binary, component binary, mean double"
     best = F.row_number().over(Window.partitionBy("branch").orderBy(F.desc("mean"), "node"))
     found = sampled.sortWithinPartitions("branch", "block").mapInArrow(central, schema)
-    found = checkpointed(found.withColumn("place", best).where(F.col("place") <= CENTRES))
+    found = stored(found.withColumn("place", best).where(F.col("place") <= CENTRES))
     blocks = dealt.select("branch", "blocks").distinct()
     found = _meeting(found.join(blocks, "branch"), dealt).mapInArrow(compare, "a binary, close binary, agree bigint, central binary, mean double")
     best = F.array(F.max_by("close", F.struct("agree", "close")), F.max_by("central", F.struct("mean", "central")))
@@ -291,7 +291,7 @@ def _central_pairs(members: DataFrame, percent: int) -> DataFrame:
 def _dealt(members: DataFrame) -> DataFrame:
     """``members`` of branches dealt out in random blocks."""
     blocks = members.groupBy("branch").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    return checkpointed(members.join(blocks, "branch").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+    return stored(members.join(blocks, "branch").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
 
 
 def _meeting(centres: DataFrame, dealt: DataFrame) -> DataFrame:
@@ -301,13 +301,13 @@ def _meeting(centres: DataFrame, dealt: DataFrame) -> DataFrame:
     others = dealt.join(centres.select("branch").distinct(), "branch", "left_semi")
     others = others.select("branch", "block", F.lit(None).cast("double").alias("mean"), *of)
     met = centres.select("branch", each, "mean", *of).unionByName(others)
-    return met.repartition("branch", "block").sortWithinPartitions("branch", "block")
+    return met.repartition("branch", "block").sortWithinPartitions("branch", "block", "node")
 
 
-def _outsider_pairs(members: DataFrame) -> DataFrame:
-    """Plausible pairs ``a, b`` of documents outside a branch's ``main`` component with all its members.
+def _outsider_pairs(members: DataFrame, first: int, end: int | None) -> DataFrame:
+    """Plausible pairs ``a, b`` of the documents ``outside`` a branch's main component with members of other components.
 
-    From each block an outsider keeps the ``CENTRES`` documents most like it.
+    From each block an outsider gets the documents that are ``first`` to ``end`` by likeness to it.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,12 +318,12 @@ def _outsider_pairs(members: DataFrame) -> DataFrame:
             sketch, pairs = _sketches(others, 4), []
             for (*_, node, _, component), own in zip(outsiders, _sketches(outsiders, 4)):
                 agree = (sketch == own).sum(axis=1)
-                best = [i for i in np.argsort(-agree, kind="stable") if others[i][5] != component or agree[i] < SKETCH_AGREES][:CENTRES]
-                pairs += [(min(node, others[i][3]), max(node, others[i][3])) for i in best if agree[i] >= SKETCH_AGREES]
+                best = np.argsort(-agree, kind="stable")[: np.count_nonzero(agree >= SKETCH_AGREES)][first:end]
+                pairs += [(min(node, others[i][3]), max(node, others[i][3])) for i in best if others[i][5] != component]
             yield _as_columns(pairs, ["a", "b"])
 
     dealt = _dealt(members)
-    outsiders = dealt.where("component != main").withColumn("mean", F.lit(0.0))
+    outsiders = dealt.where("outside").withColumn("mean", F.lit(0.0))
     return _meeting(outsiders, dealt).mapInArrow(compare, "a binary, b binary").distinct()
 
 
@@ -374,16 +374,16 @@ class _Confirmed:
         self.labels = documents.sparkSession.createDataFrame([], "id binary, component binary")
 
     def read(self, pairs: DataFrame) -> None:
-        missing = checkpointed(_nodes_of(pairs).join(self.full, "node", "left_anti"))
+        missing = stored(_nodes_of(pairs).join(self.full, "node", "left_anti"))
         if not missing.isEmpty():
-            self.full = self.full.unionByName(checkpointed(_full_sets(self.documents, self.ids.join(missing, "node"))))
+            self.full = self.full.unionByName(stored(_full_sets(self.documents, self.ids.join(missing, "node"))))
 
     def add(self, pairs: DataFrame) -> None:
         """Join the components of those ``pairs``, of read sets, that are similar enough."""
-        nodes, full = checkpointed(_nodes_of(pairs)), self.full
+        nodes, full = stored(_nodes_of(pairs)), self.full
         if nodes.count() <= BROADCAST_NODES:  # else most sets are needed anyway
             full = full.join(F.broadcast(nodes), "node", "left_semi")
-        self.labels = _joined_by(checkpointed(_confirmed(pairs, full, self.percent)), self.labels)
+        self.labels = _joined_by(stored(_confirmed(pairs, full, self.percent)), self.labels)
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -399,8 +399,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def _groups(documents: DataFrame, percent: int) -> DataFrame:
-    described = checkpointed(_describe(documents))
-    sets = checkpointed(
+    described = stored(_describe(documents))
+    sets = stored(
         described.where(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("node")
         .agg(F.min(F.struct("doc_id", "tokens", "sketch")).alias("of"))
@@ -414,22 +414,26 @@ def _groups(documents: DataFrame, percent: int) -> DataFrame:
     links.read(forest)
     first = F.col("tree") < FIRST_TREES
     links.add(forest.where(first))
-    links.add(_apart(forest.where(~first), links.labels))
-    for crowd in crowds:
-        undecided = checkpointed(_undecided(crowd, links.labels))
-        if not undecided.isEmpty():
-            central = checkpointed(_central_pairs(undecided.join(sketches, "node"), percent))
-            links.read(central)
-            links.add(central)
+    others = _apart(forest.where(~first), links.labels)
+    undecided = stored(_undecided(reduce(DataFrame.unionByName, crowds), links.labels))
+    if not undecided.isEmpty():
+        central = stored(_central_pairs(undecided.join(sketches, "node"), percent))
+        links.read(central)
+        others = others.unionByName(central).distinct()
+    links.add(others)
 
     deeper, few, crowded = _deeper_branches(_undecided(crowded, links.labels), sets)
-    if not few.isEmpty():
-        outside = checkpointed(_outsider_pairs(few.join(sketches, "node")))
+    # Most outsiders have a link among the members most like them; the others meet all that are plausible.
+    for first, end in ((0, CENTRES), (CENTRES, None)):
+        few = stored(_undecided(few.drop("component"), links.labels))
+        if few.isEmpty():
+            break
+        outside = stored(_outsider_pairs(few.join(sketches, "node"), first, end))
         links.read(outside)
         links.add(outside)
-    branches = _undecided(small, links.labels).unionByName(deeper)
+    branches = _undecided(small.unionByName(deeper.drop("component")), links.labels)
     rest = _in_branches(branches.join(sketches, "node"), crowded.join(sketches, "node"), across=True)
-    rest = checkpointed(rest.join(forest, ["a", "b"], "left_anti"))
+    rest = stored(rest.join(forest, ["a", "b"], "left_anti"))
     links.read(rest)
     links.add(rest)
 

@@ -9,11 +9,11 @@ costs one round, not a replay of every round before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ravel.operators.forum import is_answer, is_question, thread_key
-from ravel.session import checkpoint_folder, checkpointed
+from ravel.session import checkpoint_folder, checkpointed, stored
 
 
 PENDING, DONE, BAD = 0, 1, 2
@@ -100,11 +100,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of their length, and no round forms pairs of neighbours.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
-    edges = _downward(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(a.isNotNull() & b.isNotNull()))
+    links = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(a.isNotNull() & b.isNotNull())
+    edges, state = _measured(_downward(links))
     before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or state["n"] == 0:
             return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(
                 edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
             )
@@ -115,12 +115,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _downward(larger)
         least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
         smaller = edges.join(least, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        edges = _downward(smaller.unionByName(least.withColumnRenamed("m", "lo")))
+        edges, state = _measured(_downward(smaller.unionByName(least.withColumnRenamed("m", "lo"))))
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    """Distinct edges without loops, cut off from how they were made."""
-    return checkpointed(edges.where("hi != lo").distinct())
+    """Distinct edges without loops."""
+    return edges.where("hi != lo").distinct()
+
+
+def _measured(edges: DataFrame) -> tuple[DataFrame, Row]:
+    """``edges`` cut off from how they were made, and numbers that tell two sets of edges apart."""
+    edges = stored(edges)
+    return edges, edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
 
 
 def study_group_components(nodes: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ the provider it was started with.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,10 +80,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     The shuffle files behind it are removed at once. Spark keeps them otherwise until
     the driver collects garbage, so that jobs of many rounds fill the executors' disks.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffles_removed(df.sparkSession):
         return df.select("*").checkpoint()  # the setting holds for data frames made under it
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as Parquet files, for jobs of many rounds or with large rows.
+
+    A checkpoint runs its last stage twice and writes rows as they lie in memory; this runs it
+    once and compresses. Rows come back in any order.
+    """
+    spark = df.sparkSession
+    folder = new_shared_folder(spark, "stored")
+    with _shuffles_removed(spark):
+        df.select("*").write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
