@@ -1,28 +1,22 @@
-"""Find near-duplicate documents by a chosen-path similarity join on sets of word shingles.
-
-Documents with equal sets collapse into one. The others are branched in independent
-trees: a tree's root deals them out by the smallest hash (minwise token) of their set
-under the tree's first hash function, and a node with too many documents is branched
-again by the next one. Two sets of similarity s meet in a branch with probability s, so
-similar documents share a small node in nearly every case, and in some tree always.
-
-Small nodes are compared exhaustively on sketches of 64 minwise tokens, which rule out
-pairs far from the limit. The rest is confirmed on the full sets: first the spanning forests of
-a few trees' nodes, then those of the other trees and last all pairs, as far as they are still in
-different groups. So large groups of copies cost links in proportion to their size, not to its
-square, and only few of the trees move full sets.
-
-An original with many edited copies, which are less similar to each other, stays in crowded nodes in
-every tree. A few documents that are on average most similar to a crowded node therefore meet all its
-members, and each member gets at most two links: to the closest and to the most central of them. What is left of
-crowded nodes, because it holds several groups still, is branched on until it is small.
+"""Find near-duplicate documents: candidates by minwise hashing, links by comparing whole sets of word shingles.
+
+Documents with equal sets collapse into one. Twenty trees deal the others out by the smallest hash
+(minwise token) of their set under the tree's own hash function. Two sets of similarity s meet in a branch of a tree
+with probability s, so similar documents share a branch in some tree always.
+
+Within a branch, sketches of 64 minwise tokens rule out pairs far from the limit. What the others connect, over
+all trees, is a cluster: no link leaves it. A cluster's full sets are then compared with each other, large clusters in
+pairs of blocks, so that no task holds more than two blocks.
+
+Both comparisons return what belongs together, not the pairs: each member is compared only with those not
+yet connected to the members before it, and gets one link at most. So a large group of copies costs a
+comparison and a link for each, and only documents that stay apart in one cluster are all compared in pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -35,12 +29,9 @@ from ravel.operators.graph import connected_components
 from ravel.session import stored
 
 SHINGLE = 5
-TREES, DEPTH, NODE = 20, 5, 48
-FIRST_TREES = 2  # whose spanning forests are confirmed first
-BLOCK = 1_024  # members of a crowded branch that a task compares at once
-CENTRES = 8  # documents that meet all members of a crowded branch
-CENTRAL = 0.95  # share of the limit that a document's mean similarity to its branch reaches if it is central
-BROADCAST_NODES = 200_000  # digests that may be sent to every task, 16 bytes each
+TREES = 20
+BLOCK = 1_024  # members of a cluster in a block
+BLOCK_SHINGLES = 1 << 20  # and their shingles, 8 bytes each, on average
 TOKENS = 64
 # Sketches keep a byte of each token. Pairs at the limit of 0.75 agree in 48 of 64 bytes on
 # average, and in fewer than 32 about once in a million pairs.
@@ -82,7 +73,10 @@ def shingle_similar(a: np.ndarray, b: np.ndarray, percent: int = 75) -> bool:
 
 
 def _describe(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, node, tokens, sketch``; ``node`` is a digest of the set, null if it is empty."""
+    """``doc_id, text_hash, n_shingles, node, tokens, sketch``; ``node`` is a digest of the set, null if it is empty.
+
+    ``tokens`` are those that deal the sets out, ``sketch`` has a byte of each.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +87,7 @@ def _describe(documents: DataFrame) -> DataFrame:
                     rows.append((0, None, None, None))
                     continue
                 tokens = minwise_tokens(shingles)
-                rows.append((len(shingles), digest(shingles), tokens.tobytes(), tokens.astype(np.uint8).tobytes()))
+                rows.append((len(shingles), digest(shingles), tokens[:TREES].tobytes(), tokens.astype(np.uint8).tobytes()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))]
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *columns], names)
@@ -113,277 +107,99 @@ def digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _branched(rows: DataFrame, sets: DataFrame, level: int) -> DataFrame:
-    """``rows`` in the branches of the next level, by another token of each tree."""
-    token = f"substring(tokens, pmod(tree * 7 + {level} * 13, {TOKENS}) * 4 + 1, 4)"
-    branch = F.xxhash64("branch", F.expr(token)).alias("branch")
-    return rows.join(sets.select("node", "tokens"), "node").select(*[branch if c == "branch" else c for c in rows.columns])
-
-
-def _branches(sets: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """Members of the small branches of all trees, of those that stayed crowded, and of the crowded
-    ones of each level: ``branch, tree, node``.
-
-    A branch with more than ``NODE`` members is branched again by another of the tree's tokens, at
-    most ``DEPTH`` times. Branches with a single member are dropped.
-    """
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = sets.select("node", "tokens", trees).select(
-        "node", "tree", F.xxhash64("tree", F.expr("substring(tokens, tree * 4 + 1, 4)")).alias("branch")
-    )
-    small, crowds = [], []
-    for level in range(1, DEPTH + 1):
-        counts = rows.groupBy("branch").agg(F.count("*").alias("n")).where("n > 1")
-        shared = stored(rows.join(counts, "branch"))
-        small.append(shared.where(F.col("n") <= NODE).select("branch", "tree", "node"))
-        crowded = shared.where(F.col("n") > NODE).select("branch", "tree", "node")
-        crowds.append(crowded)
-        if level == DEPTH or crowded.isEmpty():
-            break
-        rows = _branched(crowded, sets, level)
-    return reduce(DataFrame.unionByName, small), crowded, crowds
-
-
-def _deeper_branches(rows: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Crowded branches of several components, branched on until few documents in them need a comparison.
-
-    Returns members of small branches; those of large ones in which all but ``NODE`` documents are of one
-    component; and what is left when all tokens are used up, which has the same tokens throughout.
-    """
-    small, few, rows = [], [], rows.select("branch", "tree", "node", "component")
-    for level in range(DEPTH, DEPTH + TOKENS + 1):
-        parts = rows.groupBy("branch", "component").agg(F.count("*").alias("n"))
-        counts = parts.groupBy("branch").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
-        shared = stored(rows.join(counts.select("branch", "n", "main"), "branch"))
-        outside = F.col("n") - F.col("main.n")
-        small.append(shared.where(F.col("n") <= NODE).select(rows.columns))
-        few.append(shared.where((F.col("n") > NODE) & (outside <= NODE)).select(*rows.columns, (F.col("component") != F.col("main.component")).alias("outside")))
-        rows = shared.where((F.col("n") > NODE) & (outside > NODE)).select(rows.columns)
-        if level == DEPTH + TOKENS or rows.isEmpty():
-            break
-        rows = _branched(rows, sets, level)
-    return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, few), rows
-
-
-def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows with the same first value; more than ``NODE`` are cut into runs that share a row."""
-    run: list[tuple] = []
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            same = bool(run) and row[0] == run[0][0]
-            if run and (not same or len(run) == NODE):
-                yield run
-                run = run[-1:] if same else []
-            run.append(row)
-    if run:
-        yield run
-
-
-def _plausible(members: DataFrame, across: bool) -> DataFrame:
-    """Pairs ``a, b`` of one branch, and its ``tree``, whose sketches allow a link.
-
-    ``members`` has ``branch, tree, node, sketch``, rows of a branch in sequence. With ``across`` it has
-    ``component`` too, and these are all pairs of different components; otherwise a spanning forest
-    of the closest pairs.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[tuple[bytes, bytes, int]] = set()
-        for run in runs(batches):
-            _, trees, nodes, sketches, *components = zip(*run)
-            sketch = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(run), TOKENS)
-            agree = np.triu((sketch[:, None] == sketch[None]).sum(axis=2), 1)
-            i, j = np.nonzero(agree >= SKETCH_AGREES)
-            order = np.argsort(-agree[i, j], kind="stable")
-            group = list(components[0] if across else nodes)
-            for x, y in zip(i[order].tolist(), j[order].tolist()):
-                if group[x] == group[y]:
-                    continue
-                found.add((min(nodes[x], nodes[y]), max(nodes[x], nodes[y]), trees[x]))
-                if not across:
-                    old, new = group[y], group[x]
-                    group = [new if g == old else g for g in group]
-            if len(found) > 50_000:
-                yield as_pairs(found)
-                found = set()
-        yield as_pairs(found)
-
-    def as_pairs(found: set[tuple[bytes, bytes, int]]) -> pa.RecordBatch:
-        types = {"a": pa.binary(), "b": pa.binary(), "tree": pa.int32()}
-        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types.values())], list(types))
-
-    columns = ["branch", "tree", "node", "sketch"] + ["component"] * across
-    return members.select(*columns).mapInArrow(compare, "a binary, b binary, tree int")
-
-
-def _in_branches(small: DataFrame, crowded: DataFrame, across: bool) -> DataFrame:
-    """Plausible pairs ``a, b`` of all branches with their first ``tree``. Crowded ones are dealt out by ranges, as they may not fit one task."""
-    whole = small.repartition("branch").sortWithinPartitions("branch", "sketch")
-    # Each tree has its own order, so that documents apart in one may be neighbours in another.
-    turned = crowded.withColumn("turned", F.expr("concat(substring(sketch, tree * 3 + 1), substring(sketch, 1, tree * 3))"))
-    cut = turned.repartitionByRange("branch", "turned").sortWithinPartitions("branch", "turned")
-    found = _plausible(whole, across).unionByName(_plausible(cut, across))
-    return stored(found.groupBy("a", "b").agg(F.min("tree").alias("tree")))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
+def _groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
     """Rows in sequence that agree in their first ``keys`` values."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for _, block in groupby(rows, key=lambda row: row[:keys]):
-        yield list(block)
+    for _, group in groupby(rows, key=lambda row: row[:keys]):
+        yield list(group)
 
 
-def _sketches(rows: list[tuple], at: int) -> np.ndarray:
-    return np.frombuffer(b"".join(row[at] for row in rows), np.uint8).reshape(len(rows), TOKENS)
+def _connected(size: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """``member, first`` of the members 0 to ``size`` that similar ones connect to an earlier, ``first`` one.
 
+    ``similar`` tells which of several members are similar to one.
+    """
+    waiting = np.arange(size)
+    while len(waiting) > 1:
+        first, waiting = int(waiting[0]), waiting[1:]
+        reached = [first]
+        while reached and len(waiting):
+            near = similar(reached.pop(), waiting)
+            found, waiting = waiting[near].tolist(), waiting[~near]
+            reached += found
+            yield from ((member, first) for member in found)
 
-def _central_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Plausible pairs ``a, b`` of the members of crowded branches with central documents of other components.
 
-    ``members`` has ``branch, node, sketch, component``. Branches are dealt out in random blocks; each
-    is a sample that tells its documents' mean similarity to the branch. The ``CENTRES`` best ones of a
-    branch meet all its blocks, and every member keeps the one most like it and the most central one. A
-    sketch can mistake a distant document for the closest; the most central one is then likely right.
-    """
-    least = CENTRAL * percent / 100
-
-    def central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, 2):
-            sketch = _sketches(block, 3)
-            alike = np.zeros(len(block))
-            for token in sketch.T:
-                alike += np.bincount(token, minlength=256)[token] - 1
-            mean = alike / max(1, len(block) - 1)
-            best = np.argsort(-mean, kind="stable")[:CENTRES]
-            found = [(*block[i], mean[i]) for i in best if mean[i] >= least * TOKENS]
-            columns = [pa.array([row[c] for row in found], t) for c, t in ((0, pa.int64()), (2, pa.binary()), (3, pa.binary()), (4, pa.binary()), (5, pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["branch", "node", "sketch", "component", "mean"])
+def _candidates(members: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect the ``node`` of each ``branch`` whose sketches allow a link."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, 2):
-            centres = sorted((r for r in block if r[2] is not None), key=lambda r: -r[2])
-            others = [r for r in block if r[2] is None]
-            if not centres or not others:
-                continue
-            number = {component: i for i, component in enumerate({r[5] for r in block})}
-            of_centre, of_other = (np.array([number[r[5]] for r in rows]) for rows in (centres, others))
-            agree = np.stack([(_sketches(others, 4) == own).sum(axis=1) for own in _sketches(centres, 4)], axis=1)
-            agree[of_other[:, None] == of_centre] = 0
-            near = np.flatnonzero(agree.max(axis=1) >= SKETCH_AGREES)
-            closest, first = agree[near].argmax(axis=1), (agree[near] >= SKETCH_AGREES).argmax(axis=1)
-            rows = zip(near.tolist(), closest.tolist(), first.tolist())
-            rows = [(others[i][3], centres[c][3], int(agree[i, c]), centres[f][3], centres[f][2]) for i, c, f in rows]
-            types = {"a": pa.binary(), "close": pa.binary(), "agree": pa.int64(), "central": pa.binary(), "mean": pa.float64()}
-            yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in enumerate(types.values())], list(types))
-
-    dealt = _dealt(members)
-    sampled = dealt.select("branch", "block", "node", "sketch", "component").repartition("branch", "block")
-    schema = "branch bigint, node binary, sketch binary, component binary, mean double"
-    best = F.row_number().over(Window.partitionBy("branch").orderBy(F.desc("mean"), "node"))
-    found = sampled.sortWithinPartitions("branch", "block").mapInArrow(central, schema)
-    found = stored(found.withColumn("place", best).where(F.col("place") <= CENTRES))
-    blocks = dealt.select("branch", "blocks").distinct()
-    found = _meeting(found.join(blocks, "branch"), dealt).mapInArrow(compare, "a binary, close binary, agree bigint, central binary, mean double")
-    best = F.array(F.max_by("close", F.struct("agree", "close")), F.max_by("central", F.struct("mean", "central")))
-    return found.groupBy("a").agg(best.alias("best")).select("a", F.explode(F.array_distinct("best")).alias("b"))
-
-
-def _dealt(members: DataFrame) -> DataFrame:
-    """``members`` of branches dealt out in random blocks."""
-    blocks = members.groupBy("branch").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    return stored(members.join(blocks, "branch").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
-
-
-def _meeting(centres: DataFrame, dealt: DataFrame) -> DataFrame:
-    """Each block of a branch next to all of the branch's ``centres``, which are the rows with a ``mean``."""
-    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block")
-    of = ["node", "sketch", "component"]
-    others = dealt.join(centres.select("branch").distinct(), "branch", "left_semi")
-    others = others.select("branch", "block", F.lit(None).cast("double").alias("mean"), *of)
-    met = centres.select("branch", each, "mean", *of).unionByName(others)
-    return met.repartition("branch", "block").sortWithinPartitions("branch", "block", "node")
-
-
-def _outsider_pairs(members: DataFrame, first: int, end: int | None) -> DataFrame:
-    """Plausible pairs ``a, b`` of the documents ``outside`` a branch's main component with members of other components.
-
-    From each block an outsider gets the documents that are ``first`` to ``end`` by likeness to it.
-    """
+        for group in _groups_of(batches, 1):
+            _, nodes, sketches = zip(*group)
+            sketch = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(group), TOKENS)
+            found = _connected(len(group), lambda i, others: (sketch[others] == sketch[i]).sum(axis=1) >= SKETCH_AGREES)
+            yield _as_columns([(nodes[i], nodes[first]) for i, first in found], ["a", "b"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, 2):
-            outsiders, others = [r for r in block if r[2] is not None], [r for r in block if r[2] is None]
-            if not outsiders or not others:
-                continue
-            sketch, pairs = _sketches(others, 4), []
-            for (*_, node, _, component), own in zip(outsiders, _sketches(outsiders, 4)):
-                agree = (sketch == own).sum(axis=1)
-                best = np.argsort(-agree, kind="stable")[: np.count_nonzero(agree >= SKETCH_AGREES)][first:end]
-                pairs += [(min(node, others[i][3]), max(node, others[i][3])) for i in best if others[i][5] != component]
-            yield _as_columns(pairs, ["a", "b"])
-
-    dealt = _dealt(members)
-    outsiders = dealt.where("outside").withColumn("mean", F.lit(0.0))
-    return _meeting(outsiders, dealt).mapInArrow(compare, "a binary, b binary").distinct()
+    crowd = F.count("*").over(Window.partitionBy("branch"))
+    shared = members.select("branch", "node", "sketch").repartition("branch").withColumn("n", crowd).where("n > 1")
+    ordered = shared.select("branch", "node", "sketch").sortWithinPartitions("branch", "node")
+    return ordered.mapInArrow(compare, "a binary, b binary").distinct()
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, shingles`` of the ``wanted`` rows of ``doc_id, node``, from the documents' texts."""
+    """The ``wanted`` rows, which have ``doc_id`` and ``node``, with their ``shingles`` from the documents' texts."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, node in zip(batch.column("text"), batch.column("node").to_pylist()):
-                shingles = shingle_set(text.as_py())
-                if digest(shingles) == node:  # else another row with the same id
-                    rows.append((node, shingles.tobytes()))
-            yield _as_columns(rows, ["node", "shingles"])
+            for start in range(0, batch.num_rows, 1_000):
+                part = batch.slice(start, 1_000)
+                sets = [shingle_set(text.as_py()) for text in part.column("text")]
+                # Another row with the same id has another set.
+                same = pa.array([digest(s) == node for s, node in zip(sets, part.column("node").to_pylist())], pa.bool_())
+                columns = [*(part.column(n) for n in names), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, [*names, "shingles"]).filter(same)
 
-    rows = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "node")
-    return rows.mapInArrow(collect, "node binary, shingles binary")
+    names = [c for c in wanted.columns if c != "doc_id"]
+    schema = ", ".join(f"{n} {wanted.schema[n].dataType.simpleString()}" for n in names)
+    return documents.select("doc_id", "text").join(wanted, "doc_id").select(*names, "text").mapInArrow(collect, f"{schema}, shingles binary")
 
 
-def _as_columns(rows: list[tuple[bytes, bytes]], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)], names)
-
+def _links(documents: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the documents of each cluster as their full sets do.
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets are similar enough."""
+    ``clusters`` has ``doc_id, node, n_shingles, cluster``. Those of several blocks are compared in pairs of blocks.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for a, b, x, y in zip(*(batch.column(n) for n in ("a", "b", "x", "y"))):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                if shingle_similar(x, y, percent):
-                    rows.append((a.as_py(), b.as_py()))
-            yield _as_columns(rows, ["a", "b"])
-
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary")
+        for group in _groups_of(batches, 2):
+            nodes = [row[2] for row in group]
+            sizes = np.array([len(row[3]) // 8 for row in group])
+            shingles, numbers = np.unique(np.frombuffer(b"".join(row[3] for row in group), np.uint64), return_inverse=True)
+            sets = np.split(numbers, np.cumsum(sizes)[:-1])
+            held = np.zeros(len(shingles), np.int32)
+
+            def similar(i: int, others: np.ndarray) -> np.ndarray:
+                held[sets[i]] = 1
+                starts = np.cumsum(sizes[others]) - sizes[others]
+                common = np.add.reduceat(held[np.concatenate([sets[j] for j in others.tolist()])], starts)
+                held[sets[i]] = 0
+                return 100 * common >= percent * (sizes[i] + sizes[others] - common)
+
+            yield _as_columns([(nodes[i], nodes[first]) for i, first in _connected(len(group), similar)], ["a", "b"])
+
+    needed = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = clusters.groupBy("cluster").agg(F.ceil(needed).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks").alias("block")
+    dealt = stored(clusters.join(blocks, "cluster").select("doc_id", "node", "cluster", "blocks", own))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
+    met = _full_sets(documents, dealt).select("*", other).where("other != block OR blocks = 1")
+    pair = (F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).alias("pair")
+    ordered = met.select("cluster", pair, "node", "shingles").repartition("cluster", "pair").sortWithinPartitions("cluster", "pair", "node")
+    return ordered.mapInArrow(compare, "a binary, b binary")
 
 
-class _Confirmed:
-    """Components of the links found so far. Full sets are read from the texts when a pair first needs them."""
-
-    def __init__(self, documents: DataFrame, sets: DataFrame, percent: int) -> None:
-        self.documents, self.percent = documents, percent
-        self.ids = sets.select("node", "doc_id")
-        self.full = documents.sparkSession.createDataFrame([], "node binary, shingles binary")
-        self.labels = documents.sparkSession.createDataFrame([], "id binary, component binary")
-
-    def read(self, pairs: DataFrame) -> None:
-        missing = stored(_nodes_of(pairs).join(self.full, "node", "left_anti"))
-        if not missing.isEmpty():
-            self.full = self.full.unionByName(stored(_full_sets(self.documents, self.ids.join(missing, "node"))))
-
-    def add(self, pairs: DataFrame) -> None:
-        """Join the components of those ``pairs``, of read sets, that are similar enough."""
-        nodes, full = stored(_nodes_of(pairs)), self.full
-        if nodes.count() <= BROADCAST_NODES:  # else most sets are needed anyway
-            full = full.join(F.broadcast(nodes), "node", "left_semi")
-        self.labels = _joined_by(stored(_confirmed(pairs, full, self.percent)), self.labels)
+def _as_columns(rows: list[tuple[bytes, bytes]], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)], names)
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -403,41 +219,16 @@ def _groups(documents: DataFrame, percent: int) -> DataFrame:
     sets = stored(
         described.where(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "tokens", "sketch")).alias("of"))
+        .agg(F.min(F.struct("doc_id", "n_shingles", "tokens", "sketch")).alias("of"))
         .select("node", "of.*")
     )
-    sketches = sets.select("node", "sketch")
-    small, crowded, crowds = _branches(sets)
-    links = _Confirmed(documents, sets, percent)
-
-    forest = _in_branches(small.join(sketches, "node"), crowded.join(sketches, "node"), across=False)
-    links.read(forest)
-    first = F.col("tree") < FIRST_TREES
-    links.add(forest.where(first))
-    others = _apart(forest.where(~first), links.labels)
-    undecided = stored(_undecided(reduce(DataFrame.unionByName, crowds), links.labels))
-    if not undecided.isEmpty():
-        central = stored(_central_pairs(undecided.join(sketches, "node"), percent))
-        links.read(central)
-        others = others.unionByName(central).distinct()
-    links.add(others)
-
-    deeper, few, crowded = _deeper_branches(_undecided(crowded, links.labels), sets)
-    # Most outsiders have a link among the members most like them; the others meet all that are plausible.
-    for first, end in ((0, CENTRES), (CENTRES, None)):
-        few = stored(_undecided(few.drop("component"), links.labels))
-        if few.isEmpty():
-            break
-        outside = stored(_outsider_pairs(few.join(sketches, "node"), first, end))
-        links.read(outside)
-        links.add(outside)
-    branches = _undecided(small.unionByName(deeper.drop("component")), links.labels)
-    rest = _in_branches(branches.join(sketches, "node"), crowded.join(sketches, "node"), across=True)
-    rest = stored(rest.join(forest, ["a", "b"], "left_anti"))
-    links.read(rest)
-    links.add(rest)
-
-    groups = sets.select("node", "doc_id").join(links.labels.withColumnRenamed("id", "node"), "node")
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    branch = F.xxhash64("tree", F.expr("substring(tokens, tree * 4 + 1, 4)")).alias("branch")
+    candidates = _candidates(sets.select("node", "tokens", "sketch", trees).select(branch, "node", "sketch"))
+    clusters = connected_components(candidates).toDF("node", "cluster")
+    labels = connected_components(_links(documents, sets.select("doc_id", "node", "n_shingles").join(clusters, "node"), percent))
+
+    groups = sets.select("node", "doc_id").join(labels.withColumnRenamed("id", "node"), "node")
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     grouped = groups.join(smallest, "component").select("node", "smallest")
     alone = sets.select("node", F.col("doc_id").alias("first"))
@@ -452,34 +243,6 @@ def _groups(documents: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _nodes_of(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-
-
-def _joined_by(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """``labels`` after more ``links``. Links that made a component are replaced by its labels, which take fewer rounds."""
-    if links.isEmpty():
-        return labels
-    return connected_components(links.unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-
-
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``pairs`` that ``labels`` do not put into one component."""
-    of_a = labels.select(F.col("id").alias("a"), F.col("component").alias("with_a"))
-    of_b = labels.select(F.col("id").alias("b"), F.col("component").alias("with_b"))
-    joined = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return joined.where(F.coalesce(F.col("with_a") != F.col("with_b"), F.lit(True))).select("a", "b")
-
-
-def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of branches that hold several components, with their ``component``."""
-    labelled = members.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    mixed_branches = labelled.groupBy("branch").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    return labelled.join(mixed_branches.where("lo != hi").select("branch"), "branch")
-
-
 def drop_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """``documents`` without those similar to one that stays: each group keeps its smallest ``doc_id``.
 
