@@ -161,7 +161,8 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     names = [c for c in wanted.columns if c != "doc_id"]
     schema = ", ".join(f"{n} {wanted.schema[n].dataType.simpleString()}" for n in names)
-    return documents.select("doc_id", "text").join(wanted, "doc_id").select(*names, "text").mapInArrow(collect, f"{schema}, shingles binary")
+    # Clusters grow with the documents, so they are joined by a shuffle at every size, never sent to all tasks.
+    return documents.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select(*names, "text").mapInArrow(collect, f"{schema}, shingles binary")
 
 
 def _links(documents: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
