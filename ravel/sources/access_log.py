@@ -21,19 +21,19 @@ REQUEST_COLUMNS = ["line_no", "method", "page", "protocol"]
 def classify_access_log(lines: DataFrame) -> DataFrame:
     """Every line with ``valid``, its request ``words`` and its time ``stamp`` text.
 
-    The pieces are computed in a one-element ``explode``: a generator's output
+    The pieces, then their parts, are computed in a one-element ``explode``: a generator's output
     is an attribute the optimizer cannot copy into a pushed-down filter, so each
     line is split and searched once, whatever reads the results.
     """
-    value = F.col("value")
-    pieces = split_dropping_trailing(value, '"')
+    pieces = F.col("_pieces")
     parts = F.struct(
         F.size(pieces).alias("n_pieces"),
         split_dropping_trailing(F.get(pieces, 1), " ").alias("words"),
-        first_bracket_group(value).alias("stamp"),
+        first_bracket_group(F.col("value")).alias("stamp"),
         F.get(pieces, 2).alias("response"),
     )
-    once = lines.select(*lines.columns, F.explode(F.array(parts)).alias("_p"))
+    split = lines.select(*lines.columns, F.explode(F.array(split_dropping_trailing(F.col("value"), '"'))).alias("_pieces"))
+    once = split.select(*lines.columns, F.explode(F.array(parts)).alias("_p"))
     valid = (F.col("_p.n_pieces") == 3) & (F.coalesce(F.size("_p.words"), F.lit(-1)) == 3)
     return once.select(
         *lines.columns,
@@ -58,7 +58,7 @@ def valid_requests(
     keep = [F.col("line_no")] if "line_no" in lines.columns else []
     extra = []
     if with_time:
-        extra.append(clf_stamp_time(F.col("stamp")).alias("event_time"))
+        extra.append(F.explode(F.array(clf_stamp_time(F.col("stamp")))).alias("event_time"))  # parsed once, as above
     if with_host:
         extra.append(clf_host(F.col("value")).alias("host"))
     if with_response:

@@ -156,3 +156,9 @@ def test_bytes_served_add_up_to_the_whole_log(spark, sf001):
     statuses = jobs.status_counts_per_page(spark, sf001).agg(F.sum("hits")).first()[0]
     assert served[0] == statuses == jobs.read_access_log(spark, sf001).count()
     assert served[1] > 0
+
+
+def test_a_filter_on_the_time_does_not_parse_stamps_again(spark):
+    timed = valid_requests(lines(spark, []), with_time=True).where("event_time IS NOT NULL")
+    plan = timed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
