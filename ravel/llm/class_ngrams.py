@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ravel.session import checkpoint_folder, checkpointed, new_shared_folder
+from ravel.session import checkpoint_folder, new_shared_folder, shuffles_removed, stored
 
 FREQUENT = 100_000  # words whose counts every task knows
 OWN_UNITS = 1_024  # the most frequent ones, which are units of their own
@@ -325,8 +325,13 @@ class ClassModel:
 
 def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the ``text`` column and the table of all words' counts and classes, which scoring joins."""
+    checkpoint_folder(texts.sparkSession)
+    with shuffles_removed(texts.sparkSession):  # every round counts neighbours anew
+        return _fitted(texts)
+
+
+def _fitted(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     spark = texts.sparkSession
-    checkpoint_folder(spark)
     folder = new_shared_folder(spark, "word-counts")
     word_counts(texts).write.parquet(folder)
     counts = spark.read.parquet(folder)
@@ -338,7 +343,7 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     top = counts.orderBy(F.col("word") != "", F.desc("n"), "word").limit(FREQUENT).collect()  # the end of a text first
     index = {r.word.encode(): i for i, r in enumerate(top)}
 
-    chains = checkpointed(numbered_words(texts, index))
+    chains = stored(numbered_words(texts, index))
     units = np.arange(len(index) + ENDINGS)
     for word, i in index.items():
         if i > OWN_UNITS:
@@ -351,10 +356,10 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
         pa.table({"word": [r.word for r in top], "class": pa.array(labels[: len(index)], pa.int32())})
     )
     if distinct > len(index):
-        rare = checkpointed(_rare_words(texts, index, labels, joint))
+        rare = stored(_rare_words(texts, index, labels, joint))
         joint = _with_rare_words(chains, labels, len(index), rare)
         known = known.unionByName(rare.drop("around"))
-    classes = checkpointed(counts.join(known, "word").select("word", "n", "class"))
+    classes = stored(counts.join(known, "word").select("word", "n", "class"))
     sizes = np.full(CLASSES, ADDED)
     for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         sizes[row["class"]] += row.n + ADDED * row.words

@@ -80,7 +80,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     The shuffle files behind it are removed at once. Spark keeps them otherwise until
     the driver collects garbage, so that jobs of many rounds fill the executors' disks.
     """
-    with _shuffles_removed(df.sparkSession):
+    with shuffles_removed(df.sparkSession):
         return df.select("*").checkpoint()  # the setting holds for data frames made under it
 
 
@@ -92,13 +92,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_shared_folder(spark, "stored")
-    with _shuffles_removed(spark):
+    with shuffles_removed(spark):
         df.select("*").write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of data frames made inside are removed as soon as each has run."""
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
