@@ -10,19 +10,19 @@ these are settled. Only words not met in training keep the class of their ending
 
 Counts of words and of neighbouring classes cover the whole training text. Tasks know the frequent
 words, so texts are read as their numbers after the first count, and only how often a word stands next to
-each class is shuffled, never pairs of words. Counts of other words are joined, so no common word makes a
-hot key.
+each class is shuffled, never pairs of words. Texts are split and looked up many at a time, as columns. Rare
+words are spread by themselves, so no common word makes a hot key.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,72 +34,112 @@ ENDINGS = 511
 CLASSES = 64
 ROUNDS = 4  # in which frequent words choose their class, unless few move before
 UNITS = 1 + OWN_UNITS + ENDINGS
-END = b""  # stands for the end of a text; no word is empty
+AROUND = 4 * CLASSES  # what stands beside a word: a class after or before it, of a word that is frequent or not
+SHELF = 16  # frequent words whose counts travel in one row
+END = ""  # stands for the end of a text; no word is empty
 ADDED = 0.1
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words separated by ASCII white space, A-Z lower-cased."""
-    return (text or "").encode().lower().split()
+def _pieces(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``size`` bytes at most."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in one row, and how many each text has.
+
+    ASCII white space separates words, and A-Z is lower-cased.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    filled = pc.not_equal(words, "")  # white space around a text leaves empty ones
+    before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
+    offsets = split.offsets.to_numpy()
+    return words.filter(filled), np.diff(before[offsets - offsets[0]])
 
 
-def ending_unit(word: bytes) -> int:
-    return 1 + OWN_UNITS + zlib.crc32(word[-3:]) % ENDINGS
+def endings(words: pa.Array) -> np.ndarray:
+    """A number below ``ENDINGS`` for the last three bytes of each word."""
+    last = pc.binary_slice(words.cast(pa.binary()), -3).dictionary_encode()
+    numbers = np.array([zlib.crc32(ending) % ENDINGS for ending in last.dictionary.to_pylist()], np.int32)
+    return numbers[last.indices.to_numpy()]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word, n`` over all texts, ends of texts included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                seen.update(words_of(text.as_py()))
-                seen[END] += 1
-                if len(seen) > 500_000:
-                    yield _counted(seen)
-                    seen = Counter()
-        yield _counted(seen)
-
-    partial = texts.select("text").mapInArrow(count, "word binary, n bigint")
-    return partial.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
+        waiting, size, ends = [], 0, 0
+        for piece in _pieces(batches):
+            words, lengths = words_of(piece.column("text"))
+            waiting.append(words)
+            size += len(words)
+            ends += len(lengths)
+            if size > 4_000_000:
+                yield counted(waiting, ends)
+                waiting, size, ends = [], 0, 0
+        if ends:
+            yield counted(waiting, ends)
+
+    def counted(words: list[pa.Array], ends: int) -> pa.RecordBatch:
+        found = pc.value_counts(pa.chunked_array(words))
+        distinct = pa.concat_arrays([found.field("values").cast(pa.string()), pa.array([END])])
+        return pa.RecordBatch.from_arrays([distinct, pa.concat_arrays([found.field("counts"), pa.array([ends])])], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def numbered(texts: pa.Array, index: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of all texts as numbers in one row, where each text starts in it, and the words beyond ``index``.
+
+    A word's number is its place in ``index``, which starts with the end of a text. Words
+    beyond it have the number of their ending after it. Each text has its end.
+    """
+    words, lengths = words_of(texts)
+    found = pc.index_in(words, value_set=index.cast(words.type))
+    beyond = words.filter(found.is_null())
+    numbers = found.fill_null(-1).to_numpy().copy()
+    numbers[numbers < 0] = len(index) + endings(beyond)
+    starts = np.concatenate([[0], np.cumsum(lengths + 1)])
+    inside = np.ones(starts[-1], bool)
+    inside[starts[1:] - 1] = False
+    chain = np.zeros(starts[-1], np.int32)
+    chain[inside] = numbers
+    return chain, starts, beyond
 
 
-def _counted(seen: Counter[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"]
-    )
+def _binaries(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut at ``starts``, which begin with 0 and end with their number."""
+    offsets = (starts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def numbered_words(texts: DataFrame, index: dict[bytes, int]) -> DataFrame:
-    """``chain``: the texts as 32-bit numbers, ends included. Words beyond ``index`` have the number of their ending after it."""
+def numbered_words(texts: DataFrame, index: pa.Array) -> DataFrame:
+    """``chain``: the texts as 32-bit numbers, ends included."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        beyond = len(index) - 1 - OWN_UNITS
-        for batch in batches:
-            chains = []
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                found = [index[w] if w in index else beyond + ending_unit(w) for w in words]
-                chains.append(np.array([*found, index[END]], np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(chains, pa.binary())], ["chain"])
+        for piece in _pieces(batches):
+            chain, starts, _ = numbered(piece.column("text"), index)
+            yield pa.RecordBatch.from_arrays([_binaries(chain, starts)], ["chain"])
 
     return texts.select("text").mapInArrow(number, "chain binary")
 
 
-def _chains(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[np.ndarray]:
-    """The words of each batch in one row, each text between two ends."""
-    for batch in batches:
-        if batch.num_rows:
-            yield np.concatenate([[end], np.frombuffer(b"".join(batch.column("chain").to_pylist()), np.int32)])
+def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The words of many texts in one row, each text between two ends."""
+    for piece in _pieces(batches):
+        yield np.frombuffer(b"".join([bytes(4), *piece.column("chain").to_pylist()]), np.int32)
 
 
-def pair_counts(chains: DataFrame, groups: np.ndarray, size: int, end: int) -> np.ndarray:
+def pair_counts(chains: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
     """How often each group follows each other one, as a matrix of fixed ``size``; ``groups`` holds the group of each word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
-        for chain in _chains(batches, end):
+        for chain in _chains(batches):
             line = groups[chain]
             pairs += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
         at = np.flatnonzero(pairs)
@@ -190,25 +230,9 @@ def _class_gains(joint: np.ndarray) -> np.ndarray:
     return np.concatenate([gains, 0.1 * gains])
 
 
-def _chosen(counted: DataFrame, word_type: str, gains: np.ndarray) -> DataFrame:
-    """``word, class, around``: the best class of each word, from ``word, at, n``, its neighbours by side and class.
-
-    ``gains`` has a row for each ``at`` and a column for each class; ``around`` lists ``at`` and ``n``.
-    """
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            around = batch.column("around")
-            flat = around.flatten()
-            counts = np.zeros((batch.num_rows, len(gains)))
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(around.offsets.to_numpy()))
-            counts[rows, flat.field("at").to_numpy()] = flat.field("n").to_numpy()
-            best = pa.array((counts @ gains).argmax(axis=1), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), best, around], ["word", "class", "around"])
-
-    summed = counted.groupBy("word", "at").agg(F.sum("n").alias("n"))
-    around = summed.groupBy("word").agg(F.collect_list(F.struct("at", "n")).alias("around"))  # as many as sides and classes
-    return around.mapInArrow(choose, f"word {word_type}, class int, around array<struct<at:int,n:bigint>>")
+def _beside(labels: np.ndarray, frequent: int) -> np.ndarray:
+    """What each word is to the word before it, by number; ``CLASSES`` more is what it is to the word after it."""
+    return (labels + 2 * CLASSES * (np.arange(len(labels)) >= frequent)).astype(np.int32)
 
 
 def _settle_frequent(chains: DataFrame, labels: np.ndarray, fixed: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,72 +241,116 @@ def _settle_frequent(chains: DataFrame, labels: np.ndarray, fixed: int, frequent
     All words of a round choose at once, by the likelihood of the training text under the round before.
     """
 
-    def count(batches: Iterator[pa.RecordBatch], labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch], beside: np.ndarray) -> Iterator[pa.RecordBatch]:
         codes, waiting = [], 0
-        for chain in _chains(batches, 0):
-            classes = labels[chain] + 2 * CLASSES * (chain >= frequent)
-            for word, at in ((chain[:-1], classes[1:]), (chain[1:], CLASSES + classes[:-1])):
-                own = (word >= fixed) & (word < frequent)
-                codes.append(word[own].astype(np.int64) * 4 * CLASSES + at[own])
-                waiting += len(codes[-1])
-            if waiting > 4_000_000:
+        for chain in _chains(batches):
+            at = np.flatnonzero((chain >= fixed) & (chain < frequent))  # never the first or last, which are ends
+            own, around = chain[at] * np.int32(AROUND), beside[chain]
+            codes += [own + around[at + 1], own + around[at - 1] + np.int32(CLASSES)]
+            waiting += 2 * len(at)
+            if waiting > 8_000_000:
                 yield counted(codes)
                 codes, waiting = [], 0
-        if codes:
+        if waiting:
             yield counted(codes)
 
     def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
-        code, n = np.unique(np.concatenate(codes), return_counts=True)
-        word, at = np.divmod(code, 4 * CLASSES)
-        columns = [pa.array(word, pa.int32()), pa.array(at, pa.int32()), pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "at", "n"])
+        code = np.sort(np.concatenate(codes))
+        first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+        n = np.diff(first, append=len(code)).astype(np.int32)
+        shelf, place = np.divmod(code[first], SHELF * AROUND)
+        starts = np.flatnonzero(np.concatenate([[True], shelf[1:] != shelf[:-1], [True]]))
+        columns = [pa.array(shelf[starts[:-1]], pa.int32()), _binaries(place.astype(np.int32), starts), _binaries(n, starts)]
+        return pa.RecordBatch.from_arrays(columns, ["shelf", "places", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch], gains: np.ndarray) -> Iterator[pa.RecordBatch]:
+        shelves: dict[int, np.ndarray] = {}  # all together hold a number for each frequent word and what is beside it
+        for batch in batches:
+            for shelf, places, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if shelf not in shelves:
+                    shelves[shelf] = np.zeros(SHELF * AROUND)
+                shelves[shelf][np.frombuffer(places, np.int32)] += np.frombuffer(n, np.int32)
+        for shelf, counts in shelves.items():
+            counts = counts.reshape(SHELF, AROUND)
+            met = np.flatnonzero(counts.any(axis=1))
+            best = (counts[met] @ gains).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(shelf * SHELF + met, pa.int32()), pa.array(best, pa.int32())], ["word", "class"])
 
     for done in range(ROUNDS + 1):
-        joint = pair_counts(chains, labels, CLASSES, 0)
+        joint = pair_counts(chains, labels, CLASSES)
         if done == ROUNDS or frequent <= fixed:
             break
-        around = chains.mapInArrow(lambda batches, of=labels: count(batches, of), "word int, at int, n bigint")
-        table = _chosen(around, "int", _class_gains(joint)).drop("around").toArrow()  # a row for each frequent word at most
-        words, chosen = table["word"].to_numpy(), table["class"].to_numpy()
-        moved = (labels[words] != chosen).sum()
+        beside, gains = _beside(labels, frequent), _class_gains(joint)
+        around = chains.mapInArrow(lambda batches, of=beside: count(batches, of), "shelf int, places binary, n binary")
+        chosen = around.repartition("shelf").mapInArrow(lambda batches, by=gains: choose(batches, by), "word int, class int")
+        table = chosen.toArrow()  # a row for each frequent word at most
+        words, classes = table["word"].to_numpy(), table["class"].to_numpy()
+        moved = (labels[words] != classes).sum()
         labels = labels.copy()
-        labels[words] = chosen
+        labels[words] = classes
         if moved * 100 < len(words):
             break  # the counts hardly differ from those of the new classes
     return labels, joint
 
 
-def _rare_words(texts: DataFrame, index: dict[bytes, int], labels: np.ndarray, joint: np.ndarray) -> DataFrame:
-    """``word, class, around`` of the words that are not frequent.
+def _rare_words(texts: DataFrame, index: pa.Array, labels: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """``word, n, class`` of the words that are not frequent; also, without ``word``, how often (``n``) what (``around``) is beside each class of them.
 
-    Neighbours that are rare themselves count with the class of their ending, as other entries of ``around``.
+    Neighbours that are rare themselves count with the class of their ending, as other kinds of ``around``.
     """
-    frequent = len(index)
+    beside, gains = _beside(labels, len(index)), _class_gains(joint)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, around, waiting = [], [], 0
+        for piece in _pieces(batches):
+            chain, _, beyond = numbered(piece.column("text"), index)
+            at = np.flatnonzero(chain >= len(index))
+            line = beside[np.concatenate([[0], chain])]
+            words.append(beyond)
+            around.append(np.stack([line[at + 2], line[at] + CLASSES], axis=1).astype(np.uint8))
+            waiting += len(at)
+            if waiting > 2_000_000:
+                yield collected(words, around)
+                words, around, waiting = [], [], 0
+        if waiting:
+            yield collected(words, around)
+
+    def collected(words: list[pa.Array], around: list[np.ndarray]) -> pa.RecordBatch:
+        found = pa.concat_arrays(words).dictionary_encode()
+        number = found.indices.to_numpy()
+        sorted_around = np.concatenate(around)[np.argsort(number, kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(2 * np.bincount(number))])
+        return pa.RecordBatch.from_arrays([found.dictionary.cast(pa.string()), _binaries(sorted_around.ravel(), starts)], ["word", "around"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        beyond, seen = len(index) - 1 - OWN_UNITS, Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                words = [END, *words_of(text.as_py()), END]
-                found = [index.get(w, -1) for w in words]
-                rare = [i for i, f in enumerate(found) if f < 0]
-                for i in rare:
-                    found[i] = beyond + ending_unit(words[i])
-                for i in rare:
-                    for side, neighbour in ((0, found[i + 1]), (1, found[i - 1])):
-                        seen[words[i], (2 * (neighbour >= frequent) + side) * CLASSES + labels[neighbour]] += 1
-            if len(seen) > 200_000:
-                yield counted(seen)
-                seen = Counter()
-        yield counted(seen)
-
-    def counted(seen: Counter[tuple[bytes, int]]) -> pa.RecordBatch:
-        columns = [pa.array([s[0] for s in seen], pa.binary()), pa.array([s[1] for s in seen], pa.int32()), pa.array(seen.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "at", "n"])
-
-    around = texts.select("text").mapInArrow(count, "word binary, at int, n bigint")
-    chosen = _chosen(around, "binary", _class_gains(joint))
-    return chosen.withColumn("word", F.col("word").cast("string"))
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, rest = np.zeros(CLASSES * AROUND, np.int64), None
+        for piece in _pieces(batches, 1 << 20):
+            rows = pa.Table.from_batches([piece])
+            rows = (pa.concat_tables([rest, rows]) if rest else rows).combine_chunks()
+            word = rows["word"].combine_chunks()
+            first = np.flatnonzero(np.concatenate([[True], pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)]))
+            rest = rows.slice(first[-1])  # the next rows may go on with the last word
+            if len(first) > 1:
+                yield chosen(rows.slice(0, first[-1]), first[:-1], totals)
+        if rest:
+            yield chosen(rest, np.zeros(1, np.int64), totals)
+        at = np.flatnonzero(totals)
+        columns = [pa.nulls(len(at), pa.string()), pa.array(totals[at]), pa.array(at // AROUND, pa.int32()), pa.array(at % AROUND, pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+    def chosen(rows: pa.Table, first: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        around = rows["around"].to_pylist()
+        n = np.add.reduceat(np.array([len(a) for a in around]), first)
+        seen = np.frombuffer(b"".join(around), np.uint8).astype(np.int64)
+        counts = np.bincount(np.repeat(np.arange(len(first)) * AROUND, n) + seen, minlength=len(first) * AROUND)
+        best = (counts.reshape(-1, AROUND) @ gains).argmax(axis=1)
+        totals += np.bincount(np.repeat(best * AROUND, n) + seen, minlength=len(totals))
+        columns = [rows["word"].combine_chunks().take(pa.array(first)), pa.array(n // 2), pa.array(best, pa.int32()), pa.nulls(len(first), pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["word", "n", "class", "around"]
+    met = texts.select("text").mapInArrow(collect, "word string, around binary")
+    return met.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word string, n bigint, class int, around int")
 
 
 def _with_rare_words(chains: DataFrame, labels: np.ndarray, frequent: int, rare: DataFrame) -> np.ndarray:
@@ -294,11 +362,10 @@ def _with_rare_words(chains: DataFrame, labels: np.ndarray, frequent: int, rare:
     """
     groups = labels.copy()
     groups[frequent:] = CLASSES
-    joint = pair_counts(chains, groups, CLASSES + 1, 0)[:CLASSES, :CLASSES].copy()
+    joint = pair_counts(chains, groups, CLASSES + 1)[:CLASSES, :CLASSES].copy()
     beside_rare = np.zeros((2, CLASSES))
-    entries = rare.select("class", F.inline("around"))
-    for row in entries.groupBy("class", "at").agg(F.sum("n").alias("n")).collect():  # by class and neighbour's class
-        side, other = divmod(row["at"], CLASSES)
+    for row in rare.where("word IS NULL").groupBy("class", "around").agg(F.sum("n").alias("n")).collect():
+        side, other = divmod(row["around"], CLASSES)
         if side >= 2:
             beside_rare[side - 2, row["class"]] += row.n
         else:
@@ -314,7 +381,7 @@ def _with_rare_words(chains: DataFrame, labels: np.ndarray, frequent: int, rare:
 class ClassModel:
     """What every task needs: frequent words with their counts and classes, classes of endings, log10 probabilities."""
 
-    index: dict[bytes, int]
+    index: pa.Array  # the end of a text comes first
     counts: np.ndarray
     labels: np.ndarray  # of the frequent words, then of the endings
     transitions: np.ndarray
@@ -337,34 +404,30 @@ def _fitted(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     counts = spark.read.parquet(folder)
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     if not distinct:
-        nothing = np.zeros((CLASSES, CLASSES))
-        model = ClassModel({}, np.zeros(0), np.ones(ENDINGS, np.int64), np.log10(smoothed_transitions(nothing)), np.log10(np.full(CLASSES, ADDED)), 0, 0)
+        nothing, labels = np.zeros((CLASSES, CLASSES)), np.ones(1 + ENDINGS, np.int64)
+        labels[0] = 0
+        model = ClassModel(pa.array([END]), np.zeros(1), labels, np.log10(smoothed_transitions(nothing)), np.log10(np.full(CLASSES, ADDED)), 0, 0)
         return model, counts.withColumn("class", F.lit(1))
-    top = counts.orderBy(F.col("word") != "", F.desc("n"), "word").limit(FREQUENT).collect()  # the end of a text first
-    index = {r.word.encode(): i for i, r in enumerate(top)}
+    top = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(FREQUENT).toArrow()  # the end of a text first
+    index = top["word"].combine_chunks()
 
     chains = stored(numbered_words(texts, index))
     units = np.arange(len(index) + ENDINGS)
-    for word, i in index.items():
-        if i > OWN_UNITS:
-            units[i] = ending_unit(word)
+    units[1 + OWN_UNITS : len(index)] = 1 + OWN_UNITS + endings(index[1 + OWN_UNITS :])
     units[len(index) :] = np.arange(1 + OWN_UNITS, UNITS)
-    labels = exchange_classes(pair_counts(chains, units, UNITS, 0))[units]
+    labels = exchange_classes(pair_counts(chains, units, UNITS))[units]
     labels, joint = _settle_frequent(chains, labels, 1 + OWN_UNITS, len(index))
 
-    known = spark.createDataFrame(
-        pa.table({"word": [r.word for r in top], "class": pa.array(labels[: len(index)], pa.int32())})
-    )
+    classes = stored(spark.createDataFrame(top.append_column("class", pa.array(labels[: len(index)], pa.int32()))))
     if distinct > len(index):
         rare = stored(_rare_words(texts, index, labels, joint))
         joint = _with_rare_words(chains, labels, len(index), rare)
-        known = known.unionByName(rare.drop("around"))
-    classes = stored(counts.join(known, "word").select("word", "n", "class"))
+        classes = classes.unionByName(rare.where("word IS NOT NULL").drop("around"))
     sizes = np.full(CLASSES, ADDED)
     for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         sizes[row["class"]] += row.n + ADDED * row.words
     transitions = np.log10(smoothed_transitions(joint))
-    return ClassModel(index, np.array([r.n for r in top], float), labels, transitions, np.log10(sizes), tokens, distinct), classes
+    return ClassModel(index, top["n"].to_numpy().astype(float), labels, transitions, np.log10(sizes), tokens, distinct), classes
 
 
 def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -376,54 +439,50 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> D
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    n_frequent = len(model.index)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        index, known = model.index, np.log10(model.counts + ADDED)
-        end = model.labels[index[END]] if END in index else 0
-        for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                found = [index.get(w, -1) for w in words]
-                rare = [w for w, i in zip(words, found) if i < 0]
-                at = np.array([*found, index.get(END, -1)], np.int64)
-                frequent = at[at >= 0]
-                if rare:
-                    at[:-1][at[:-1] < 0] = [n_frequent + ending_unit(w) - 1 - OWN_UNITS for w in rare]
-                classes = np.where(at < 0, end, model.labels[at])
-                places = [{"at": i, "word": w} for i, w in zip((i for i, f in enumerate(found) if f < 0), rare)]
-                counted = known[frequent].sum() + (np.log10(ADDED) if at[-1] < 0 else 0)
-                rows.append((len(at), len(frequent), counted, classes.astype(np.uint8).tobytes(), places))
-            place = pa.struct([("at", pa.int32()), ("word", pa.binary())])
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(place))
-            if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
+        frequent, beyond = len(model.index), np.zeros(ENDINGS)
+        known = np.concatenate([np.log10(model.counts + ADDED), beyond])
+        met = np.concatenate([model.counts > 0, beyond]).astype(np.int64)
+        labels = model.labels.astype(np.uint8)
+        for piece in _pieces(batches):
+            chain, starts, words = numbered(piece.column("text"), model.index)
+            at = np.flatnonzero(chain >= frequent)
+            firsts = np.searchsorted(at, starts)
+            places = pa.array(at - np.repeat(starts[:-1], np.diff(firsts)), pa.int32())
+            rare = pa.StructArray.from_arrays([places, words.cast(pa.string())], ["at", "word"])
+            columns = [
+                piece.column("doc_id"),
+                pa.array(np.diff(starts)),
+                pa.array(np.add.reduceat(met[chain], starts[:-1])),
+                pa.array(np.add.reduceat(known[chain], starts[:-1])),
+                _binaries(labels[chain], starts),
+                pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), rare),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        end = model.labels[model.index[END]] if END in model.index else 0
-        for batch in batches:
-            paths = []
-            for classes, places in zip(batch.column("classes"), batch.column("places")):
-                own = np.frombuffer(classes.as_py(), np.uint8).astype(np.int64)
-                for place in places.as_py() or ():
-                    own[place["at"]] = place["class"]
-                paths.append((model.transitions[np.r_[end, own[:-1]], own] - model.class_sizes[own]).sum())
-            columns = [*(batch.column(n) for n in kept), pa.array(paths, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, "path"])
+        for piece in _pieces(batches, 1 << 20):
+            own = np.frombuffer(b"".join(piece.column("classes").to_pylist()), np.uint8).astype(np.int64)
+            starts = np.cumsum(piece.column("n_tokens").to_numpy()) - piece.column("n_tokens").to_numpy()
+            places = piece.column("places")
+            looked_up, n = places.flatten(), pc.fill_null(pc.list_value_length(places), 0).to_numpy()
+            own[np.repeat(starts, n) + looked_up.field("at").to_numpy()] = looked_up.field("class").to_numpy()
+            before = np.concatenate([[0], own[:-1]])  # class 0, the end of a text, stands before each text
+            paths = np.add.reduceat(model.transitions[before, own] - model.class_sizes[own], starts)
+            yield pa.RecordBatch.from_arrays([*(piece.column(n) for n in kept), pa.array(paths)], [*kept, "path"])
 
     names = ["doc_id", "n_tokens", "n_frequent", "counts", "classes", "rare"]
     kept = ["doc_id", "n_tokens", "n_known", "counted"]
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens bigint, n_frequent bigint, counts double, classes binary, rare array<struct<at:int,word:binary>>"
+    schema = f"doc_id {id_type}, n_tokens bigint, n_frequent bigint, counts double, classes binary, rare array<struct<at:int,word:string>>"
     folder = new_shared_folder(spark, "text-scores")
     read_once = documents.select("doc_id", "text").mapInArrow(read, schema)
     read_once.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     texts = spark.read.parquet(folder)
-    rare = texts.select("row", F.inline("rare")).withColumn("word", F.col("word").cast("string"))
+    rare = texts.select("row", F.inline("rare"))
     looked_up = (
         rare.join(counts, "word", "left")
         .groupBy("row")
