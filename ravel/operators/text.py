Word index: shuffle posts as text, not as single words

Symptom: post_keywords and inverted_index shuffle many times what they read.
Evidence: on 0.02 GB of posts, post_keywords wrote and read 202 MB of shuffle and inverted_index 105 MB. Every word left the scan with its post's id beside it, 57 MB for 23 MB of text, and post_keywords did this twice.
Fix: inverted_index_rows brings the rows of a post together before it splits their text. Posts that hold over a thousandth of all rows are counted where they are first, so none fills a task. post_keywords counts the posts from the table, not from the index.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 620 -> 694 s, shuffle 1.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.30 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 677 -> 155 MB; at 6 GB of input CPU 3970 -> 2524 s, shuffle 8.45 -> 2.96 GB, spill 3.41 -> 0.00 GB, read 2.63 -> 1.83 GB, longest task 58 -> 11 s, peak JVM execution memory of a task 1277 -> 344 MB; with hot keys, at 1 GB of input CPU 629 -> 679 s, shuffle 1.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.30 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 677 -> 155 MB.

@@ -42,12 +42,27 @@ def inverted_index_rows(df: DataFrame, text: str = "body", id_col: str = "node_i
 
     This is the index in bounded rows: no row grows with the corpus, so it is
     the form to use for very frequent words at scale.
+
+    A post's rows are brought together before their text is split, because a text takes far
+    fewer bytes than its words with the id beside each. A post with a large share of all rows
+    would fill one task that way, so its words are counted where they are first.
     """
-    return (
-        tokenize(df, text, keep=[id_col])
-        .groupBy("word", id_col)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+
+    def counted(posts: DataFrame) -> DataFrame:
+        return tokenize(posts, text, keep=[id_col]).groupBy("word", id_col).agg(F.count(F.lit(1)).alias("n"))
+
+    busy = F.broadcast(busy_keys(df, id_col))
+    # Adaptive execution would merge partitions by the size of the text, which grows when it is split.
+    tasks = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = df.join(busy, id_col, "left_anti").select(id_col, text).repartition(tasks, id_col)
+    return counted(together).unionByName(counted(df.join(busy, id_col, "left_semi")))
+
+
+def busy_keys(df: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Keys of several rows that hold more than one in ``share`` of all rows: fewer than ``share``, whatever the size of ``df``."""
+    rows = df.groupBy(key).agg(F.count("*").alias("rows"))
+    total = rows.select(F.sum("rows")).scalar()
+    return rows.where((F.col("rows") > 1) & (F.col("rows") * share > total)).select(key)
 
 
 def expand_counted(pairs: Column, value: str, count: str) -> Column:
@@ -184,7 +199,7 @@ def post_keywords(df: DataFrame, k: int = 5, text: str = "body", id_col: str = "
     """
     counts = inverted_index_rows(df, text, id_col).where(F.col("word") != "")
     holding = counts.groupBy("word").agg(F.count("*").alias("n_posts"))
-    posts = counts.select(F.countDistinct(id_col).cast("double")).scalar()
+    posts = tokenize(df, text, [id_col]).where(F.col("word") != "").select(F.countDistinct(id_col).cast("double")).scalar()
     weight = F.round(F.col("n") * F.ln(posts / F.col("n_posts")), 6)
     weighed = counts.join(holding, "word").select(id_col, "word", weight.alias("weight"))
     rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("weight"), "word"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +61,36 @@ def test_inverted_index_agrees_with_word_counts_and_rows(spark, sf001):
     assert {r.word: r.n for r in rows.collect()} == counts
 
 
+def exchange_keys(df) -> list[str]:
+    """First key of each shuffle that ``df`` ran, last shuffle first."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return re.findall(r"(?<!Reused)Exchange hashpartitioning\((\w+)#", final)
+
+
+def test_index_rows_shuffle_texts_and_not_their_words(spark):
+    df = spark.createDataFrame([(i, f"one two {i}") for i in range(50)], "node_id bigint, body string")
+    assert exchange_keys(text.inverted_index_rows(df)) == ["node_id"]
+
+
+def test_index_rows_with_a_busy_post_and_odd_rows(spark):
+    rows = [(i % 90, f"Some words, some w{i}") for i in range(180)] + [(100, f"busy busy w{i % 7}") for i in range(60)]
+    rows += [(None, "no id"), (None, "no id"), (200, None), (201, ""), (202, "..."), (203, "a \x01 b")]
+    df = spark.createDataFrame(rows, "node_id bigint, body string").repartition(5)
+    assert [r.node_id for r in text.busy_keys(df, "node_id", share=10).collect()] == [100]
+    want = Counter((r.word, r.node_id) for r in text.tokenize(df).collect())
+    got = text.inverted_index_rows(df).collect()
+    assert {(r.word, r.node_id): r.n for r in got} == want
+    assert len(got) == len(want)
+
+
+def test_busy_keys_are_those_with_a_large_share_of_several_rows(spark):
+    df = spark.createDataFrame([(k,) for k in [1] * 30 + [2] * 2 + [*range(3, 40)]], "key int")
+    assert [r.key for r in text.busy_keys(df, "key", share=5).collect()] == [1]
+    assert sorted(r.key for r in text.busy_keys(df, "key").collect()) == [1, 2]
+    assert text.busy_keys(df.limit(0), "key").count() == 0
+
+
 def test_posts_with_all_words(posts, spark):
     assert [r.node_id for r in text.posts_with_all_words(posts).collect()] == [2]
     assert [r.node_id for r in text.posts_with_all_words(posts, ["SORT"]).orderBy("node_id").collect()] == [1, 2, 3]
