post_keywords: send only rare words to meet their counts

Symptom: post_keywords still shuffles many times the text it reads.
Evidence: on 0.02 GB of posts it wrote 118 MB of shuffle and read 141 MB. To learn in how many posts a word occurs, every word of every post was shuffled by word (51 MB) and then back by post (37 MB).
Fix: the counts of words that at least one post in a thousand holds are broadcast, and only the other words are shuffled to their counts. The number of such common words depends on the length of posts, not on how many there are. No frequent word is a join key in a shuffle any more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 620 -> 694 s, shuffle 1.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.30 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 677 -> 155 MB; at 6 GB of input CPU 3970 -> 2524 s, shuffle 8.45 -> 2.96 GB, spill 3.41 -> 0.00 GB, read 2.63 -> 1.83 GB, longest task 58 -> 11 s, peak JVM execution memory of a task 1277 -> 344 MB; with hot keys, at 1 GB of input CPU 629 -> 679 s, shuffle 1.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.30 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 677 -> 155 MB.

@@ -18,6 +18,10 @@ from ravel.operators.ranking import top_k
 # A '.', '?' or '!' followed by some other character: the mark of a second sentence.
 SECOND_SENTENCE = r"\.[^.]|\?[^?]|![^!]"
 
+# A word is common if at least one post in so many holds it. However many posts there are, there are
+# at most so many common words for each word of an average post.
+COMMON_SHARE = 1000
+
 
 def tokenize(df: DataFrame, text: str = "body", keep: list[str] | None = None) -> DataFrame:
     """One row per word occurrence of ``text``: the ``keep`` columns and ``word``.
@@ -196,11 +200,16 @@ def post_keywords(df: DataFrame, k: int = 5, text: str = "body", id_col: str = "
     A word weighs its occurrences in the post times the logarithm of how rare it is among posts,
     rounded to six decimals; ties go by word. Words are counted per post first, so repeats of a
     post or a word cost one row, and the ranking sees a post's distinct words only.
+
+    Most words of a post are common ones. Those are few however many posts there are, so their
+    counts go to where the posts are; only the rare words are sent to meet theirs.
     """
     counts = inverted_index_rows(df, text, id_col).where(F.col("word") != "")
     holding = counts.groupBy("word").agg(F.count("*").alias("n_posts"))
     posts = tokenize(df, text, [id_col]).where(F.col("word") != "").select(F.countDistinct(id_col).cast("double")).scalar()
+    common = F.broadcast(holding.where(F.col("n_posts") * COMMON_SHARE >= posts))
+    rare = counts.join(common, "word", "left_anti").join(holding, "word")
     weight = F.round(F.col("n") * F.ln(posts / F.col("n_posts")), 6)
-    weighed = counts.join(holding, "word").select(id_col, "word", weight.alias("weight"))
+    weighed = counts.join(common, "word").unionByName(rare).select(id_col, "word", weight.alias("weight"))
     rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("weight"), "word"))
     return weighed.withColumn("rank", rank).where(F.col("rank") <= k).select(id_col, "rank", "word", "weight")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -84,6 +85,37 @@ def test_index_rows_with_a_busy_post_and_odd_rows(spark):
     assert len(got) == len(want)
 
 
+def test_keywords_shuffle_only_rare_words_to_their_counts(spark):
+    # 1,200 posts share two words and have one of their own, which one post in 1,200 holds.
+    df = spark.createDataFrame([(i, f"common shared w{i}") for i in range(1200)], "node_id bigint, body string")
+    keywords = text.post_keywords(df)
+    plan = keywords._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+) \[word#\d+\], \[word#\d+\], (\w+)", plan)
+    assert set(joins) == {("BroadcastHashJoin", "Inner"), ("BroadcastHashJoin", "LeftAnti"), ("SortMergeJoin", "Inner")}
+    rows = keywords.collect()
+    assert len(rows) == 3600
+    assert {(r.rank, r.word, r.weight) for r in rows if r.node_id == 7} == {(1, "w7", 7.090077), (2, "common", 0.0), (3, "shared", 0.0)}
+
+
+def test_keywords_equal_a_plain_count(spark):
+    rows = [(i % 1100, f"the {'the ' * (i % 3)}w{i % 1050} x{i % 7}, W{i}") for i in range(1300)]
+    rows += [(None, "the id is missing"), (2000, None), (2001, "..."), (2002, "\x01 the")]  # made-up odd rows
+    df = spark.createDataFrame(rows, "node_id bigint, body string").repartition(3)
+    by_post, holding = {}, Counter()
+    for r in text.tokenize(df).where("word != ''").collect():
+        by_post.setdefault(r.node_id, Counter())[r.word] += 1
+    for words in by_post.values():
+        holding.update(words.keys())
+    posts = len(by_post.keys() - {None})
+    want = set()
+    for post, words in by_post.items():
+        best = sorted((-round(n * math.log(posts / holding[w]), 6), w) for w, n in words.items())[:5]
+        want |= {(post, i, w, -weight) for i, (weight, w) in enumerate(best, 1)}
+    got = {tuple(r) for r in text.post_keywords(df).collect()}
+    assert {r[:3] for r in got} == {r[:3] for r in want}
+    assert sorted(r[3] for r in got) == pytest.approx(sorted(r[3] for r in want), abs=2e-6)
+
+
 def test_busy_keys_are_those_with_a_large_share_of_several_rows(spark):
     df = spark.createDataFrame([(k,) for k in [1] * 30 + [2] * 2 + [*range(3, 40)]], "key int")
     assert [r.key for r in text.busy_keys(df, "key", share=5).collect()] == [1]
