inverted_index: gather bare ids of posts that use a word once

Symptom: inverted_index shuffles several times the text it reads.
Evidence: on 0.02 GB of posts it wrote and read 73 MB of shuffle (105 MB before posts were shuffled as text). 48 MB of that were the gathered lists, with a struct of id and count for each post.
Fix: only posts that use a word several times send a count. For the others the list holds the id alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 460 -> 396 s, shuffle 1.04 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 73 MB; at 6 GB of input CPU 2362 -> 1676 s, shuffle 4.61 -> 3.40 GB, spill 1.67 -> 0.00 GB, read 0.88 -> 0.95 GB, longest task 53 -> 43 s, peak JVM execution memory of a task 839 -> 151 MB; with hot keys, at 1 GB of input CPU 467 -> 487 s, shuffle 1.04 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 73 MB.

@@ -77,19 +77,19 @@ def expand_counted(pairs: Column, value: str, count: str) -> Column:
 def inverted_index(df: DataFrame, text: str = "body", id_col: str = "node_id") -> DataFrame:
     """For each word, the post ids holding it, once per occurrence, sorted: ``word, node_ids``.
 
-    Occurrences are first counted per (word, post), so the list is gathered
-    from one compact (id, count) pair per post and expanded only in the final
-    projection. A word's list still has one element per occurrence, which is
-    what this report is; :func:`inverted_index_rows` carries the same
-    information without any row growing with the data.
+    Occurrences are first counted per (word, post). Most posts use a word once, and only their ids
+    are gathered; the others come as a compact (id, count) pair, expanded in the final projection.
+    A word's list still has one element per occurrence, which is what this report is;
+    :func:`inverted_index_rows` carries the same information without any row growing with the data.
     """
     rows = inverted_index_rows(df, text, id_col)
+    once = (F.col("n") == 1) & F.col(id_col).isNotNull()  # a gathered list drops a null, but not a pair with one
+    pair = F.struct(F.col(id_col).alias("v"), F.col("n").alias("c"))
     gathered = rows.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct(F.col(id_col).alias("v"), F.col("n").alias("c")))).alias(
-            "pairs"
-        )
+        F.collect_list(F.when(once, F.col(id_col))).alias("ids"), F.collect_list(F.when(~once, pair)).alias("pairs")
     )
-    return gathered.select("word", expand_counted(F.col("pairs"), "v", "c").alias("node_ids"))
+    node_ids = F.sort_array(F.concat("ids", expand_counted(F.col("pairs"), "v", "c")))
+    return gathered.select("word", node_ids.alias("node_ids"))
 
 
 def document_frequency(df: DataFrame, text: str = "body", id_col: str = "node_id") -> DataFrame:

@@ -52,6 +52,15 @@ def test_inverted_index_repeats_and_sorts(posts):
     assert len(got) == 11
 
 
+def test_inverted_index_gathers_bare_ids_and_keeps_null_ones(spark):
+    rows = [(3, "sort"), (1, "sort sort"), (1, "merge"), (None, "sort"), (None, "merge merge"), (2, "sort"), (4, None)]
+    index = text.inverted_index(spark.createDataFrame(rows, "node_id bigint, body string"))
+    assert index.dtypes == [("word", "string"), ("node_ids", "array<bigint>")]
+    gathered = re.findall(r"partial_collect_list\(CASE WHEN .*? THEN (\w+)", index._jdf.queryExecution().executedPlan().toString())
+    assert gathered[:2] == ["node_id", "struct"]
+    assert {r.word: r.node_ids for r in index.collect()} == {"sort": [None, 1, 1, 2, 3], "merge": [None, None, 1]}
+
+
 def test_inverted_index_agrees_with_word_counts_and_rows(spark, sf001):
     from ravel.plans import text as jobs
 
